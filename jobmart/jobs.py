@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmart.operators.quality import DataQualityError
 from jobmart.plans import raw as raw_plans
@@ -133,3 +134,227 @@ def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37 declared checks over the warehouse built from the export."""
     accepted = read_table(spark, data_dir, "accepted_values")
     return wh_plans.run_data_checks(_models(spark, data_dir), accepted)
+
+
+# --- profiling -------------------------------------------------------------------
+
+def _profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans.profile import export_text
+
+    return export_text(_export(spark, data_dir))
+
+
+def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile statistic of the export as (section, name, value) rows."""
+    from jobmart.plans.profile import profile_report
+
+    return profile_report(_export(spark, data_dir))
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import profile_schema as op
+
+    return op(_profile_text(spark, data_dir))
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import profile_nulls as op
+
+    return op(_profile_text(spark, data_dir))
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import profile_duplicates as op
+
+    return op(_profile_text(spark, data_dir))
+
+
+def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import profile_cardinality as op
+    from jobmart.plans.profile import CATEGORICAL_COLUMNS
+
+    return op(_profile_text(spark, data_dir), CATEGORICAL_COLUMNS)
+
+
+def profile_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.functions.grammar import is_valid_timestamp_text
+    from jobmart.operators.profiling import profile_invalid_dates as op
+
+    return op(_profile_text(spark, data_dir), "job_posted_date", is_valid_timestamp_text)
+
+
+def profile_invalid_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans.profile import invalid_literals
+
+    return invalid_literals(_profile_text(spark, data_dir))
+
+
+def remote_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import value_counts
+
+    df = value_counts(_profile_text(spark, data_dir), "job_work_from_home")
+    return df.select("value", df["n_rows"].cast("bigint").alias("n_rows"))
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.operators.profiling import top_values
+
+    return top_values(_profile_text(spark, data_dir), "job_country", 10)
+
+
+# --- star schema and lookups -----------------------------------------------------
+
+def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    return star.star_dim_date(_models(spark, data_dir).stg_jobs)
+
+
+def star_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    return star.star_dim_location(_models(spark, data_dir).int_locations_deduped)
+
+
+def star_dim_job_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    return star.star_dim_job_attributes(_models(spark, data_dir).stg_jobs)
+
+
+def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    m = _models(spark, data_dir)
+    return star.star_fact_job_postings(m.stg_jobs, m.fact_jobs, star.star_dim_job_attributes(m.stg_jobs))
+
+
+def postings_with_all_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    return star.postings_with_all_skills(_models(spark, data_dir).stg_jobs, ("python", "sql"))
+
+
+def jobs_requiring_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    m = _models(spark, data_dir)
+    return star.jobs_requiring_skill(m.fact_jobs, m.bridge_job_skills, m.dim_skills, "python")
+
+
+def skills_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills of the first posting (smallest raw id) that lists at least one skill."""
+    from jobmart.functions.keys import surrogate_key
+    from jobmart.plans import star
+
+    m = _models(spark, data_dir)
+    first = m.int_job_type_skills.filter(F.col("skill").isNotNull()).agg(F.min("raw_id").alias("raw_id"))
+    job_id = first.select(surrogate_key("raw_id")).first()[0]
+    return star.skills_of_job(m.bridge_job_skills, m.dim_skills, job_id)
+
+
+def skills_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import star
+
+    return star.skills_subset_check(_models(spark, data_dir).stg_jobs)
+
+
+# --- analytics --------------------------------------------------------------------
+
+def skill_demand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.skill_demand_by_title(_models(spark, data_dir).stg_jobs)
+
+
+def top_skills_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.top_skills_per_title(_models(spark, data_dir).stg_jobs, 10)
+
+
+def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.salary_by_title(_models(spark, data_dir).fact_jobs)
+
+
+def median_salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.median_salary_by_skill(_models(spark, data_dir).stg_jobs)
+
+
+def remote_share_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.remote_share_by_title(_models(spark, data_dir).stg_jobs)
+
+
+def postings_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    m = _models(spark, data_dir)
+    return analytics.postings_per_country_month(m.fact_jobs, m.dim_locations)
+
+
+def company_postings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    m = _models(spark, data_dir)
+    return analytics.company_postings_by_month(m.fact_jobs, m.dim_companies)
+
+
+def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.skill_pair_cooccurrence(_models(spark, data_dir).stg_jobs)
+
+
+def skill_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.skill_share_by_month(_models(spark, data_dir).stg_jobs)
+
+
+def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.job_board_share(_models(spark, data_dir).stg_jobs)
+
+
+def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    m = _models(spark, data_dir)
+    return analytics.approx_distinct_companies_by_country(m.fact_jobs, m.dim_locations)
+
+
+def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.approx_salary_quantiles_by_title(_models(spark, data_dir).fact_jobs)
+
+
+def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import analytics
+
+    return analytics.approx_top_skills(_models(spark, data_dir).stg_jobs, 20)
+
+
+def skill_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import skill_graph
+
+    return skill_graph.skill_cooccurrence_components(_models(spark, data_dir).stg_jobs, 25)
+
+
+def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import skill_graph
+
+    return skill_graph.skill_rank(_models(spark, data_dir).stg_jobs)
+
+
+def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.plans import near_duplicates
+
+    return near_duplicates.near_duplicate_postings(_models(spark, data_dir).stg_jobs)

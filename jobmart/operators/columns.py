@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import MISSING_TOKENS, null_if_missing
@@ -53,26 +53,34 @@ def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def _cast(df: DataFrame, columns: Iterable[str], to: str, empty_to_null: bool = False) -> DataFrame:
+def _cast(df: DataFrame, columns: Iterable[str], to: str, empty_to_null: bool = False,
+          guard: Column | None = None) -> DataFrame:
     targets = set(columns)
 
     def expr(c: str):
         src = F.nullif(F.col(c), F.lit("")) if empty_to_null else F.col(c)
-        return src.cast(to).alias(c)
+        typed = src.cast(to)
+        # Catalyst may evaluate a pushed-down predicate on the cast before an
+        # earlier filter; the guard keeps the cast from ever seeing rows the
+        # caller has filtered out.
+        return (typed if guard is None else F.when(guard, typed)).alias(c)
 
     return df.select(*[expr(c) if c in targets else F.col(c) for c in df.columns])
 
 
-def cast_booleans(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Text to boolean with Spark's ANSI cast: unknown text fails the job."""
-    return _cast(df, columns, "boolean")
+def cast_booleans(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
+    """Text to boolean with Spark's ANSI cast: unknown text fails the job.
+
+    With ``guard``, only rows where it holds are cast (the others give NULL).
+    """
+    return _cast(df, columns, "boolean", guard=guard)
 
 
-def cast_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def cast_timestamps(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
     """Text to zoneless timestamp with the ANSI cast: bad text fails the job."""
-    return _cast(df, columns, "timestamp_ntz")
+    return _cast(df, columns, "timestamp_ntz", guard=guard)
 
 
-def cast_doubles(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def cast_doubles(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
     """Empty text to NULL, the rest to double with the ANSI cast."""
-    return _cast(df, columns, "double", empty_to_null=True)
+    return _cast(df, columns, "double", empty_to_null=True, guard=guard)

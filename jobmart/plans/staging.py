@@ -49,7 +49,10 @@ def type_postings(raw: DataFrame) -> DataFrame:
     turning silently into NULL.
     """
     titled = drop_missing(raw, ["job_title"])
-    typed = cast_doubles(cast_timestamps(cast_booleans(titled, BOOLEAN_COLUMNS), TIMESTAMP_COLUMNS), DOUBLE_COLUMNS)
+    kept = F.col("job_title").isNotNull()
+    typed = cast_booleans(titled, BOOLEAN_COLUMNS, guard=kept)
+    typed = cast_timestamps(typed, TIMESTAMP_COLUMNS, guard=kept)
+    typed = cast_doubles(typed, DOUBLE_COLUMNS, guard=kept)
     typed = default_empty_collections(typed, {"job_skills": SKILLS_ARRAY, "job_type_skills": SKILLS_MAP})
     return typed.withColumn("company_name_normalized", normalize_name("company_name")).withColumn(
         "ingestion_date", F.col("ingestion_date").cast("timestamp_ntz")
