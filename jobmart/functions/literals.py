@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,36 +41,69 @@ PLAIN_DICT = (
 
 
 def literal_to_json(text: str | None) -> str | None:
-    """JSON text of one Python literal, or None when the text is not exactly one.
+    """Canonical JSON text of one Python literal, or None when the text is not exactly one.
 
     Tuples become arrays, None null, True true; a repeated dict key keeps its
-    last value. Values JSON cannot hold (sets, bytes, complex, inf) give None.
+    last value. Object keys are sorted so equal values have equal text.
+    Values JSON cannot hold (sets, bytes, complex, inf) give None.
     """
     if text is None:
         return None
     try:
         value = ast.literal_eval(text)
-        out = json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-        out.encode("utf-8")
     except Exception:
         return None
-    return out
+    for sort_keys in (True, False):
+        try:
+            out = json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False,
+                             sort_keys=sort_keys)
+            out.encode("utf-8")
+            return out
+        except TypeError:
+            continue
+        except Exception:
+            return None
+    return None
+
+
+# Ship this module's helper to Python workers by value, so executors need no
+# copy of the package to run the repair.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @pandas_udf(T.StringType())
-def _literal_to_json_udf(cells: pd.Series) -> pd.Series:
+def literal_to_json_udf(cells: pd.Series) -> pd.Series:
     return cells.map(literal_to_json, na_action="ignore")
 
 
+def plain_list_json(c: Column) -> Column:
+    """JSON of a plain list of strings (checked by regex), else NULL."""
+    return F.when(c.rlike(PLAIN_LIST), F.to_json(F.from_json(c, SKILLS_ARRAY)))
+
+
+def plain_dict_map(c: Column) -> Column:
+    """A plain dict of string lists parsed to a map (checked by regex), else NULL."""
+    return F.from_json(F.when(c.rlike(PLAIN_DICT), c), SKILLS_MAP)
+
+
+def canonical_map_json(m: Column) -> Column:
+    """JSON of a map with keys sorted; NULL when the map repeats a key.
+
+    A repeated key must keep its last value, which only the general path
+    does, so such maps are left to it.
+    """
+    keys = F.map_keys(m)
+    sorted_map = F.map_from_entries(F.array_sort(F.map_entries(m)))
+    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), F.to_json(sorted_map))
+
+
 def repair_literal(c: Column | str) -> Column:
-    """JSON text of a Python-literal cell; NULL for NULL or unparseable cells."""
+    """JSON text of a Python-literal cell; NULL for NULL or unparseable cells.
+
+    A single-Column form for ad-hoc use. Over whole tables prefer
+    :func:`jobmart.operators.nested.repair_literal_columns`, which stages the
+    fast path in its own projection so each cell is parsed once.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    as_list = F.from_json(F.when(c.rlike(PLAIN_LIST), c), SKILLS_ARRAY)
-    as_map = F.from_json(F.when(c.rlike(PLAIN_DICT), c), SKILLS_MAP)
-    keys = F.map_keys(as_map)
-    distinct_keys = F.size(keys) == F.size(F.array_distinct(keys))
-    fast = F.when(as_list.isNotNull(), F.to_json(as_list)).when(
-        as_map.isNotNull() & distinct_keys, F.to_json(as_map)
-    )
-    fallback = _literal_to_json_udf(F.when(fast.isNull(), c))
-    return F.coalesce(fast, fallback)
+    fast = F.coalesce(plain_list_json(c), canonical_map_json(plain_dict_map(c)))
+    return F.coalesce(fast, literal_to_json_udf(F.when(fast.isNull(), c)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobmart.operators.quality import DataQualityError
 from jobmart.plans import raw as raw_plans
 from jobmart.plans import warehouse as wh_plans
-from jobmart.plans.warehouse import DEFAULT_LOAD_TIME, models_from_export
+from jobmart.plans.warehouse import DEFAULT_LOAD_TIME
 from jobmart.sources.files import read_table
 from jobmart.sources.sinks import load_raw, work_dir
 
@@ -28,19 +28,21 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
-    return models_from_export(_export(spark, data_dir), DEFAULT_LOAD_TIME)
+    """The warehouse models over raw and staging tables stored once in a fresh folder."""
+    return wh_plans.stored_models(_export(spark, data_dir), work_dir(spark, "models"), DEFAULT_LOAD_TIME)
 
 
 # --- raw layer -------------------------------------------------------------
 
 def load_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a raw table with the loaded export; log rows written and repair losses."""
+    from pyspark.sql import Observation
+
     export = _export(spark, data_dir)
     target = f"{work_dir(spark, 'raw')}/jobs_raw"
-    raw, written = load_raw(raw_plans.jobs_raw(export, DEFAULT_LOAD_TIME), target)
-    losses = raw_plans.repair_loss(export).collect()
-    log.info("raw load: %d rows written to %s; cells lost in repair: %s", written, target,
-             {r["column_name"]: r["cells_lost"] for r in losses})
+    losses = Observation("repair_losses")
+    raw, written = load_raw(raw_plans.jobs_raw(export, DEFAULT_LOAD_TIME, losses=losses), target)
+    log.info("raw load: %d rows written to %s; repair: %s", written, target, losses.get)
     return raw
 
 
@@ -358,3 +360,69 @@ def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobmart.plans import near_duplicates
 
     return near_duplicates.near_duplicate_postings(_models(spark, data_dir).stg_jobs)
+
+
+# --- individual check families ----------------------------------------------------
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated non-NULL values in every column the warehouse declares unique."""
+    from jobmart.operators.quality import check_unique as op
+
+    tables = _models(spark, data_dir).tables()
+    parts = []
+    for c in wh_plans.WAREHOUSE_CHECKS:
+        if c.test == "unique":
+            v = op(tables[c.relation], c.column)
+            parts.append(v.select(F.lit(c.relation).alias("relation"), F.lit(c.column).alias("column_name"),
+                                  F.col(c.column).cast("string").alias("value"),
+                                  F.col("n_rows").cast("bigint").alias("n_rows")))
+    return _union(parts)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every required column, plus the raw title before staging."""
+    from jobmart.operators.quality import Check, quality_report
+
+    checks = [c for c in wh_plans.WAREHOUSE_CHECKS if c.test == "not_null"]
+    checks.append(Check("not_null", "jobs_raw", "job_title"))
+    report = quality_report(_models(spark, data_dir).tables(), checks)
+    return report.select("relation", "column_name", F.col("failures").alias("null_rows"))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title families and skill categories outside the accepted lists, with counts."""
+    from jobmart.operators.quality import check_accepted_values as op
+
+    accepted = read_table(spark, data_dir, "accepted_values")
+    tables = _models(spark, data_dir).tables()
+    parts = []
+    for c in wh_plans.WAREHOUSE_CHECKS:
+        if c.test == "accepted_values":
+            lst = accepted.filter(F.col("column_name") == F.lit(c.accepted_column or c.column))
+            v = op(tables[c.relation], c.column, lst)
+            parts.append(v.select(F.lit(c.column).alias("column_name"), F.col(c.column).alias("value"),
+                                  F.col("n_rows").cast("bigint").alias("n_rows")))
+    return _union(parts)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and bridge keys with no parent row, with the number of child rows holding them."""
+    from jobmart.operators.quality import check_relationships as op
+
+    tables = _models(spark, data_dir).tables()
+    parts = []
+    for c in wh_plans.WAREHOUSE_CHECKS:
+        if c.test == "relationships":
+            orphans = op(tables[c.relation], c.column, tables[c.parent], c.field)
+            counted = orphans.groupBy(F.col(c.column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
+            parts.append(counted.select(F.lit(c.relation).alias("relation"), F.lit(c.column).alias("column_name"),
+                                        F.col("value").cast("string").alias("value"),
+                                        F.col("n_rows").cast("bigint").alias("n_rows")))
+    return _union(parts)

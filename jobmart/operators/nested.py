@@ -8,17 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.functions.literals import repair_literal
+from jobmart.functions.literals import (
+    literal_to_json_udf,
+    canonical_map_json,
+    plain_dict_map,
+    plain_list_json,
+)
 
 
 def repair_literal_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rewrite each column of Python-style literals as JSON text, independently.
+    """Rewrite each column of Python-style literals as canonical JSON text, independently.
 
     Empty, ``nan`` and corrupt cells become NULL; a corrupt cell never affects
     another column of its row and never fails the job.
+
+    Three projections, so every cell is parsed once: plain dicts are parsed
+    to maps; the JVM fast path produces JSON for plain lists and dicts; only
+    cells it leaves NULL are passed (others masked to NULL) to the Arrow UDF.
+    Catalyst keeps the projections apart because the parses are not cheap to
+    repeat.
     """
-    targets = set(columns)
-    return df.select(*[repair_literal(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+    targets = [c for c in df.columns if c in set(columns)]
+    parsed = df.select(
+        "*", *[plain_dict_map(F.col(c)).alias(f"__map_{c}") for c in targets]
+    )
+    fast = parsed.select(
+        *df.columns,
+        *[
+            F.coalesce(plain_list_json(F.col(c)), canonical_map_json(F.col(f"__map_{c}"))).alias(f"__fast_{c}")
+            for c in targets
+        ],
+    )
+    repaired = {
+        c: F.coalesce(F.col(f"__fast_{c}"), literal_to_json_udf(F.when(F.col(f"__fast_{c}").isNull(), F.col(c))))
+        for c in targets
+    }
+    return fast.select(*[repaired[c].alias(c) if c in repaired else F.col(c) for c in df.columns])
 
 
 def repair_loss_report(before: DataFrame, after: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobmart.functions.grammar import (
@@ -12,7 +12,6 @@ from jobmart.functions.grammar import (
     is_valid_double_text,
     is_valid_timestamp_text,
 )
-from jobmart.functions.literals import repair_literal
 from jobmart.operators.columns import conform_columns, missing_to_null, stamp_ingestion
 from jobmart.operators.nested import repair_literal_columns, repair_loss_counts
 from jobmart.operators.rowids import assign_row_ids
@@ -32,35 +31,52 @@ def nulled_export(export: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> Da
     return missing_to_null(conformed, EXPORT_TEXT_COLUMNS)
 
 
-def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col: str = "line_no") -> DataFrame:
+def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col: str = "line_no",
+             losses: Observation | None = None) -> DataFrame:
     """The raw table: dense ids in file order, nulled text, repaired literals, load time.
 
     No line is dropped; repeated lines stay. ``export`` needs a unique integer
     ``order_col`` giving file order (``line_no`` of the export tables, or the
     one :func:`jobmart.sources.files.read_csv_text` adds).
+
+    With ``losses``, the same pass also counts, per literal column, cells
+    present before repair (``<col>_present``) and cells repair turned into
+    NULL (``<col>_lost``); they are available once the result is written.
     """
     nulled = nulled_export(export, keep=(order_col,))
-    repaired = repair_literal_columns(nulled, LITERAL_COLUMNS)
-    with_ids = assign_row_ids(repaired, order_col, "id")
-    return stamp_ingestion(with_ids, at).select(*RAW_COLUMNS)
+    # Numbering needs only the order column, so it runs before the repair; the
+    # repair then works on the numbered (shuffled, evenly spread) rows.
+    with_ids = assign_row_ids(nulled, order_col, "id")
+    before = [f"__before_{c}" for c in LITERAL_COLUMNS]
+    kept = with_ids.select("*", *[F.col(c).alias(b) for c, b in zip(LITERAL_COLUMNS, before)])
+    repaired = repair_literal_columns(kept, LITERAL_COLUMNS)
+    if losses is not None:
+        metrics = []
+        for c, b in zip(LITERAL_COLUMNS, before):
+            metrics.append(F.count(b).alias(f"{c}_present"))
+            metrics.append(F.count_if(F.col(b).isNotNull() & F.col(c).isNull()).alias(f"{c}_lost"))
+        repaired = repaired.observe(losses, *metrics)
+    return stamp_ingestion(repaired.drop(*before), at).select(*RAW_COLUMNS)
 
 
 def repair_skill_literals(export: DataFrame) -> DataFrame:
     """Per line: the JSON repairs of both skill columns, after missing tokens are nulled."""
-    nulled = nulled_export(export)
-    return nulled.select(
+    repaired = repair_literal_columns(nulled_export(export), LITERAL_COLUMNS)
+    return repaired.select(
         "line_no",
-        repair_literal("job_skills").alias("job_skills_json"),
-        repair_literal("job_type_skills").alias("job_type_skills_json"),
+        F.col("job_skills").alias("job_skills_json"),
+        F.col("job_type_skills").alias("job_type_skills_json"),
     )
 
 
 def repair_loss(export: DataFrame) -> DataFrame:
     """Per skill column: cells present after nulling, and those repair turned into NULL."""
-    nulled = nulled_export(export, keep=())
-    side_by_side = nulled.select(
-        *[F.col(c).alias(f"{c}__before") for c in LITERAL_COLUMNS],
-        *[repair_literal(c).alias(f"{c}__after") for c in LITERAL_COLUMNS],
+    nulled = nulled_export(export, keep=()).select(
+        *LITERAL_COLUMNS, *[F.col(c).alias(f"{c}__before") for c in LITERAL_COLUMNS]
+    )
+    side_by_side = repair_literal_columns(nulled, LITERAL_COLUMNS).select(
+        *[F.col(f"{c}__before") for c in LITERAL_COLUMNS],
+        *[F.col(c).alias(f"{c}__after") for c in LITERAL_COLUMNS],
     )
     return repair_loss_counts(side_by_side, {c: (f"{c}__before", f"{c}__after") for c in LITERAL_COLUMNS})
 

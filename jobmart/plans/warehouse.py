@@ -97,7 +97,33 @@ class Warehouse:
 
 def model_graph(raw: DataFrame) -> Warehouse:
     """Every model as a lazy plan over ``raw`` (nothing runs until an action)."""
-    stg = stg_jobs(raw)
+    return model_graph_from_staging(raw, stg_jobs(raw))
+
+
+def models_from_export(export: DataFrame, at: dt.datetime | str | None = DEFAULT_LOAD_TIME) -> Warehouse:
+    """Lazy model graph straight from an export (nothing is stored).
+
+    Every branch that reads staging recomputes it; prefer
+    :func:`stored_models` when more than one model is needed.
+    """
+    return model_graph(jobs_raw(export, at))
+
+
+def stored_models(export: DataFrame, root: str, at: dt.datetime | str | None = DEFAULT_LOAD_TIME) -> Warehouse:
+    """Model graph over a stored raw table and a stored staging table under ``root``.
+
+    Raw (the literal repair and row numbering) and staging (the dedup
+    shuffle) are computed once and written; every downstream model reads the
+    stored copies, so a plan with several branches does not repeat them and a
+    lost executor recomputes from the files, not from the export.
+    """
+    raw, _ = load_raw(jobs_raw(export, at), f"{root.rstrip('/')}/raw/jobs_raw")
+    stg = publish_table(stg_jobs(raw), root, "staging", "stg_jobs")
+    return model_graph_from_staging(raw, stg)
+
+
+def model_graph_from_staging(raw: DataFrame, stg: DataFrame) -> Warehouse:
+    """Every model downstream of a given staging table (lazy)."""
     companies = int_companies_deduped(stg)
     locations = int_locations_deduped(stg)
     skills = int_job_type_skills(stg)
@@ -111,11 +137,6 @@ def model_graph(raw: DataFrame) -> Warehouse:
                      d_job_types, fact, bridge)
 
 
-def models_from_export(export: DataFrame, at: dt.datetime | str | None = DEFAULT_LOAD_TIME) -> Warehouse:
-    """Lazy model graph straight from an export (for ad-hoc queries over the marts)."""
-    return model_graph(jobs_raw(export, at))
-
-
 @dataclass
 class BuildResult:
     warehouse: Warehouse
