@@ -426,3 +426,64 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.col("value").cast("string").alias("value"),
                                         F.col("n_rows").cast("bigint").alias("n_rows")))
     return _union(parts)
+
+
+# --- later deliveries ----------------------------------------------------------------
+
+def merge_rescrape_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged postings upserted with the rescrape delivery; the merged table replaces the old one."""
+    from jobmart.plans import raw as raw_plans_
+    from jobmart.plans import rescrape
+    from jobmart.plans.staging import stg_jobs
+
+    root = work_dir(spark, "merged")
+    raw, _ = load_raw(raw_plans_.jobs_raw_with_line_no(_export(spark, data_dir), DEFAULT_LOAD_TIME),
+                      f"{root}/raw/jobs_raw")
+    stg = stg_jobs(raw, extra=("line_no",))
+    merged = rescrape.merge_rescrape_into_staging(stg, read_table(spark, data_dir, "job_rescrape"))
+    target = f"{root}/staging/stg_jobs_merged"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Details that changed between the export and the latest delivery of each re-scraped posting."""
+    from jobmart.plans import rescrape
+
+    return rescrape.rescrape_changes(_export(spark, data_dir), read_table(spark, data_dir, "job_rescrape"))
+
+
+# --- streams over the delivery ---------------------------------------------------------
+
+def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobmart.streaming.rescrape_stream import read_delivery_stream
+
+    base = data_dir.rstrip("/")
+    return read_delivery_stream(spark, f"{base}/job_rescrape*.parquet", base_path=base, files_per_trigger=1)
+
+
+def stream_rescrape_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivery into an append-only raw table; return the table."""
+    from jobmart.streaming.rescrape_stream import drain, stream_to_raw
+
+    root = work_dir(spark, "stream-raw")
+    drain(stream_to_raw(_delivery_stream(spark, data_dir), f"{root}/raw", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/raw")
+
+
+def stream_rescrape_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivery into per-key latest versions; return the current versions."""
+    from jobmart.streaming.rescrape_stream import drain, read_latest_versions, start_latest_versions
+
+    root = work_dir(spark, "stream-latest")
+    drain(start_latest_versions(_delivery_stream(spark, data_dir), f"{root}/log", f"{root}/_checkpoint"))
+    return read_latest_versions(spark, f"{root}/log")
+
+
+def stream_daily_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivery into per-line earliest deliveries; return daily counts."""
+    from jobmart.streaming.rescrape_stream import drain, read_daily_counts, start_daily_counts
+
+    root = work_dir(spark, "stream-daily")
+    drain(start_daily_counts(_delivery_stream(spark, data_dir), f"{root}/log", f"{root}/_checkpoint"))
+    return read_daily_counts(spark, f"{root}/log")

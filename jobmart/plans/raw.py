@@ -59,6 +59,14 @@ def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col:
     return stamp_ingestion(repaired.drop(*before), at).select(*RAW_COLUMNS)
 
 
+def jobs_raw_with_line_no(export: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
+    """The raw table plus the export's ``line_no`` (for merges that report the line)."""
+    nulled = nulled_export(export)
+    with_ids = assign_row_ids(nulled, "line_no", "id")
+    repaired = repair_literal_columns(with_ids, LITERAL_COLUMNS)
+    return stamp_ingestion(repaired, at).select(*RAW_COLUMNS, "line_no")
+
+
 def repair_skill_literals(export: DataFrame) -> DataFrame:
     """Per line: the JSON repairs of both skill columns, after missing tokens are nulled."""
     repaired = repair_literal_columns(nulled_export(export), LITERAL_COLUMNS)

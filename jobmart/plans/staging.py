@@ -59,12 +59,13 @@ def type_postings(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_jobs(raw: DataFrame) -> DataFrame:
+def stg_jobs(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One staged posting per (title, company, posted time, location): the lowest id wins.
 
     The key uses the original company spelling and the typed date, with NULLs
-    equal. Deduplication runs after the casts, on the typed key.
+    equal. Deduplication runs after the casts, on the typed key. ``extra``
+    names further raw columns to carry along (e.g. ``line_no``).
     """
     typed = type_postings(raw)
     survivors = dedup_keep_first(typed, list(POSTING_KEY), "id")
-    return survivors.withColumnRenamed("id", "raw_id").select(*STAGED_COLUMNS)
+    return survivors.withColumnRenamed("id", "raw_id").select(*STAGED_COLUMNS, *extra)
