@@ -487,3 +487,10 @@ def stream_daily_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame
     root = work_dir(spark, "stream-daily")
     drain(start_daily_counts(_delivery_stream(spark, data_dir), f"{root}/log", f"{root}/_checkpoint"))
     return read_daily_counts(spark, f"{root}/log")
+
+
+def resume_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export file by file into a resumable raw table; return the finished table."""
+    from jobmart.sources.resumable import resume_raw_load as load
+
+    return load(_export(spark, data_dir), f"{work_dir(spark, 'resumable')}/jobs_raw", DEFAULT_LOAD_TIME)
