@@ -494,3 +494,29 @@ def resume_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobmart.sources.resumable import resume_raw_load as load
 
     return load(_export(spark, data_dir), f"{work_dir(spark, 'resumable')}/jobs_raw", DEFAULT_LOAD_TIME)
+
+
+# --- learned fill-ins -------------------------------------------------------------------
+
+def title_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A title family for titled export lines whose family is missing or not accepted."""
+    from jobmart.plans.learning import title_family_model
+
+    lines = raw_plans.nulled_export(_export(spark, data_dir))
+    accepted = read_table(spark, data_dir, "accepted_values")
+    return title_family_model(lines, accepted).predictions
+
+
+def country_from_location_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed country for locations whose corrected country falls back to the scraper."""
+    from jobmart.plans.learning import country_model
+
+    return country_model(_models(spark, data_dir).stg_jobs).predictions
+
+
+def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted yearly salary for staged postings that have none."""
+    from jobmart.plans.learning import salary_model as fit
+
+    m = _models(spark, data_dir)
+    return fit(m.stg_jobs, m.dim_locations).predictions
