@@ -520,3 +520,25 @@ def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = _models(spark, data_dir)
     return fit(m.stg_jobs, m.dim_locations).predictions
+
+
+def merge_rescrape_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then upsert the rescrape delivery into fact and bridge; return the new fact.
+
+    The new versions of staging, dimensions, fact and bridge are written next
+    to the build, under ``merged/``.
+    """
+    from jobmart.plans.incremental import merge_delivery
+    from jobmart.sources.sinks import publish_table
+
+    root = work_dir(spark, "incremental")
+    wh = wh_plans.stored_models(_export(spark, data_dir), root, DEFAULT_LOAD_TIME)
+    fact = publish_table(wh.fact_jobs, root, "marts", "fact_jobs")
+    bridge = publish_table(wh.bridge_job_skills, root, "marts", "bridge_job_skills")
+    dims = {n: publish_table(getattr(wh, n), root, "marts", n)
+            for n in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills")}
+    result = merge_delivery(wh.stg_jobs, dims, fact, bridge, read_table(spark, data_dir, "job_rescrape"))
+    log.info("merged delivery: %d postings updated, %d inserted", result.updated, result.inserted)
+    for name in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills", "bridge_job_skills"):
+        publish_table(getattr(result, name), root, "merged", name)
+    return publish_table(result.fact_jobs, root, "merged", "fact_jobs")
