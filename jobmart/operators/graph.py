@@ -51,12 +51,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-12, max_iterations: int = 200) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 400,
+             check_every: int = 4) -> DataFrame:
     """Weighted PageRank of an undirected graph, ranks summing to 1.
 
     Solves r_i = (1 - d)/N + d * sum_j r_j * w_ij / W_j, where W_j is the total
     edge weight of vertex j, by power iteration from the uniform vector until
-    the largest change is below ``tol``. Returns ``(id, rank)``.
+    the largest change is below ``tol``. The change is measured every
+    ``check_every`` iterations (one small job); in between, iterations only
+    extend the plan, which is cut by a checkpoint at each check. Returns
+    ``(id, rank)``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
@@ -69,20 +73,28 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    checked = ranks
     for it in range(1, max_iterations + 1):
         contrib = trans.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("__in")
         )
-        new = nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+        ranks = nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0))).alias("rank")
         )
-        new = new.checkpoint() if it % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.join(ranks.withColumnRenamed("rank", "__old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("__old")))
-        ).first()[0]
-        ranks.unpersist()
-        ranks = new
+        if it % check_every and it != max_iterations:
+            continue
+        ranks = ranks.checkpoint()
+        # The last step's change bounds the distance to the fixed point.
+        step = trans.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
+            F.sum(F.col("rank") * F.col("p")).alias("__in")
+        )
+        nxt = nodes.join(step.withColumnRenamed("dst", "id"), "id", "left").select(
+            "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0))).alias("__next")
+        )
+        delta = nxt.join(ranks, "id").agg(F.max(F.abs(F.col("__next") - F.col("rank")))).first()[0]
+        checked = ranks
         if delta is None or delta < tol:
             break
+    ranks = checked
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

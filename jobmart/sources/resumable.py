@@ -50,6 +50,11 @@ def committed_files(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
+def _ensure_manifest(spark: SparkSession, target: str) -> None:
+    """Create the (empty) manifest table if it does not exist yet; appending nothing is harmless."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
+
+
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """The loaded table: the rows of every committed source file, nothing else."""
     paths = [r["data_path"] for r in committed_files(spark, target).select("data_path").distinct().collect()]
@@ -74,6 +79,7 @@ def resume_raw_load(export: DataFrame, target: str, at: dt.datetime | str,
     long load is split into sessions. Returns the loaded table.
     """
     spark = export.sparkSession
+    _ensure_manifest(spark, target)
     done = {r["source_file"] for r in committed_files(spark, target).select("source_file").collect()}
     # The file list is metadata (one name per source file), not data.
     files = [r["source_file"] for r in export.select("source_file").distinct().orderBy("source_file").collect()]
