@@ -31,7 +31,9 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +172,9 @@ def salary_model(stg: DataFrame, dim_locations: DataFrame, train: DataFrame | No
 
     Working on the log scale keeps predictions positive and makes effects
     multiplicative (a country or skill raises pay by a share, not an amount).
+    The ridge penalty is chosen on a held-out fifth of the training rows, so
+    where the attributes carry little signal the model shrinks towards the
+    average instead of fitting noise.
     """
     rows = salary_features(stg, dim_locations)
     train = rows.filter(F.col("salary_year_avg").isNotNull()) if train is None else train
@@ -180,10 +185,15 @@ def salary_model(stg: DataFrame, dim_locations: DataFrame, train: DataFrame | No
     stages.append(CountVectorizer(inputCol="skills", outputCol="skills_vec", binary=True, vocabSize=1 << 14))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(FLAGS) + ["skills_vec"],
                                   outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="log_salary", regParam=0.05,
-                                   elasticNetParam=0.0, maxIter=100))
-    model = Pipeline(stages=stages).fit(train.filter(F.col("salary_year_avg") > 0).withColumn(
-        "log_salary", F.log("salary_year_avg")))
+    regression = LinearRegression(featuresCol="features", labelCol="log_salary", elasticNetParam=0.0, maxIter=100)
+    stages.append(regression)
+    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0, 10.0]).build()
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=stages), estimatorParamMaps=grid, trainRatio=0.8, seed=17,
+        evaluator=RegressionEvaluator(labelCol="log_salary", predictionCol="prediction", metricName="rmse"),
+    )
+    model = search.fit(train.filter(F.col("salary_year_avg") > 0).withColumn(
+        "log_salary", F.log("salary_year_avg"))).bestModel
     todo = rows.filter(F.col("salary_year_avg").isNull())
     scored = model.transform(todo).withColumn("predicted_salary_year", F.exp("prediction"))
     return Scored(model, scored.select("raw_id", "job_title_short", "country", "job_schedule_type",
