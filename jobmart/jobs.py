@@ -542,3 +542,19 @@ def merge_rescrape_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills", "bridge_job_skills"):
         publish_table(getattr(result, name), root, "merged", name)
     return publish_table(result.fact_jobs, root, "merged", "fact_jobs")
+
+
+# --- review reports ---------------------------------------------------------------------
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each canonical company's original spellings and their staged posting counts."""
+    from jobmart.plans.audits import company_name_variants as report
+
+    return report(_models(spark, data_dir).stg_jobs)
+
+
+def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations where the corrected country overrides the scraper's country."""
+    from jobmart.plans.audits import location_country_conflicts as report
+
+    return report(_models(spark, data_dir).stg_jobs)

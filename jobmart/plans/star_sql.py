@@ -72,3 +72,19 @@ from fact_jobs f left join dim_companies c on f.company_id = c.company_id
 where f.company_id is not null and f.job_posted_date is not null
 group by 1, 2, 3
 """
+
+COMPANY_NAME_VARIANTS_SQL = STAGED_POSTINGS_CTE + """
+select case when company_name is null or company_name = ''
+              or company_name_normalized like '%confidential%' or company_name_normalized like '%unknown%'
+            then 'confidential' else company_name_normalized end as company_name_clean,
+       company_name, cast(count(*) as bigint) as n_postings
+from staged group by 1, 2
+"""
+
+LOCATION_COUNTRY_CONFLICTS_SQL = STAGED_POSTINGS_CTE + """
+select l.job_location, s.source_country, l.job_country_clean, s.n_postings
+from locations l
+join (select job_location, min(job_country) as source_country, cast(count(*) as bigint) as n_postings
+      from staged where job_location is not null group by 1) s using (job_location)
+where l.job_country_clean is distinct from s.source_country
+"""
