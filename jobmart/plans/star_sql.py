@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from jobmart.functions.keys import SURROGATE_NULL
 from jobmart.plans.warehouse_sql import STAGED_POSTINGS_CTE
 
-_NULL = "'_dbt_utils_surrogate_key_null_'"
+_NULL = f"'{SURROGATE_NULL}'"
 
 STAR_DIM_DATE_SQL = STAGED_POSTINGS_CTE + """
 select d as date_key, cast(year(d) as integer) as year, cast(quarter(d) as integer) as quarter,

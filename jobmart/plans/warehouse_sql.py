@@ -8,9 +8,11 @@ arrays and maps) have no SQL here.
 
 from __future__ import annotations
 
+from jobmart.functions.keys import SURROGATE_NULL
 from jobmart.functions.text import MISSING_TOKENS
 from jobmart.schemas import EXPORT_TEXT_COLUMNS
 
+_NULL_KEY = SURROGATE_NULL
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NULLED = ",\n    ".join(
     f"case when {c} in ({_TOKENS}) then null else {c} end as {c}" for c in EXPORT_TEXT_COLUMNS
@@ -82,21 +84,21 @@ locations as (
         from staged where job_location is not null group by job_location) l
 ),
 dim_companies as (
-  select md5(coalesce(company_name_clean, '_dbt_utils_surrogate_key_null_')) as company_id,
+  select md5(coalesce(company_name_clean, '{_NULL_KEY}')) as company_id,
          company_name_clean as company_name, display_name, job_count
   from companies where company_name_clean is not null
 ),
 dim_locations as (
-  select md5(coalesce(job_location, '_dbt_utils_surrogate_key_null_')) as location_id,
+  select md5(coalesce(job_location, '{_NULL_KEY}')) as location_id,
          job_location, job_country_clean as job_country
   from locations
 ),
 dim_job_types as (
   select md5(concat_ws('-',
-           coalesce(cast(job_schedule_type as varchar), '_dbt_utils_surrogate_key_null_'),
-           coalesce(cast(job_work_from_home as varchar), '_dbt_utils_surrogate_key_null_'),
-           coalesce(cast(job_no_degree_mention as varchar), '_dbt_utils_surrogate_key_null_'),
-           coalesce(cast(job_health_insurance as varchar), '_dbt_utils_surrogate_key_null_'))) as job_type_id,
+           coalesce(cast(job_schedule_type as varchar), '{_NULL_KEY}'),
+           coalesce(cast(job_work_from_home as varchar), '{_NULL_KEY}'),
+           coalesce(cast(job_no_degree_mention as varchar), '{_NULL_KEY}'),
+           coalesce(cast(job_health_insurance as varchar), '{_NULL_KEY}'))) as job_type_id,
          job_schedule_type as schedule_type, job_work_from_home as work_from_home,
          job_no_degree_mention as no_degree_mention, job_health_insurance as health_insurance
   from (select distinct job_schedule_type, job_work_from_home, job_no_degree_mention, job_health_insurance
