@@ -18,7 +18,7 @@ def _stack(totals: DataFrame, names: Sequence[str], value_alias: str, prefix: st
     return totals.selectExpr(f"stack({len(names)}, {stack}) as (column_name, {value_alias})")
 
 
-def _infer_type(c: Column) -> Column:
+def infer_type(c: Column) -> Column:
     """Name of the narrowest type all non-NULL texts of a column fit (an aggregate)."""
     def all_fit(pattern: str) -> Column:
         return F.coalesce(F.bool_and(F.when(c.isNotNull(), c.rlike(pattern))), F.lit(False))
@@ -44,7 +44,7 @@ def profile_schema(df: DataFrame) -> DataFrame:
     for i, f in enumerate(df.schema.fields):
         aggs.append(F.count(F.col(f.name)).alias(f"__nn{i}"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(_infer_type(F.col(f.name)).alias(f"__ty{i}"))
+            aggs.append(infer_type(F.col(f.name)).alias(f"__ty{i}"))
         else:
             aggs.append(F.lit(f.dataType.simpleString()).alias(f"__ty{i}"))
     totals = df.agg(*aggs)

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.grammar import is_valid_timestamp_text
-from jobmart.functions.literals import repair_literal
+from jobmart.operators.nested import repair_literal_columns
+from jobmart.operators.partitioning import spread_for_cpu
 from jobmart.operators.profiling import (
     profile_cardinality,
     profile_duplicates,
-    profile_invalid_dates,
-    profile_nulls,
-    profile_schema,
     sample_head,
     top_values,
     value_counts,
@@ -38,22 +36,58 @@ def invalid_literals(text: DataFrame) -> DataFrame:
     A tuple is not a list: only a cell whose repair is a JSON array and whose
     text opens with ``[`` counts as a list, and a dict must repair to an object.
     """
+    staged = spread_for_cpu(text).select(*LITERAL_COLUMNS, *[F.col(c).alias(f"__repaired_{c}") for c in LITERAL_COLUMNS])
+    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in LITERAL_COLUMNS])
     aggs = []
     for c in LITERAL_COLUMNS:
         opener = EXPECTED_SHAPES[c]
-        repaired = repair_literal(c)
+        repaired = F.col(f"__repaired_{c}")
         ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
         aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).cast("bigint").alias(c))
-    totals = text.agg(*aggs)
+    totals = staged.agg(*aggs)
     stack = ", ".join(f"'{c}', `{c}`" for c in LITERAL_COLUMNS)
     return totals.selectExpr(f"stack({len(LITERAL_COLUMNS)}, {stack}) as (column_name, invalid_cells)")
 
 
+def _column_pass(text: DataFrame) -> DataFrame:
+    """One aggregate over the export: rows, per-column non-NULL cells and types,
+    invalid posted dates and invalid literal cells (long form: section, name, value)."""
+    from jobmart.operators.profiling import infer_type
+
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(EXPORT_TEXT_COLUMNS):
+        aggs.append(F.count(c).alias(f"__nn{i}"))
+        aggs.append(infer_type(F.col(c)).alias(f"__ty{i}"))
+    date = F.col("job_posted_date")
+    aggs.append(F.count_if(date.isNull() | ~is_valid_timestamp_text(date)).alias("__bad_dates"))
+    for c in LITERAL_COLUMNS:
+        opener = EXPECTED_SHAPES[c]
+        repaired = F.col(f"__repaired_{c}")
+        ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
+        aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).alias(f"__bad_{c}"))
+    staged = spread_for_cpu(text).select("*", *[F.col(c).alias(f"__repaired_{c}") for c in LITERAL_COLUMNS])
+    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in LITERAL_COLUMNS])
+    totals = staged.agg(*aggs)
+    entries = ["'shape', 'rows', cast(`__rows` as string)"]
+    for i, c in enumerate(EXPORT_TEXT_COLUMNS):
+        entries.append(f"'type', '{c}', `__ty{i}`")
+        entries.append(f"'non_null', '{c}', cast(`__nn{i}` as string)")
+        entries.append(f"'nulls', '{c}', cast(`__rows` - `__nn{i}` as string)")
+        if c in SALARY_COLUMNS:
+            entries.append(f"'salary_nulls', '{c}', cast(`__rows` - `__nn{i}` as string)")
+    entries.append("'invalid_dates', 'job_posted_date', cast(`__bad_dates` as string)")
+    for c in LITERAL_COLUMNS:
+        entries.append(f"'invalid_literals', '{c}', cast(`__bad_{c}` as string)")
+    return totals.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (section, name, value)")
+
+
 def profile_report(export: DataFrame) -> DataFrame:
     """All profile statistics as one long table: section, name, value (text).
 
-    Each section is a small aggregate over the same scan; they are unioned so
-    one Spark job computes the whole profile.
+    Five scans of the export: one aggregate for everything per column
+    (non-NULL cells, types, NULLs, invalid dates and literals), one for exact
+    duplicates, one for the exact cardinalities, one frequency table each for
+    countries and the remote flag, and a top-n sample in file order.
     """
     text = export_text(export)
 
@@ -61,19 +95,11 @@ def profile_report(export: DataFrame) -> DataFrame:
         return df.select(F.lit(section).alias("section"), name.cast("string").alias("name"),
                          value.cast("string").alias("value"))
 
-    schema = profile_schema(text)
     parts = [
-        rows(schema.limit(1), "shape", F.lit("rows"), F.col("n_rows")),
-        rows(schema, "type", F.col("column_name"), F.col("data_type")),
-        rows(schema, "non_null", F.col("column_name"), F.col("non_null")),
-        rows(profile_nulls(text), "nulls", F.col("column_name"), F.col("null_count")),
-        rows(profile_nulls(text, SALARY_COLUMNS), "salary_nulls", F.col("column_name"), F.col("null_count")),
+        _column_pass(text),
         rows(profile_duplicates(text), "duplicates", F.lit("duplicate_rows"), F.col("duplicate_rows")),
         rows(profile_cardinality(text, CATEGORICAL_COLUMNS), "cardinality", F.col("column_name"),
              F.col("distinct_values")),
-        rows(profile_invalid_dates(text, "job_posted_date", is_valid_timestamp_text), "invalid_dates",
-             F.lit("job_posted_date"), F.col("invalid_dates")),
-        rows(invalid_literals(text), "invalid_literals", F.col("column_name"), F.col("invalid_cells")),
         rows(top_values(text, "job_country", 10), "top_countries", F.col("job_country"), F.col("n_rows")),
         rows(value_counts(text, "job_work_from_home"), "remote_flag", F.col("value"), F.col("n_rows")),
         rows(sample_head(nulled_export(export), "line_no", 5), "sample",

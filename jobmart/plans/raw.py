@@ -14,6 +14,7 @@ from jobmart.functions.grammar import (
 )
 from jobmart.operators.columns import conform_columns, missing_to_null, stamp_ingestion
 from jobmart.operators.nested import repair_literal_columns, repair_loss_counts
+from jobmart.operators.partitioning import spread_for_cpu
 from jobmart.operators.rowids import assign_row_ids
 from jobmart.schemas import (
     BOOLEAN_COLUMNS,
@@ -69,7 +70,7 @@ def jobs_raw_with_line_no(export: DataFrame, at: dt.datetime | str | None = None
 
 def repair_skill_literals(export: DataFrame) -> DataFrame:
     """Per line: the JSON repairs of both skill columns, after missing tokens are nulled."""
-    repaired = repair_literal_columns(nulled_export(export), LITERAL_COLUMNS)
+    repaired = repair_literal_columns(spread_for_cpu(nulled_export(export)), LITERAL_COLUMNS)
     return repaired.select(
         "line_no",
         F.col("job_skills").alias("job_skills_json"),
@@ -79,7 +80,7 @@ def repair_skill_literals(export: DataFrame) -> DataFrame:
 
 def repair_loss(export: DataFrame) -> DataFrame:
     """Per skill column: cells present after nulling, and those repair turned into NULL."""
-    nulled = nulled_export(export, keep=()).select(
+    nulled = spread_for_cpu(nulled_export(export, keep=())).select(
         *LITERAL_COLUMNS, *[F.col(c).alias(f"{c}__before") for c in LITERAL_COLUMNS]
     )
     side_by_side = repair_literal_columns(nulled, LITERAL_COLUMNS).select(

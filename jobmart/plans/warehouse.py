@@ -110,14 +110,15 @@ def models_from_export(export: DataFrame, at: dt.datetime | str | None = DEFAULT
 
 
 def stored_models(export: DataFrame, root: str, at: dt.datetime | str | None = DEFAULT_LOAD_TIME) -> Warehouse:
-    """Model graph over a stored raw table and a stored staging table under ``root``.
+    """Model graph over a staging table stored once under ``root``.
 
-    Raw (the literal repair and row numbering) and staging (the dedup
-    shuffle) are computed once and written; every downstream model reads the
-    stored copies, so a plan with several branches does not repeat them and a
-    lost executor recomputes from the files, not from the export.
+    Staging (literal repair, typing and the dedup shuffle) is computed once
+    and written; every downstream model reads the stored copy, so a plan with
+    several branches does not repeat it and a lost executor recomputes from
+    the files. The raw model stays a lazy plan: readers of its ids or titles
+    prune the repair away.
     """
-    raw, _ = load_raw(jobs_raw(export, at), f"{root.rstrip('/')}/raw/jobs_raw")
+    raw = jobs_raw(export, at)
     stg = publish_table(stg_jobs(raw), root, "staging", "stg_jobs")
     return model_graph_from_staging(raw, stg)
 
