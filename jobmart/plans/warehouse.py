@@ -24,6 +24,41 @@ from jobmart.sources.sinks import load_raw, publish_table, publish_view
 # Load time used when a caller wants reproducible tables and gives none.
 DEFAULT_LOAD_TIME = "2024-01-01 00:00:00"
 
+# The accepted title families, in their declared order.
+ACCEPTED_TITLE_FAMILIES: tuple[str, ...] = (
+    "Data Analyst",
+    "Data Engineer",
+    "Data Scientist",
+    "Business Analyst",
+    "Software Engineer",
+    "Senior Data Engineer",
+    "Senior Data Scientist",
+    "Senior Data Analyst",
+    "Machine Learning Engineer",
+    "Cloud Engineer",
+)
+
+# The accepted skill categories, in their declared order.
+ACCEPTED_SKILL_CATEGORIES: tuple[str, ...] = (
+    "programming",
+    "analyst_tools",
+    "cloud",
+    "libraries",
+    "other",
+    "databases",
+    "os",
+    "webframeworks",
+    "async",
+    "sync",
+)
+
+
+def default_accepted_values(spark) -> DataFrame:
+    """The accepted-values table (column_name, value, position) for the default lists."""
+    rows = [("job_title_short", v, i) for i, v in enumerate(ACCEPTED_TITLE_FAMILIES, start=1)]
+    rows += [("skill_category", v, i) for i, v in enumerate(ACCEPTED_SKILL_CATEGORIES, start=1)]
+    return spark.createDataFrame(rows, "column_name string, value string, position int")
+
 MART_NAMES = (
     "dim_companies",
     "dim_locations",
@@ -184,6 +219,17 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
     return result
 
 
+def build_warehouse_from_csv(spark, csv_path: str, root: str, at: dt.datetime | str | None = None,
+                             accepted: DataFrame | None = None, multi_line: bool = True,
+                             fail_on_error: bool = True) -> BuildResult:
+    """Full refresh from headed CSV export files (read as text, numbered in file order)."""
+    from jobmart.sources.files import read_csv_text
+
+    export = read_csv_text(spark, csv_path, multi_line=multi_line)
+    accepted = default_accepted_values(spark) if accepted is None else accepted
+    return build_warehouse(export, accepted, root, at, fail_on_error)
+
+
 def run_data_checks(wh: Warehouse, accepted: DataFrame) -> DataFrame:
     """The 37-check report over a warehouse's tables (no enforcement)."""
     return quality_report(wh.tables(), WAREHOUSE_CHECKS, accepted)

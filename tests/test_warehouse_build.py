@@ -144,3 +144,25 @@ def test_injected_faults(spark, wh, accepted):
     no_anywhere = tables["dim_locations"].filter(F.col("job_location") != "Anywhere")
     orphans = check_relationships(tables["fact_jobs"], "location_id", no_anywhere, "location_id").collect()
     assert [r["raw_id"] for r in orphans] == [5]
+
+
+def test_build_from_csv_equals_build_from_frame(spark, tmp_path):
+    import csv
+
+    from jobmart.plans.warehouse import build_warehouse_from_csv, default_accepted_values
+
+    path = tmp_path / "export.csv"
+    with path.open("w", newline="") as fh:
+        writer = csv.writer(fh)
+        writer.writerow(EXPORT_TEXT_COLUMNS)
+        for r in ROWS:
+            full = {**DEFAULTS, **r}
+            # A missing cell is written empty, as exports write it.
+            writer.writerow(["" if full[c] is None else full[c] for c in EXPORT_TEXT_COLUMNS])
+    from_csv = build_warehouse_from_csv(spark, str(path), str(tmp_path / "csv_wh"), "2024-01-01 00:00:00")
+    from_frame = build_warehouse(export_frame(spark), default_accepted_values(spark), str(tmp_path / "df_wh"),
+                                 "2024-01-01 00:00:00")
+    for name in ("fact_jobs", "bridge_job_skills", "dim_companies", "dim_skills"):
+        a = sorted(map(tuple, getattr(from_csv.warehouse, name).collect()), key=repr)
+        b = sorted(map(tuple, getattr(from_frame.warehouse, name).collect()), key=repr)
+        assert a == b, name
