@@ -13,5 +13,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     few cores. A large input already has more partitions than cores and is
     returned unchanged, so no shuffle is added where the data is big.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients) keep the input's partitioning.
+        return df
+    return df.repartition(cores) if partitions < cores else df
