@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BOOLEAN = r"(?i)^\s*(true|false|t|f|yes|no|y|n|1|0)\s*\z"
+# White space is spelled out (space, tab, LF, VT, FF, CR) so every regex engine reads it alike.
+_SPACE = r"[ \t\n\x0B\f\r]*"
+_BOOLEAN = r"(?i)^" + _SPACE + r"(true|false|t|f|yes|no|y|n|1|0)" + _SPACE + r"\z"
 # Date, then optionally a space or T and HH:MM, HH:MM:SS or HH:MM:SS.fraction.
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z"
 _DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"

@@ -73,42 +73,52 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- staging, intermediate, marts --------------------------------------------
 
 def stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, titled postings, one per title, company, posted date and location (lowest id wins)."""
     return _models(spark, data_dir).stg_jobs
 
 
 def companies_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical company names with their smallest spelling and posting count; placeholders share one bucket."""
     return _models(spark, data_dir).int_companies_deduped
 
 
 def locations_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One corrected country per exact location text: ordered text rules first, then the scraper's country."""
     return _models(spark, data_dir).int_locations_deduped
 
 
 def job_type_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per posting, skill category and listed skill (trimmed; repeats kept)."""
     return _models(spark, data_dir).int_job_type_skills
 
 
 def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company dimension: canonical name, hashed key, display name and posting count."""
     return _models(spark, data_dir).dim_companies
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension: exact location text, hashed key and corrected country."""
     return _models(spark, data_dir).dim_locations
 
 
 def dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill dimension: one row per (skill, category) pair seen, with a hashed key."""
     return _models(spark, data_dir).dim_skills
 
 
 def dim_job_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junk dimension of observed schedule type and benefit-flag combinations."""
     return _models(spark, data_dir).dim_job_types
 
 
 def fact_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting fact with salaries and nullable company, location and job-type keys."""
     return _models(spark, data_dir).fact_jobs
 
 
 def bridge_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting-skill link, one row per listed skill element."""
     return _models(spark, data_dir).bridge_job_skills
 
 
@@ -154,24 +164,28 @@ def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and, per export column, position, inferred type and non-NULL cells."""
     from jobmart.operators.profiling import profile_schema as op
 
     return op(_profile_text(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per export column, ranked largest first."""
     from jobmart.operators.profiling import profile_nulls as op
 
     return op(_profile_text(spark, data_dir))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that exactly repeat an earlier line."""
     from jobmart.operators.profiling import profile_duplicates as op
 
     return op(_profile_text(spark, data_dir))
 
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values of the main categorical export columns."""
     from jobmart.operators.profiling import profile_cardinality as op
     from jobmart.plans.profile import CATEGORICAL_COLUMNS
 
@@ -179,6 +193,7 @@ def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines whose posted date is missing or not a valid date-time."""
     from jobmart.functions.grammar import is_valid_timestamp_text
     from jobmart.operators.profiling import profile_invalid_dates as op
 
@@ -186,12 +201,14 @@ def profile_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_invalid_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill cells present but not a valid list (or dict) literal."""
     from jobmart.plans.profile import invalid_literals
 
     return invalid_literals(_profile_text(spark, data_dir))
 
 
 def remote_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency table of the work-from-home flag text."""
     from jobmart.operators.profiling import value_counts
 
     df = value_counts(_profile_text(spark, data_dir), "job_work_from_home")
@@ -199,6 +216,7 @@ def remote_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent scraper countries, ties by name."""
     from jobmart.operators.profiling import top_values
 
     return top_values(_profile_text(spark, data_dir), "job_country", 10)
@@ -207,24 +225,28 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- star schema and lookups -----------------------------------------------------
 
 def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of every observed posting date."""
     from jobmart.plans import star
 
     return star.star_dim_date(_models(spark, data_dir).stg_jobs)
 
 
 def star_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-schema location dimension: city, corrected country and remote flag."""
     from jobmart.plans import star
 
     return star.star_dim_location(_models(spark, data_dir).int_locations_deduped)
 
 
 def star_dim_job_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-schema junk dimension of the three benefit flags."""
     from jobmart.plans import star
 
     return star.star_dim_job_attributes(_models(spark, data_dir).stg_jobs)
 
 
 def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-schema posting fact: mart keys, attribute and date keys, salaries, job count 1."""
     from jobmart.plans import star
 
     m = _models(spark, data_dir)
@@ -232,12 +254,14 @@ def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postings_with_all_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged postings whose flat skill list holds both python and sql."""
     from jobmart.plans import star
 
     return star.postings_with_all_skills(_models(spark, data_dir).stg_jobs, ("python", "sql"))
 
 
 def jobs_requiring_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting requiring python (any category), once."""
     from jobmart.plans import star
 
     m = _models(spark, data_dir)
@@ -256,6 +280,7 @@ def skills_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skills_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-list skills that a posting's categorised skill map does not list."""
     from jobmart.plans import star
 
     return star.skills_subset_check(_models(spark, data_dir).stg_jobs)
@@ -264,36 +289,42 @@ def skills_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- analytics --------------------------------------------------------------------
 
 def skill_demand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title family and skill: postings requiring it and their share of the family."""
     from jobmart.plans import analytics
 
     return analytics.skill_demand_by_title(_models(spark, data_dir).stg_jobs)
 
 
 def top_skills_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most required skills of each title family."""
     from jobmart.plans import analytics
 
     return analytics.top_skills_per_title(_models(spark, data_dir).stg_jobs, 10)
 
 
 def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly salary count, average, minimum and maximum per title family."""
     from jobmart.plans import analytics
 
     return analytics.salary_by_title(_models(spark, data_dir).fact_jobs)
 
 
 def median_salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median yearly salary of the postings requiring each skill."""
     from jobmart.plans import analytics
 
     return analytics.median_salary_by_skill(_models(spark, data_dir).stg_jobs)
 
 
 def remote_share_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of staged postings per title family that allow work from home."""
     from jobmart.plans import analytics
 
     return analytics.remote_share_by_title(_models(spark, data_dir).stg_jobs)
 
 
 def postings_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and average yearly salary per corrected country and posting month."""
     from jobmart.plans import analytics
 
     m = _models(spark, data_dir)
@@ -301,6 +332,7 @@ def postings_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_postings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly posting counts per company."""
     from jobmart.plans import analytics
 
     m = _models(spark, data_dir)
@@ -308,24 +340,28 @@ def company_postings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings requiring both skills of each unordered skill pair."""
     from jobmart.plans import analytics
 
     return analytics.skill_pair_cooccurrence(_models(spark, data_dir).stg_jobs)
 
 
 def skill_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of postings requiring each skill."""
     from jobmart.plans import analytics
 
     return analytics.skill_share_by_month(_models(spark, data_dir).stg_jobs)
 
 
 def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and rank of staged postings per job board."""
     from jobmart.plans import analytics
 
     return analytics.job_board_share(_models(spark, data_dir).stg_jobs)
 
 
 def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct hiring companies per corrected country (HLL sketches)."""
     from jobmart.plans import analytics
 
     m = _models(spark, data_dir)
@@ -333,30 +369,35 @@ def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) ->
 
 
 def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 25th, 50th and 90th percentile yearly salary per title family."""
     from jobmart.plans import analytics
 
     return analytics.approx_salary_quantiles_by_title(_models(spark, data_dir).fact_jobs)
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most required skills with their posting counts."""
     from jobmart.plans import analytics
 
     return analytics.approx_top_skills(_models(spark, data_dir).stg_jobs, 20)
 
 
 def skill_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of skills linked by at least 25 shared postings."""
     from jobmart.plans import skill_graph
 
     return skill_graph.skill_cooccurrence_components(_models(spark, data_dir).stg_jobs, 25)
 
 
 def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of skills in the co-occurrence graph weighted by shared postings."""
     from jobmart.plans import skill_graph
 
     return skill_graph.skill_rank(_models(spark, data_dir).stg_jobs)
 
 
 def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of staged postings that are the same job posted twice within a day."""
     from jobmart.plans import near_duplicates
 
     return near_duplicates.near_duplicate_postings(_models(spark, data_dir).stg_jobs)

@@ -54,3 +54,17 @@ select cast(row_number() over (order by n_rows desc, job_country asc) as integer
 from (select job_country, cast(count(*) as bigint) as n_rows from nulled
       where job_country is not null group by 1 order by n_rows desc, job_country asc limit 10) t
 """
+
+_BOOL_SQL = "regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*(true|false|t|f|yes|no|y|n|1|0)[ \\t\\n\\x0B\\f\\r]*', 'i')"
+_DOUBLE_SQL = "regexp_full_match({c}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')"
+_CAST_CHECKS = (
+    [(c, _BOOL_SQL) for c in ("job_work_from_home", "job_no_degree_mention", "job_health_insurance")]
+    + [("job_posted_date", VALID_TIMESTAMP_SQL)]
+    + [(c, _DOUBLE_SQL) for c in ("salary_year_avg", "salary_hour_avg")]
+)
+
+CAST_FAILURES_SQL = STAGED_POSTINGS_CTE + "\n" + "\nunion all\n".join(
+    f"select id, line_no, '{c}' as column_name, {c} as value, job_title is not null as is_titled "
+    f"from raw where {c} is not null and not {rule.format(c=c)}"
+    for c, rule in _CAST_CHECKS
+)
