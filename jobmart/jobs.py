@@ -599,3 +599,11 @@ def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobmart.plans.audits import location_country_conflicts as report
 
     return report(_models(spark, data_dir).stg_jobs)
+
+
+def skill_demand_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corrected country and skill: postings requiring it and their share of the country."""
+    from jobmart.plans import analytics
+
+    m = _models(spark, data_dir)
+    return analytics.skill_demand_by_country(m.stg_jobs, m.dim_locations)

@@ -233,3 +233,24 @@ def approx_top_skills(stg: DataFrame, k: int = 20) -> DataFrame:
     """
     demand = posting_skills(stg).groupBy("skill").agg(F.count(F.lit(1)).cast("bigint").alias("approx_postings"))
     return demand.orderBy(F.col("approx_postings").desc(), F.col("skill").asc()).limit(k)
+
+
+def skill_demand_by_country(stg: DataFrame, dim_locations: DataFrame) -> DataFrame:
+    """Per corrected country and skill: postings requiring it and their share of the country.
+
+    Postings are counted per (location, skill) and per location first, so the
+    location dimension joins a pre-aggregated table, not every posting. A
+    posting without a location, or whose location has no country, counts
+    under a NULL country.
+    """
+    countries = dim_locations.select("job_location", F.col("job_country").alias("country"))
+    demand = posting_skills(stg).groupBy("job_location", "skill").agg(F.count(F.lit(1)).alias("__n"))
+    demand = demand.join(countries, "job_location", "left").groupBy("country", "skill").agg(
+        F.sum("__n").alias("n_postings"))
+    totals = stg.groupBy("job_location").agg(F.count(F.lit(1)).alias("__n"))
+    totals = totals.join(countries, "job_location", "left").groupBy(F.col("country").alias("__country")).agg(
+        F.sum("__n").alias("__total"))
+    return demand.join(totals, demand["country"].eqNullSafe(F.col("__country"))).select(
+        "country", "skill", F.col("n_postings").cast("bigint").alias("n_postings"),
+        (F.col("n_postings") / F.col("__total")).alias("share"),
+    )

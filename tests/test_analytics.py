@@ -126,3 +126,19 @@ def test_approximate_results_within_their_bounds(wh, postings):
             exact_rank = max(1, -(-int(q * n * 1_000_000) // 1_000_000))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_skill_demand_by_country(wh, postings):
+    country_of = {r["job_location"]: r["job_country"] for r in wh.dim_locations.collect()}
+    loc = {r["raw_id"]: r["job_location"] for r in wh.stg_jobs.select("raw_id", "job_location").collect()}
+    totals, want = Counter(), Counter()
+    for raw_id, (_, _, _, names) in postings.items():
+        c = country_of.get(loc[raw_id]) if loc[raw_id] is not None else None
+        totals[c] += 1
+        for s in names:
+            want[(c, s)] += 1
+    got = {(r["country"], r["skill"]): (r["n_postings"], r["share"])
+           for r in analytics.skill_demand_by_country(wh.stg_jobs, wh.dim_locations).collect()}
+    assert set(got) == set(want)
+    for k, n in want.items():
+        assert got[k] == (n, pytest.approx(n / totals[k[0]]))
