@@ -14,9 +14,12 @@ from jobmart.plans.warehouse import model_graph
 from jobmart.sources.files import read_table
 
 
-@pytest.fixture(scope="module")
-def wh(spark, sf0001):
-    raw = jobs_raw(read_table(spark, sf0001, "job_export"), "2024-01-01 00:00:00").cache()
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def wh(request, spark, data_root):
+    folder = data_root / request.param
+    if not folder.is_dir():
+        pytest.skip(f"{request.param} is not present")
+    raw = jobs_raw(read_table(spark, str(folder), "job_export"), "2024-01-01 00:00:00").cache()
     return model_graph(raw)
 
 
