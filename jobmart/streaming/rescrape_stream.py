@@ -93,10 +93,38 @@ def start_latest_versions(lines: DataFrame, log_path: str, checkpoint: str) -> S
     )
 
 
-def read_latest_versions(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current result of :func:`start_latest_versions`: one row per posting key."""
+# --- reading and compacting update logs ---------------------------------------------------
+#
+# Every row a stateful stream writes carries the key's complete state so far,
+# so the newest row per key is the current value. A snapshot keeps only those
+# newest rows; readers combine it with the batches written after it.
+
+def current_updates(spark: SparkSession, log_path: str, keys: list[str],
+                    snapshot_path: str | None = None) -> DataFrame:
+    """The newest row per key of an update log, optionally starting from a snapshot."""
     log = spark.read.parquet(log_path)
-    newest = dedup_keep_latest(log, [f"k_{c}" for c in POSTING_KEY], "batch_id")
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            # batch_id is the log's partition column, so older folders are not even listed.
+            log = log.filter(F.col("batch_id") > F.lit(upto)).unionByName(snapshot)
+    return dedup_keep_latest(log, keys, "batch_id")
+
+
+def compact_updates(spark: SparkSession, log_path: str, keys: list[str], snapshot_path: str,
+                    previous_snapshot: str | None = None) -> None:
+    """Write the newest row per key (with its batch id) to a new snapshot folder."""
+    current_updates(spark, log_path, keys, previous_snapshot).write.parquet(snapshot_path)
+
+
+LATEST_KEYS = [f"k_{c}" for c in POSTING_KEY]
+LINE_KEYS = list(EXPORT_TEXT_COLUMNS)
+
+
+def read_latest_versions(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Current result of :func:`start_latest_versions`: one row per posting key."""
+    newest = current_updates(spark, log_path, LATEST_KEYS, snapshot_path)
     return newest.select(
         "latest.line_no", "latest.delivered_at", *[f"latest.{c}" for c in EXPORT_TEXT_COLUMNS],
         F.col("n_versions").cast("bigint").alias("n_versions"),
@@ -122,10 +150,9 @@ def start_daily_counts(lines: DataFrame, log_path: str, checkpoint: str) -> Stre
     )
 
 
-def read_daily_counts(spark: SparkSession, log_path: str) -> DataFrame:
+def read_daily_counts(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
     """Current counts per posted day and title family from :func:`start_daily_counts`."""
-    log = spark.read.parquet(log_path)
-    lines = log.groupBy(*EXPORT_TEXT_COLUMNS).agg(F.min("first_delivered_at").alias("first_delivered_at"))
+    lines = current_updates(spark, log_path, LINE_KEYS, snapshot_path)
     posted = F.col("job_posted_date").cast("timestamp_ntz")
     late = F.col("first_delivered_at") > posted + F.expr(LATE_AFTER)
     return lines.groupBy(F.to_date(posted).alias("posted_day"), "job_title_short").agg(

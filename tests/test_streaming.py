@@ -65,3 +65,14 @@ def test_raw_stream_resume_neither_loses_nor_doubles(spark, sf001, delivery_file
         "ingestion_date", F.col("delivered_at")).select(*rs.RAW_STREAM_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compacted_log_reads_the_same(spark, sf001, delivery_files, tmp_path):
+    out, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    _run(spark, delivery_files, 2, rs.start_latest_versions, out, ckpt)
+    snap = str(tmp_path / "snapshot-1")
+    rs.compact_updates(spark, out, rs.LATEST_KEYS, snap)
+    _run(spark, delivery_files, PARTS, rs.start_latest_versions, out, ckpt)
+    with_snapshot = canon(tuple(r) for r in rs.read_latest_versions(spark, out, snap).collect())
+    assert with_snapshot == canon(tuple(r) for r in rs.read_latest_versions(spark, out).collect())
+    assert with_snapshot == canon(duckdb_rows(STREAM_RESCRAPE_LATEST_SQL, sf001))
