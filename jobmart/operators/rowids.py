@@ -7,16 +7,76 @@ from pyspark.sql import functions as F
 
 # At most this many order ranges; their count table is what gets broadcast.
 MAX_RANGES = 1 << 18
+# Row index bits of monotonically_increasing_id (the rest is the partition index).
+_ROW_BITS = 33
 
 
-def assign_row_ids(df: DataFrame, order_col: str, name: str = "id", max_ranges: int = MAX_RANGES) -> DataFrame:
+def assign_row_ids(df: DataFrame, order_col: str, name: str = "id", max_ranges: int = MAX_RANGES,
+                   in_place_if_ordered: bool = False) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_col``, which must be a unique integer.
 
-    The value range is cut into at most ``max_ranges`` equal-width ranges.
-    Because ``order_col`` is unique, a range of width ``w`` holds at most ``w``
-    rows, so both the per-range numbering (a window partitioned by range) and
-    the table of range offsets (at most ``max_ranges`` rows, broadcast) have a
-    proven size bound. One small action reads the minimum and maximum.
+    By default the value range is cut into ranges (see :func:`_ids_by_ranges`),
+    which works for any input but shuffles every column once.
+
+    With ``in_place_if_ordered``, when the input partitions hold disjoint
+    slices of ``order_col`` (an export written in line order), rows are
+    numbered in place instead: a local sort per partition plus a broadcast
+    table of partition offsets, with no shuffle. One small aggregate decides.
+    Use it only for input read straight from files or a checkpoint: the
+    numbering pairs two evaluations of the input by partition index, which
+    only a fixed partitioning guarantees (adaptive execution may coalesce a
+    shuffle's partitions differently in two queries).
+    """
+    if not in_place_if_ordered:
+        return _ids_by_ranges(df, order_col, name, max_ranges)
+    by_partition = _partition_offsets(df, order_col)
+    disjoint = by_partition.agg(
+        F.coalesce(F.bool_and(F.coalesce(F.col("__prev_hi") < F.col("__lo"), F.lit(True))), F.lit(True))
+    ).first()[0]
+    if disjoint:
+        return _ids_in_place(df, order_col, name, by_partition)
+    return _ids_by_ranges(df, order_col, name, max_ranges)
+
+
+def _partition_offsets(df: DataFrame, order_col: str) -> DataFrame:
+    """Per input partition: its smallest and largest order value, row count and offset.
+
+    One row per input partition, so the table is bounded by the partition count.
+    """
+    stats = df.groupBy(F.spark_partition_id().alias("__part")).agg(
+        F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"), F.count(F.lit(1)).alias("__n")
+    )
+    ordered = Window.orderBy("__lo")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return stats.select(
+        "__part", "__lo",
+        F.lag("__hi").over(ordered).alias("__prev_hi"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("bigint").alias("__offset"),
+    )
+
+
+def _ids_in_place(df: DataFrame, order_col: str, name: str, by_partition: DataFrame) -> DataFrame:
+    """Number rows inside each input partition after a local sort; add the partition's offset."""
+    offsets = by_partition.select("__part", "__offset")
+    local = df.sortWithinPartitions(order_col).select(
+        "*",
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mid"),
+    )
+    row_in_part = F.col("__mid") - F.shiftleft(F.col("__part").cast("bigint"), _ROW_BITS)
+    out = local.join(F.broadcast(offsets), "__part").withColumn(
+        name, (F.col("__offset") + row_in_part + F.lit(1)).cast("bigint")
+    )
+    return out.drop("__part", "__mid", "__offset")
+
+
+def _ids_by_ranges(df: DataFrame, order_col: str, name: str, max_ranges: int) -> DataFrame:
+    """Number rows by equal-width ranges of ``order_col`` (any input partitioning).
+
+    Because ``order_col`` is unique, a range of width ``w`` holds at most
+    ``w`` rows, so both the per-range numbering (a window partitioned by
+    range) and the table of range offsets (at most ``max_ranges`` rows,
+    broadcast) have a proven size bound. One small action reads the bounds.
     """
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:

@@ -45,9 +45,9 @@ def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col:
     NULL (``<col>_lost``); they are available once the result is written.
     """
     nulled = nulled_export(export, keep=(order_col,))
-    # Numbering needs only the order column, so it runs before the repair; the
-    # repair then works on the numbered (shuffled, evenly spread) rows.
-    with_ids = assign_row_ids(nulled, order_col, "id")
+    # Numbering needs only the order column, so it runs before the repair (in
+    # place when the export's partitions are already in line order).
+    with_ids = spread_for_cpu(assign_row_ids(nulled, order_col, "id", in_place_if_ordered=True))
     before = [f"__before_{c}" for c in LITERAL_COLUMNS]
     kept = with_ids.select("*", *[F.col(c).alias(b) for c, b in zip(LITERAL_COLUMNS, before)])
     repaired = repair_literal_columns(kept, LITERAL_COLUMNS)
@@ -63,7 +63,7 @@ def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col:
 def jobs_raw_with_line_no(export: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
     """The raw table plus the export's ``line_no`` (for merges that report the line)."""
     nulled = nulled_export(export)
-    with_ids = assign_row_ids(nulled, "line_no", "id")
+    with_ids = assign_row_ids(nulled, "line_no", "id", in_place_if_ordered=True)
     repaired = repair_literal_columns(with_ids, LITERAL_COLUMNS)
     return stamp_ingestion(repaired, at).select(*RAW_COLUMNS, "line_no")
 
@@ -128,5 +128,5 @@ def cast_failures(raw: DataFrame, export: DataFrame | None = None) -> DataFrame:
 def raw_with_line_no(export: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
     """The raw table plus the export's ``line_no`` (for reports that name the line)."""
     nulled = nulled_export(export)
-    with_ids = assign_row_ids(nulled, "line_no", "id")
+    with_ids = assign_row_ids(nulled, "line_no", "id", in_place_if_ordered=True)
     return stamp_ingestion(with_ids, at)

@@ -92,7 +92,7 @@ def resume_raw_load(export: DataFrame, target: str, at: dt.datetime | str,
     # Global ids in line order, computed once for this session over two columns
     # and stored, so every file's job joins against the same numbering.
     ids_path = f"{target}/_ids/session={uuid.uuid4().hex[:12]}"
-    assign_row_ids(export.select("line_no", "source_file"), "line_no", "id").write.parquet(ids_path)
+    assign_row_ids(export.select("line_no", "source_file"), "line_no", "id", in_place_if_ordered=True).write.parquet(ids_path)
     ids = spark.read.parquet(ids_path)
 
     for source_file in pending:

@@ -4,21 +4,44 @@ from __future__ import annotations
 
 import random
 
-from jobmart.operators.rowids import assign_row_ids
+from jobmart.operators.rowids import _ids_by_ranges, assign_row_ids
 
 
-def test_ids_follow_order_across_ranges(spark):
+def _keys():
     rng = random.Random(7)
-    keys = rng.sample(range(-10_000, 1_000_000), 3_000)
+    return rng.sample(range(-10_000, 1_000_000), 3_000)
+
+
+def _want(keys):
+    return {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_ids_follow_order_across_ranges(spark):
+    keys = _keys()
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "line_no long, v string").repartition(7)
-    out = assign_row_ids(df, "line_no", "id", max_ranges=16).collect()
-    got = {r["line_no"]: r["id"] for r in out}
-    want = {k: i + 1 for i, k in enumerate(sorted(keys))}
-    assert got == want
+    out = _ids_by_ranges(df, "line_no", "id", max_ranges=16).collect()
+    assert {r["line_no"]: r["id"] for r in out} == _want(keys)
+
+
+def test_overlapping_partitions_fall_back(spark):
+    keys = _keys()
+    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "line_no long, v string").repartition(5)
+    out = assign_row_ids(df, "line_no", "id", in_place_if_ordered=True).collect()
+    assert {r["line_no"]: r["id"] for r in out} == _want(keys)
+
+
+def test_partitions_in_order_are_numbered_in_place(spark):
+    keys = _keys()
+    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "line_no long, v string")
+    ordered = df.repartitionByRange(6, "line_no")
+    shuffled_inside = ordered.sortWithinPartitions("v")
+    out = assign_row_ids(shuffled_inside, "line_no", "id", in_place_if_ordered=True).collect()
+    assert {r["line_no"]: r["id"] for r in out} == _want(keys)
 
 
 def test_single_row_and_empty(spark):
     one = spark.createDataFrame([(42,)], "line_no long")
     assert [r["id"] for r in assign_row_ids(one, "line_no").collect()] == [1]
+    assert [r["id"] for r in assign_row_ids(one, "line_no", in_place_if_ordered=True).collect()] == [1]
     empty = spark.createDataFrame([], "line_no long")
     assert assign_row_ids(empty, "line_no").count() == 0
