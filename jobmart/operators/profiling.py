@@ -87,13 +87,42 @@ def profile_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_invalid_dates(df: DataFrame, column: str, is_valid) -> DataFrame:
-    """Rows whose ``column`` is NULL or fails ``is_valid`` (a Column predicate)."""
+def profile_invalid_dates(df: DataFrame, column: str, is_valid=None) -> DataFrame:
+    """Rows whose ``column`` is NULL or fails ``is_valid`` (a Column predicate).
+
+    The default predicate accepts a real calendar date with an optional time.
+    """
+    if is_valid is None:
+        from jobmart.functions.grammar import is_valid_timestamp_text as is_valid
     c = F.col(column)
     bad = c.isNull() | ~is_valid(c)
     return df.agg(F.count_if(bad).cast("bigint").alias("invalid_dates"))
 
 
+def profile_invalid_literals(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Per column: non-NULL cells that are not one valid literal of the expected kind.
+
+    ``kinds`` maps a column to ``"list"`` or ``"dict"``. A cell counts as valid
+    when it repairs to JSON of that kind and its own text opens with the
+    matching bracket (so a tuple is not a list). One aggregate pass.
+    """
+    from jobmart.operators.nested import repair_literal_columns
+
+    openers = {"list": "[", "dict": "{"}
+    cols = list(kinds)
+    staged = df.select(*cols, *[F.col(c).alias(f"__repaired_{c}") for c in cols])
+    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in cols])
+    aggs = []
+    for c in cols:
+        opener = openers[kinds[c]]
+        repaired = F.col(f"__repaired_{c}")
+        ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
+        aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).cast("bigint").alias(c))
+    totals = staged.agg(*aggs)
+    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+    return totals.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, invalid_cells)")
+
+
 def value_counts(df: DataFrame, column: str, value_alias: str = "value") -> DataFrame:
     """Frequency table of the non-NULL values of ``column``."""
     return (

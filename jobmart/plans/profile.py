@@ -11,6 +11,7 @@ from jobmart.operators.nested import repair_literal_columns
 from jobmart.operators.partitioning import spread_for_cpu
 from jobmart.operators.profiling import (
     profile_cardinality,
+    profile_invalid_literals,
     profile_duplicates,
     sample_head,
     top_values,
@@ -23,6 +24,7 @@ CATEGORICAL_COLUMNS = ("job_title_short", "company_name", "job_country", "job_sc
 SALARY_COLUMNS = ("salary_rate", "salary_year_avg", "salary_hour_avg")
 # The JSON type each literal column is meant to hold.
 EXPECTED_SHAPES = {"job_skills": "[", "job_type_skills": "{"}
+LITERAL_KINDS = {"job_skills": "list", "job_type_skills": "dict"}
 
 
 def export_text(export: DataFrame) -> DataFrame:
@@ -31,22 +33,8 @@ def export_text(export: DataFrame) -> DataFrame:
 
 
 def invalid_literals(text: DataFrame) -> DataFrame:
-    """Per literal column: non-NULL cells that are not one valid literal of the expected kind.
-
-    A tuple is not a list: only a cell whose repair is a JSON array and whose
-    text opens with ``[`` counts as a list, and a dict must repair to an object.
-    """
-    staged = spread_for_cpu(text).select(*LITERAL_COLUMNS, *[F.col(c).alias(f"__repaired_{c}") for c in LITERAL_COLUMNS])
-    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in LITERAL_COLUMNS])
-    aggs = []
-    for c in LITERAL_COLUMNS:
-        opener = EXPECTED_SHAPES[c]
-        repaired = F.col(f"__repaired_{c}")
-        ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
-        aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).cast("bigint").alias(c))
-    totals = staged.agg(*aggs)
-    stack = ", ".join(f"'{c}', `{c}`" for c in LITERAL_COLUMNS)
-    return totals.selectExpr(f"stack({len(LITERAL_COLUMNS)}, {stack}) as (column_name, invalid_cells)")
+    """Per skill column: present cells that are not a valid list (job_skills) or dict literal."""
+    return profile_invalid_literals(spread_for_cpu(text), LITERAL_KINDS)
 
 
 def _column_pass(text: DataFrame) -> DataFrame:

@@ -60,6 +60,14 @@ def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col:
     return stamp_ingestion(repaired.drop(*before), at).select(*RAW_COLUMNS)
 
 
+def jobs_raw_from_csv(spark, csv_path: str, at: dt.datetime | str | None = None,
+                      multi_line: bool = True) -> DataFrame:
+    """The raw table of headed CSV export files (ids follow file order)."""
+    from jobmart.sources.files import read_csv_text
+
+    return jobs_raw(read_csv_text(spark, csv_path, multi_line=multi_line), at)
+
+
 def jobs_raw_with_line_no(export: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
     """The raw table plus the export's ``line_no`` (for merges that report the line)."""
     nulled = nulled_export(export)
