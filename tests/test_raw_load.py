@@ -51,3 +51,46 @@ def test_raw_table_matches_python_load(spark, data_root, folder):
             if c in LITERAL_COLUMNS:
                 value = None if value is None else json.loads(value)
             assert value == expected[c], (r["id"], c)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_invalid_literal_counts_match_python(spark, data_root, folder):
+    from jobmart.plans.profile import export_text, invalid_literals
+
+    path = data_root / folder
+    if not path.is_dir():
+        pytest.skip(f"{folder} is not present")
+    pdf = pd.read_parquet(path / "job_export.parquet")
+    tokens = set(MISSING_TOKENS)
+    want = {}
+    for col, kind in (("job_skills", list), ("job_type_skills", dict)):
+        bad = 0
+        for v in pdf[col]:
+            if v is None or (isinstance(v, float) and pd.isna(v)) or v in tokens:
+                continue
+            try:
+                value = ast.literal_eval(v)
+                json.dumps(value, allow_nan=False)
+                ok = type(value) is kind
+            except Exception:
+                ok = False
+            bad += not ok
+        want[col] = bad
+    got = {r["column_name"]: r["invalid_cells"]
+           for r in invalid_literals(export_text(read_table(spark, str(path), "job_export"))).collect()}
+    assert got == want
+
+
+def test_repair_loss_counts_match_python(spark, data_root):
+    from jobmart.plans.raw import repair_loss
+
+    path = data_root / "sf0.01"
+    pdf = pd.read_parquet(path / "job_export.parquet")
+    tokens = set(MISSING_TOKENS)
+    want = {}
+    for col in LITERAL_COLUMNS:
+        present = [v for v in pdf[col] if v is not None and not (isinstance(v, float) and pd.isna(v)) and v not in tokens]
+        want[col] = (len(present), sum(python_value(v) is None for v in present))
+    got = {r["column_name"]: (r["cells_present"], r["cells_lost"])
+           for r in repair_loss(read_table(spark, str(path), "job_export")).collect()}
+    assert got == want
