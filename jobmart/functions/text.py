@@ -48,10 +48,25 @@ def normalize_name(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
+# Words that mark a company name as a placeholder rather than an employer.
+PLACEHOLDER_WORDS: tuple[str, ...] = ("confidential", "unknown")
+PLACEHOLDER_LABEL = "confidential"
+
+
+def is_placeholder_name(name: Column | str, patterns: Sequence[str] = PLACEHOLDER_WORDS) -> Column:
+    """NULL, empty, or a name whose normalised form contains any of ``patterns``."""
+    name = _col(name)
+    lowered = F.lower(normalize_name(name))
+    cond = name.isNull() | (name == F.lit(""))
+    for pattern in patterns:
+        cond = cond | lowered.contains(pattern.lower())
+    return cond
+
+
 def bucket_placeholders(
     name: Column | str,
-    patterns: Sequence[str] = ("confidential", "unknown"),
-    label: str = "confidential",
+    patterns: Sequence[str] = PLACEHOLDER_WORDS,
+    label: str = PLACEHOLDER_LABEL,
 ) -> Column:
     """Canonical company name: placeholders share one bucket, others are normalised.
 
@@ -59,13 +74,7 @@ def bucket_placeholders(
     (case-insensitive) maps to ``label``; every other name maps to
     ``normalize_name(name)``.
     """
-    name = _col(name)
-    normalized = normalize_name(name)
-    lowered = F.lower(normalized)
-    is_placeholder = name.isNull() | (name == F.lit(""))
-    for pattern in patterns:
-        is_placeholder = is_placeholder | lowered.contains(pattern.lower())
-    return F.when(is_placeholder, F.lit(label)).otherwise(normalized)
+    return F.when(is_placeholder_name(name, patterns), F.lit(label)).otherwise(normalize_name(name))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import normalize_name
+from jobmart.functions.keys import surrogate_key
+from jobmart.functions.text import PLACEHOLDER_LABEL, is_placeholder_name, normalize_name
 
 # Largest number of rows a dimension may have to be broadcast explicitly.
 BROADCAST_MAX_ROWS = 200_000
@@ -37,6 +38,35 @@ def lookup_company(jobs: DataFrame, dim: DataFrame, name_col: str = "company_nam
     )
 
 
+def company_ids_in_place(jobs: DataFrame, dim: DataFrame, name_col: str = "company_name",
+                         key: str = "company_id") -> DataFrame:
+    """The result of :func:`lookup_company` when ``dim`` was built from these same rows.
+
+    A company dimension built from ``jobs`` holds the normalised name of
+    every non-placeholder row, and the placeholder bucket whenever any row is
+    a placeholder. So:
+
+    * a non-placeholder name's key is the key of its normalised name;
+    * a name normalising to exactly the bucket label gets the bucket's key;
+    * other placeholders (NULL, names mentioning the placeholder words) match
+      no dimension row and get NULL;
+    * an empty name normalises to ``''``, which only a name of spaces (not a
+      placeholder) puts in the dimension: those rows look it up in the at
+      most one dimension row named ``''`` (names are unique in the dimension).
+
+    The fact therefore needs no shuffle join on company, and a company
+    holding a large share of all postings creates no skewed partition.
+    """
+    name = F.col(name_col)
+    normalized = normalize_name(name)
+    derived = F.when(~is_placeholder_name(name) | (normalized == F.lit(PLACEHOLDER_LABEL)),
+                     surrogate_key(normalized))
+    blank = dim.filter(F.col("company_name") == F.lit("")).select(F.col(key).alias("__blank_id"),
+                                                                  F.col("company_name").alias("__blank"))
+    joined = jobs.join(F.broadcast(blank), (name == F.lit("")) & (normalized == F.col("__blank")), "left")
+    return joined.withColumn(key, F.coalesce(derived, F.col("__blank_id"))).drop("__blank_id", "__blank")
+
+
 def lookup_location(jobs: DataFrame, dim: DataFrame, location_col: str = "job_location",
                     key: str = "location_id") -> DataFrame:
     """Left join on the exact location string."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.keys import surrogate_key
 from jobmart.operators.columns import drop_missing
 from jobmart.operators.dedup import distinct_members
-from jobmart.operators.lookups import lookup_company, lookup_job_type
+from jobmart.operators.lookups import company_ids_in_place, lookup_job_type
 
 JOB_TYPE_PAIRS = (
     ("job_schedule_type", "schedule_type"),
@@ -56,8 +56,12 @@ def dim_job_types(stg: DataFrame) -> DataFrame:
 def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_types: DataFrame) -> DataFrame:
     """One row per staged posting with nullable company, location and job-type keys.
 
-    * company: left join of the normalised name to the company dimension, so
-      placeholder spellings other than exactly ``confidential`` get NULL.
+    * company: the result of a left join of the normalised name to the
+      company dimension (placeholder spellings other than exactly
+      ``confidential`` get NULL), computed in place because the dimension is
+      built from the same rows (see
+      :func:`jobmart.operators.lookups.company_ids_in_place`): no shuffle of
+      the fact, no skew from a dominant employer.
     * location: the location dimension holds every non-NULL location of the
       same staging rows and its key is a pure function of the text, so the key
       is computed in place (``NULL`` for a NULL location) instead of joined:
@@ -70,7 +74,7 @@ def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_ty
     ``locations`` is accepted for symmetry with the other lookups.
     """
     del locations
-    with_company = lookup_company(stg, companies)
+    with_company = company_ids_in_place(stg, companies)
     with_type = lookup_job_type(with_company, job_types, JOB_TYPE_PAIRS)
     return with_type.select(
         surrogate_key("raw_id").alias("job_id"),

@@ -166,3 +166,19 @@ def test_build_from_csv_equals_build_from_frame(spark, tmp_path):
         a = sorted(map(tuple, getattr(from_csv.warehouse, name).collect()), key=repr)
         b = sorted(map(tuple, getattr(from_frame.warehouse, name).collect()), key=repr)
         assert a == b, name
+
+
+def test_company_keys_in_place_equal_the_lookup_join(spark):
+    from jobmart.operators.lookups import company_ids_in_place, lookup_company
+    from jobmart.plans.intermediate import int_companies_deduped
+    from jobmart.plans.marts import dim_companies
+
+    # Made-up company names covering every placeholder case, including blank ones.
+    names = ["Acme", " acme ", "ACME", "Confidential", "confidential", "Confidential Jobs", "UNKNOWN",
+             "Unknown Ltd", "", "   ", None, "Beta", "Ünïcode GmbH", "  ", "confidential "]
+    stg = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "raw_id long, company_name string")
+    for rows in (stg, stg.filter("company_name is null or company_name != '   ' and company_name != '  '")):
+        dim = dim_companies(int_companies_deduped(rows))
+        want = {r["raw_id"]: r["company_id"] for r in lookup_company(rows, dim).collect()}
+        got = {r["raw_id"]: r["company_id"] for r in company_ids_in_place(rows, dim).collect()}
+        assert got == want
