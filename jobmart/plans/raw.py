@@ -47,7 +47,7 @@ def jobs_raw(export: DataFrame, at: dt.datetime | str | None = None, order_col:
     nulled = nulled_export(export, keep=(order_col,))
     # Numbering needs only the order column, so it runs before the repair (in
     # place when the export's partitions are already in line order).
-    with_ids = spread_for_cpu(assign_row_ids(nulled, order_col, "id", in_place_if_ordered=True))
+    with_ids = spread_for_cpu(assign_row_ids(nulled, order_col, "id", in_place_if_ordered=True), probe=export)
     before = [f"__before_{c}" for c in LITERAL_COLUMNS]
     kept = with_ids.select("*", *[F.col(c).alias(b) for c, b in zip(LITERAL_COLUMNS, before)])
     repaired = repair_literal_columns(kept, LITERAL_COLUMNS)
