@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -190,7 +191,8 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
     * Staging and the intermediate models are published as views; the
       staging view is written as a table too (``staging/stg_jobs``) so all
       six marts read one stored copy instead of recomputing it.
-    * The six marts replace earlier versions; the checks then read the stored
+    * The six marts replace earlier versions (dimensions and bridge as
+      concurrent jobs, then the fact); the checks then read the stored
       tables. A failed check raises :class:`DataQualityError` after the tables
       are written and the report is stored (``checks/report``).
     """
@@ -203,12 +205,21 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
     locations = publish_view(int_locations_deduped(stg), "intermediate", "int_locations_deduped")
     skills = publish_view(int_job_type_skills(stg), "intermediate", "int_job_type_skills")
 
-    d_companies = publish_table(dim_companies(companies), root, "marts", "dim_companies")
-    d_locations = publish_table(dim_locations(locations), root, "marts", "dim_locations")
-    d_skills = publish_table(dim_skills(skills), root, "marts", "dim_skills")
-    d_job_types = publish_table(dim_job_types(stg), root, "marts", "dim_job_types")
+    # The dimensions and the bridge do not read each other: their writes run
+    # as concurrent Spark jobs. The fact reads two dimensions, so it follows.
+    independent = {
+        "dim_companies": dim_companies(companies),
+        "dim_locations": dim_locations(locations),
+        "dim_skills": dim_skills(skills),
+        "dim_job_types": dim_job_types(stg),
+        "bridge_job_skills": bridge_job_skills(skills),
+    }
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {n: pool.submit(publish_table, df, root, "marts", n) for n, df in independent.items()}
+        stored = {n: f.result() for n, f in futures.items()}
+    d_companies, d_locations = stored["dim_companies"], stored["dim_locations"]
+    d_skills, d_job_types, bridge = stored["dim_skills"], stored["dim_job_types"], stored["bridge_job_skills"]
     fact = publish_table(fact_jobs(stg, d_companies, d_locations, d_job_types), root, "marts", "fact_jobs")
-    bridge = publish_table(bridge_job_skills(skills, fact, d_skills), root, "marts", "bridge_job_skills")
 
     wh = Warehouse(raw, stg, companies, locations, skills, d_companies, d_locations, d_skills,
                    d_job_types, fact, bridge)
