@@ -145,3 +145,40 @@ def test_skill_demand_by_country(wh, postings):
     assert set(got) == set(want)
     for k, n in want.items():
         assert got[k] == (n, pytest.approx(n / totals[k[0]]))
+
+
+def test_skill_graph_on_real_postings(wh, postings):
+    import numpy as np
+
+    from jobmart.plans.skill_graph import skill_cooccurrence_components, skill_rank
+
+    pairs = Counter(p for _, _, _, names in postings.values() for p in itertools.combinations(sorted(names), 2))
+    nodes = sorted({s for _, _, _, names in postings.values() for s in names})
+    threshold = 3
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (a, b), n in pairs.items():
+        if n >= threshold:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    got = dict(skill_cooccurrence_components(wh.stg_jobs, threshold).collect())
+    assert got == want
+
+    in_graph = sorted({s for p in pairs for s in p})
+    idx = {n: i for i, n in enumerate(in_graph)}
+    w = np.zeros((len(in_graph), len(in_graph)))
+    for (a, b), n in pairs.items():
+        w[idx[a], idx[b]] = w[idx[b], idx[a]] = n
+    m = w / w.sum(axis=0, keepdims=True)
+    r = np.linalg.solve(np.eye(len(in_graph)) - 0.85 * m, np.full(len(in_graph), 0.15 / len(in_graph)))
+    r = r / r.sum()
+    ranks = dict(skill_rank(wh.stg_jobs).collect())
+    assert set(ranks) == set(in_graph)
+    for s, i in idx.items():
+        assert abs(ranks[s] - r[i]) < 1e-8
