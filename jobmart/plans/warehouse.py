@@ -192,7 +192,9 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
       staging view is written as a table too (``staging/stg_jobs``) so all
       six marts read one stored copy instead of recomputing it.
     * The six marts replace earlier versions (dimensions and bridge as
-      concurrent jobs, then the fact); the checks then read the stored
+      concurrent jobs, then the fact); the fact is clustered by posting
+      date and the bridge by job id within each file, so date-filtered and
+      per-job reads skip row groups. The checks then read the stored
       tables. A failed check raises :class:`DataQualityError` after the tables
       are written and the report is stored (``checks/report``).
     """
@@ -214,12 +216,15 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
         "dim_job_types": dim_job_types(stg),
         "bridge_job_skills": bridge_job_skills(skills),
     }
+    clustering = {"bridge_job_skills": ("job_id",)}
     with ThreadPoolExecutor(max_workers=len(independent)) as pool:
-        futures = {n: pool.submit(publish_table, df, root, "marts", n) for n, df in independent.items()}
+        futures = {n: pool.submit(publish_table, df, root, "marts", n, clustering.get(n, ()))
+                   for n, df in independent.items()}
         stored = {n: f.result() for n, f in futures.items()}
     d_companies, d_locations = stored["dim_companies"], stored["dim_locations"]
     d_skills, d_job_types, bridge = stored["dim_skills"], stored["dim_job_types"], stored["bridge_job_skills"]
-    fact = publish_table(fact_jobs(stg, d_companies, d_locations, d_job_types), root, "marts", "fact_jobs")
+    fact = publish_table(fact_jobs(stg, d_companies, d_locations, d_job_types), root, "marts", "fact_jobs",
+                         cluster_by=("job_posted_date",))
 
     wh = Warehouse(raw, stg, companies, locations, skills, d_companies, d_locations, d_skills,
                    d_job_types, fact, bridge)

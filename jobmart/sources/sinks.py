@@ -48,10 +48,16 @@ def load_raw(df: DataFrame, target: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.parquet(target), written
 
 
-def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Store a model as ``{root}/{layer}/{name}``, replacing an earlier version; read it back."""
+def publish_table(df: DataFrame, root: str, layer: str, name: str,
+                  cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store a model as ``{root}/{layer}/{name}``, replacing an earlier version; read it back.
+
+    ``cluster_by`` sorts each task's rows before writing (no shuffle), which
+    keeps Parquet row-group min/max statistics narrow on those columns, so
+    later scans filtering on them skip most row groups.
+    """
     path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    (df.sortWithinPartitions(*cluster_by) if cluster_by else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
