@@ -182,3 +182,19 @@ def test_company_keys_in_place_equal_the_lookup_join(spark):
         want = {r["raw_id"]: r["company_id"] for r in lookup_company(rows, dim).collect()}
         got = {r["raw_id"]: r["company_id"] for r in company_ids_in_place(rows, dim).collect()}
         assert got == want
+
+
+def test_stored_fact_pushes_date_filters_to_the_scan(spark, accepted, tmp_path):
+    import contextlib
+    import io
+
+    root = str(tmp_path / "wh")
+    build_warehouse(export_frame(spark), accepted, root, "2024-01-01 00:00:00")
+    fact = spark.read.parquet(f"{root}/marts/fact_jobs")
+    recent = fact.filter(F.col("job_posted_date") >= F.lit("2023-06-01").cast("timestamp_ntz"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        recent.explain()
+    scan = [line for line in out.getvalue().splitlines() if "FileScan" in line][0]
+    assert "PushedFilters" in scan and "job_posted_date" in scan.split("PushedFilters")[1]
+    assert recent.count() == 6
