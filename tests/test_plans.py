@@ -56,3 +56,16 @@ def test_country_summary_aggregates_before_the_location_join(export):
     plan = plan_of(analytics.postings_per_country_month(wh.fact_jobs, wh.dim_locations))
     join_at = min(i for i in (plan.find("SortMergeJoin"), plan.find("BroadcastHashJoin")) if i >= 0)
     assert "partial_count" in plan[join_at:]
+
+
+def test_fact_build_has_no_shuffle_join(spark, export):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = model_graph(jobs_raw(export, "2024-01-01 00:00:00"))
+        plan = plan_of(wh.fact_jobs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    # The company key needs only the lookup of the (at most one) blank company.
+    assert "BroadcastHashJoin [lower(trim(company_name" in plan
