@@ -198,3 +198,16 @@ def test_stored_fact_pushes_date_filters_to_the_scan(spark, accepted, tmp_path):
     scan = [line for line in out.getvalue().splitlines() if "FileScan" in line][0]
     assert "PushedFilters" in scan and "job_posted_date" in scan.split("PushedFilters")[1]
     assert recent.count() == 6
+
+
+def test_skill_lookups(wh, spark):
+    from jobmart.plans.star import jobs_requiring_skill, skills_of_job
+
+    job = {i: spark.range(1).select(surrogate_key(F.lit(i).cast("bigint"))).first()[0] for i in (1, 3, 5)}
+    sql_jobs = sorted(r["raw_id"] for r in jobs_requiring_skill(wh.fact_jobs, wh.bridge_job_skills, wh.dim_skills, "sql").collect())
+    assert sql_jobs == [1, 3]
+    mongo_jobs = [r["raw_id"] for r in jobs_requiring_skill(wh.fact_jobs, wh.bridge_job_skills, wh.dim_skills, "mongodb").collect()]
+    assert mongo_jobs == [5]
+    of_three = [(r["skill"], r["skill_category"]) for r in skills_of_job(wh.bridge_job_skills, wh.dim_skills, job[3]).collect()]
+    assert of_three == [("sql", "programming"), ("sql", "programming")]
+    assert skills_of_job(wh.bridge_job_skills, wh.dim_skills, "no-such-job").count() == 0
