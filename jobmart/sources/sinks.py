@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, which ``checkpoint()`` then uses too."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -24,13 +25,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
             )
         root = tempfile.mkdtemp(prefix="jobmart-checkpoint-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's tables, inside the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/jobmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/jobmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def load_raw(df: DataFrame, target: str) -> tuple[DataFrame, int]:
