@@ -10,7 +10,13 @@ agree only on such poor segments, counting the differences shows that after one
 them comes a segment with at most one difference. A poor segment is therefore
 indexed together with its successor and with every successor that lacks one
 shingle: more entries where a plain one would cost many false candidates, and
-no pair is lost. Candidates are verified on their full shingle sets.
+no pair is lost.
+
+Candidates are not compared in pairs at first. Every member of an index entry is
+compared with the entry's smallest set, which connects most of what belongs
+together. Where an entry's members still lie in several components, they are
+compared by what they do not share with that smallest set, which is little for
+near copies, in blocks of bounded size; only new connections leave a block.
 """
 
 from __future__ import annotations
@@ -32,6 +38,9 @@ SHINGLE = 3
 MAX_KNOWN_WORDS = 1_000_000
 # Segments with at most this many shingles are indexed with their successor.
 POOR = 2
+# Most sets and differing shingles that a block of comparisons holds on either side, about.
+BLOCK_SETS = 256
+BLOCK_SHINGLES = 1 << 20
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -139,25 +148,77 @@ def _shingles(text: pa.Array) -> pa.Array:
     return pa.array([shingle_set(t).tobytes() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
 
 
-@F.arrow_udf(LongType())
-def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of shingles two sets share."""
-    def common(x: bytes, y: bytes) -> int:
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]), kind="stable")
-        return int(np.count_nonzero(both[1:] == both[:-1]))
+COMPARED = StructType([StructField("n_a", LongType()), StructField("n_b", LongType()),
+                       StructField("apart", ArrayType(LongType()))])
+
+
+@F.arrow_udf(COMPARED)
+def _compared(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Sizes of two sets and the shingles that only one of them has."""
+    pairs = [(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)) for x, y in zip(a.to_pylist(), b.to_pylist())]
+    return pa.StructArray.from_arrays(
+        [pa.array([len(x) for x, _ in pairs], pa.int64()), pa.array([len(y) for _, y in pairs], pa.int64()),
+         pa.array([np.setxor1d(x, y, assume_unique=True) for x, y in pairs], pa.list_(pa.int64()))],
+        names=[f.name for f in COMPARED])
 
-    return pa.array([common(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
+def compare_with_smallest(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs (a, b) of ids with their sets' sizes, the shingles of one alone, and whether they are ``linked``.
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs (a, b) of ids whose shingle sets reach the threshold, by their full texts."""
+    Sets of sizes x and y share 90% of their union if and only if at most (x + y) / 19 shingles are in one alone.
+    """
     needed = broadcast_if_bounded(pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct())
     sets = stored(docs.select(F.col(id_col).alias("__id"), text_col).join(needed, "__id").select(
         "__id", _shingles(text_col).alias("s")))
     side = lambda name: sets.select(F.col("__id").alias(name), F.col("s").alias(f"s{name}"))
-    common = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", _common("sa", "sb"))
-    union = (F.length("sa") + F.length("sb")) / 8 - F.col("common")
-    return stored(common.filter(100 * F.col("common") >= 90 * union).select("a", "b"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return stored(both.select("a", "b", _compared("sa", "sb").alias("x")).select(
+        "a", "b", "x.*", (19 * F.size("x.apart") <= F.col("x.n_a") + F.col("x.n_b")).alias("linked")))
+
+
+def connections(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, apart: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links between sets of different components, enough of them to connect what is linked.
+
+    ``apart`` holds each set's differences from one common set, so two sets
+    differ in the shingles that only one of these lists has.
+    """
+    lengths = np.array([len(d) for d in apart])
+    owner, values = np.repeat(np.arange(len(ids)), lengths), np.concatenate(apart)
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    has = np.zeros((len(ids), column.max(initial=-1) + 1), np.float32)
+    has[owner[shared], column] = 1
+    components = components.copy()
+    for i in range(len(ids)):
+        others = np.flatnonzero(components != components[i])
+        if len(others):
+            differing = lengths[i] + lengths[others] - 2 * (has[others] @ has[i])
+            for j in others[19 * differing <= sizes[i] + sizes[others]]:
+                if components[j] != components[i]:
+                    components[components == components[j]] = components[i]
+                    yield int(ids[i]), int(ids[j])
+
+
+def links_across(starred: DataFrame, components: DataFrame) -> DataFrame:
+    """Links between members of one smallest set that lie in different components."""
+    placed = stored(starred.join(components.withColumnRenamed("id", "b"), "b", "left").select(
+        "a", "b", "n_b", "apart", F.coalesce("component", "b").alias("component")))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.size("apart")) / BLOCK_SHINGLES)).cast("int")
+    split = placed.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                    blocks.alias("blocks")).filter("least < most").select("a", "blocks")
+    own = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
+    cells = placed.join(split, "a").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def connect(members: pa.Table) -> pa.Table:
+        ids, sizes, components = (members.column(c).to_numpy() for c in ("b", "n_b", "component"))
+        apart = [np.asarray(d, np.int64) for d in members.column("apart").to_pylist()]
+        found = list(connections(ids, sizes, components, apart))
+        return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return cells.groupBy("a", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).applyInArrow(
+        connect, "a bigint, b bigint")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,12 +226,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Documents are linked when their sets of three-word shingles share at least
     90% of their union. Letters A-Z count as lower case. Texts without words
-    are linked with nothing. Rows repeating an id are one document. Other columns are left out.
-
-    Equal sets are merged first. The documents sharing an index entry are then
-    compared in a chain, which connects most of what belongs together; only
-    entries that still span several components have their remaining pairs across
-    these compared, so a large group of copies never yields all its pairs.
+    are linked with nothing. Rows repeating an id are one document. Other
+    columns are left out.
     """
     indexed = stored(docs.select(F.col(id_col).alias("id"), _indexed(text_col).alias("x")).select("id", "x.*"))
     copies = stored(indexed.filter("digest is not null").groupBy("digest").agg(
@@ -178,13 +235,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     named = indexed.select("id", "n_shingles", "digest").join(copies, "digest", "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"))
 
-    by_entry = Window.partitionBy("entry").orderBy("id")
-    entries = indexed.select(F.explode("entries").alias("entry"), "id")
-    shared = stored(entries.select("entry", "id", F.lag("id").over(by_entry).alias("previous"),
-                                   F.lead("id").over(by_entry).alias("next")).filter(
-        "previous is not null or next is not null").select("entry", "id", "previous"))
-    chained = stored(shared.filter("previous < id").select(F.col("previous").alias("a"), F.col("id").alias("b")).distinct())
-    links = linked_pairs(docs, chained, id_col, text_col)
+    smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
+    entries = indexed.select(F.explode("entries").alias("entry"), "n_shingles", "id")
+    members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
+    starred = compare_with_smallest(docs, members, id_col, text_col)
 
     def components(links: DataFrame) -> DataFrame:
         ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -192,15 +246,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         edges = links.union(equal)
         return stored(connected_components(edges.select(F.explode(F.array("a", "b")).alias("id")), edges, "id", "a", "b"))
 
+    links = starred.filter("linked").select("a", "b")
     found = components(links)
-    placed = stored(shared.join(found, "id", "left").select("entry", "id", F.coalesce("component", "id").alias("component")))
-    split = placed.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
-        "least < most").select("entry")
-    apart = stored(placed.join(split, "entry"))
-    left, right = (apart.select("entry", F.col("id").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    across = left.join(right, "entry").filter("a < b and of_a != of_b").select("a", "b").distinct()
-    missing = stored(across.join(chained, ["a", "b"], "left_anti"))
-    if not missing.isEmpty():
-        found = components(links.union(linked_pairs(docs, missing, id_col, text_col)))
+    more = stored(links_across(starred, found))
+    if not more.isEmpty():
+        found = components(links.union(more))
     return named.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"))
