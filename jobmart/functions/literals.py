@@ -76,6 +76,24 @@ def literal_to_json_udf(cells: pd.Series) -> pd.Series:
     return cells.map(literal_to_json, na_action="ignore")
 
 
+@pandas_udf(T.StringType())
+def literal_kind_udf(cells: pd.Series) -> pd.Series:
+    """Name of the type each cell's Python literal has; None where it is not exactly one."""
+    def kind(text: str) -> str | None:
+        try:
+            return type(ast.literal_eval(text)).__name__
+        except Exception:
+            return None
+
+    return cells.map(kind, na_action="ignore")
+
+
+def literal_kind(c: Column) -> Column:
+    """``list``, ``dict``, ``tuple``, ... for a valid literal, else NULL; plain cells are settled without Python."""
+    plain = F.when(c.rlike(PLAIN_LIST), "list").when(c.rlike(PLAIN_DICT), "dict")
+    return F.coalesce(plain, literal_kind_udf(F.when(plain.isNull(), c)))
+
+
 def plain_list_json(c: Column) -> Column:
     """JSON of a plain list of strings (checked by regex), else NULL."""
     return F.when(c.rlike(PLAIN_LIST), F.to_json(F.from_json(c, SKILLS_ARRAY)))

@@ -2,8 +2,9 @@
 
 The input folder holds Parquet tables named ``job_export``, ``job_rescrape``
 and ``accepted_values`` (``{folder}/{name}.parquet``). Every job returns a
-DataFrame; jobs that write tables place them in a fresh folder under the
-session's shared checkpoint folder and return what they read back.
+DataFrame; jobs that write tables return what they read back. They write under
+``root`` where it is given, replacing or resuming what an earlier run left
+there, and else in a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.quality import DataQualityError
+from jobmart.operators.quality import DataQualityError, enforce
 from jobmart.plans import raw as raw_plans
 from jobmart.plans import warehouse as wh_plans
 from jobmart.plans.warehouse import DEFAULT_LOAD_TIME
@@ -32,14 +33,22 @@ def _models(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
     return wh_plans.stored_models(_export(spark, data_dir), work_dir(spark, "models"), DEFAULT_LOAD_TIME)
 
 
+def _plans(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
+    """The warehouse models as plans over the export, for jobs that read staging once.
+
+    Nothing is stored, so only the columns a job needs are read and typed.
+    """
+    return wh_plans.models_from_export(_export(spark, data_dir), DEFAULT_LOAD_TIME)
+
+
 # --- raw layer -------------------------------------------------------------
 
-def load_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace a raw table with the loaded export; log rows written and repair losses."""
     from pyspark.sql import Observation
 
     export = _export(spark, data_dir)
-    target = f"{work_dir(spark, 'raw')}/jobs_raw"
+    target = f"{root or work_dir(spark, 'raw')}/jobs_raw"
     losses = Observation("repair_losses")
     raw, written = load_raw(raw_plans.jobs_raw(export, DEFAULT_LOAD_TIME, losses=losses), target)
     log.info("raw load: %d rows written to %s; repair: %s", written, target, losses.get)
@@ -61,11 +70,11 @@ def export_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_plans.export_head(_export(spark, data_dir))
 
 
-def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_failures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cells failing the typing casts, written to a quarantine table and read back."""
     raw = raw_plans.raw_with_line_no(_export(spark, data_dir), DEFAULT_LOAD_TIME)
     failures = raw_plans.cast_failures(raw)
-    target = f"{work_dir(spark, 'quarantine')}/cast_failures"
+    target = f"{root or work_dir(spark, 'quarantine')}/cast_failures"
     failures.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -74,42 +83,42 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, titled postings, one per title, company, posted date and location (lowest id wins)."""
-    return _models(spark, data_dir).stg_jobs
+    return _plans(spark, data_dir).stg_jobs
 
 
 def companies_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical company names with their smallest spelling and posting count; placeholders share one bucket."""
-    return _models(spark, data_dir).int_companies_deduped
+    return _plans(spark, data_dir).int_companies_deduped
 
 
 def locations_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """One corrected country per exact location text: ordered text rules first, then the scraper's country."""
-    return _models(spark, data_dir).int_locations_deduped
+    return _plans(spark, data_dir).int_locations_deduped
 
 
 def job_type_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per posting, skill category and listed skill (trimmed; repeats kept)."""
-    return _models(spark, data_dir).int_job_type_skills
+    return _plans(spark, data_dir).int_job_type_skills
 
 
 def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company dimension: canonical name, hashed key, display name and posting count."""
-    return _models(spark, data_dir).dim_companies
+    return _plans(spark, data_dir).dim_companies
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension: exact location text, hashed key and corrected country."""
-    return _models(spark, data_dir).dim_locations
+    return _plans(spark, data_dir).dim_locations
 
 
 def dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill dimension: one row per (skill, category) pair seen, with a hashed key."""
-    return _models(spark, data_dir).dim_skills
+    return _plans(spark, data_dir).dim_skills
 
 
 def dim_job_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Junk dimension of observed schedule type and benefit-flag combinations."""
-    return _models(spark, data_dir).dim_job_types
+    return _plans(spark, data_dir).dim_job_types
 
 
 def fact_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +133,7 @@ def bridge_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- full refresh and checks --------------------------------------------------
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Full refresh into a fresh warehouse folder; returns the 37-row check report.
 
     The build itself raises :class:`DataQualityError` after writing every
@@ -133,7 +142,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     export = _export(spark, data_dir)
     accepted = read_table(spark, data_dir, "accepted_values")
-    root = work_dir(spark, "warehouse")
+    root = root or work_dir(spark, "warehouse")
     try:
         result = wh_plans.build_warehouse(export, accepted, root, DEFAULT_LOAD_TIME)
         return result.report
@@ -142,10 +151,19 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return err.report
 
 
-def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 37 declared checks over the warehouse built from the export."""
-    accepted = read_table(spark, data_dir, "accepted_values")
-    return wh_plans.run_data_checks(_models(spark, data_dir), accepted)
+def run_data_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The 37 declared checks over the stored tables of a build; a failed one is logged as an error.
+
+    ``root`` names a warehouse built earlier; without it one is built first.
+    """
+    if root is None:
+        return build_warehouse(spark, data_dir)
+    report = wh_plans.run_data_checks(wh_plans.stored_warehouse(root, spark), read_table(spark, data_dir, "accepted_values"))
+    try:
+        return enforce(report)
+    except DataQualityError as err:
+        log.error("the warehouse under %s failed its checks: %s", root, err)
+        return report
 
 
 # --- profiling -------------------------------------------------------------------
@@ -228,21 +246,21 @@ def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every observed posting date."""
     from jobmart.plans import star
 
-    return star.star_dim_date(_models(spark, data_dir).stg_jobs)
+    return star.star_dim_date(_plans(spark, data_dir).stg_jobs)
 
 
 def star_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-schema location dimension: city, corrected country and remote flag."""
     from jobmart.plans import star
 
-    return star.star_dim_location(_models(spark, data_dir).int_locations_deduped)
+    return star.star_dim_location(_plans(spark, data_dir).int_locations_deduped)
 
 
 def star_dim_job_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-schema junk dimension of the three benefit flags."""
     from jobmart.plans import star
 
-    return star.star_dim_job_attributes(_models(spark, data_dir).stg_jobs)
+    return star.star_dim_job_attributes(_plans(spark, data_dir).stg_jobs)
 
 
 def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +275,7 @@ def postings_with_all_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged postings whose flat skill list holds both python and sql."""
     from jobmart.plans import star
 
-    return star.postings_with_all_skills(_models(spark, data_dir).stg_jobs, ("python", "sql"))
+    return star.postings_with_all_skills(_plans(spark, data_dir).stg_jobs, ("python", "sql"))
 
 
 def jobs_requiring_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +301,7 @@ def skills_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat-list skills that a posting's categorised skill map does not list."""
     from jobmart.plans import star
 
-    return star.skills_subset_check(_models(spark, data_dir).stg_jobs)
+    return star.skills_subset_check(_plans(spark, data_dir).stg_jobs)
 
 
 # --- analytics --------------------------------------------------------------------
@@ -299,28 +317,28 @@ def top_skills_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most required skills of each title family."""
     from jobmart.plans import analytics
 
-    return analytics.top_skills_per_title(_models(spark, data_dir).stg_jobs, 10)
+    return analytics.top_skills_per_title(_plans(spark, data_dir).stg_jobs, 10)
 
 
 def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly salary count, average, minimum and maximum per title family."""
     from jobmart.plans import analytics
 
-    return analytics.salary_by_title(_models(spark, data_dir).fact_jobs)
+    return analytics.salary_by_title(_plans(spark, data_dir).stg_jobs)
 
 
 def median_salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median yearly salary of the postings requiring each skill."""
     from jobmart.plans import analytics
 
-    return analytics.median_salary_by_skill(_models(spark, data_dir).stg_jobs)
+    return analytics.median_salary_by_skill(_plans(spark, data_dir).stg_jobs)
 
 
 def remote_share_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of staged postings per title family that allow work from home."""
     from jobmart.plans import analytics
 
-    return analytics.remote_share_by_title(_models(spark, data_dir).stg_jobs)
+    return analytics.remote_share_by_title(_plans(spark, data_dir).stg_jobs)
 
 
 def postings_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +361,7 @@ def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings requiring both skills of each unordered skill pair."""
     from jobmart.plans import analytics
 
-    return analytics.skill_pair_cooccurrence(_models(spark, data_dir).stg_jobs)
+    return analytics.skill_pair_cooccurrence(_plans(spark, data_dir).stg_jobs)
 
 
 def skill_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +375,7 @@ def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share and rank of staged postings per job board."""
     from jobmart.plans import analytics
 
-    return analytics.job_board_share(_models(spark, data_dir).stg_jobs)
+    return analytics.job_board_share(_plans(spark, data_dir).stg_jobs)
 
 
 def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,14 +390,14 @@ def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str) -> Data
     """Approximate 25th, 50th and 90th percentile yearly salary per title family."""
     from jobmart.plans import analytics
 
-    return analytics.approx_salary_quantiles_by_title(_models(spark, data_dir).fact_jobs)
+    return analytics.approx_salary_quantiles_by_title(_plans(spark, data_dir).stg_jobs)
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most required skills with their posting counts."""
     from jobmart.plans import analytics
 
-    return analytics.approx_top_skills(_models(spark, data_dir).stg_jobs, 20)
+    return analytics.approx_top_skills(_plans(spark, data_dir).stg_jobs, 20)
 
 
 def skill_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,13 +489,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- later deliveries ----------------------------------------------------------------
 
-def merge_rescrape_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rescrape_into_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Staged postings upserted with the rescrape delivery; the merged table replaces the old one."""
     from jobmart.plans import raw as raw_plans_
     from jobmart.plans import rescrape
     from jobmart.plans.staging import stg_jobs
 
-    root = work_dir(spark, "merged")
+    root = root or work_dir(spark, "merged")
     raw, _ = load_raw(raw_plans_.jobs_raw_with_line_no(_export(spark, data_dir), DEFAULT_LOAD_TIME),
                       f"{root}/raw/jobs_raw")
     stg = stg_jobs(raw, extra=("line_no",))
@@ -503,38 +521,38 @@ def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery_stream(spark, f"{base}/job_rescrape*.parquet", base_path=base, files_per_trigger=1)
 
 
-def stream_rescrape_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rescrape_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivery into an append-only raw table; return the table."""
     from jobmart.streaming.rescrape_stream import drain, stream_to_raw
 
-    root = work_dir(spark, "stream-raw")
+    root = root or work_dir(spark, "stream-raw")
     drain(stream_to_raw(_delivery_stream(spark, data_dir), f"{root}/raw", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/raw")
 
 
-def stream_rescrape_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rescrape_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivery into per-key latest versions; return the current versions."""
     from jobmart.streaming.rescrape_stream import drain, read_latest_versions, start_latest_versions
 
-    root = work_dir(spark, "stream-latest")
+    root = root or work_dir(spark, "stream-latest")
     drain(start_latest_versions(_delivery_stream(spark, data_dir), f"{root}/log", f"{root}/_checkpoint"))
     return read_latest_versions(spark, f"{root}/log")
 
 
-def stream_daily_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_posting_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivery into per-line earliest deliveries; return daily counts."""
     from jobmart.streaming.rescrape_stream import drain, read_daily_counts, start_daily_counts
 
-    root = work_dir(spark, "stream-daily")
+    root = root or work_dir(spark, "stream-daily")
     drain(start_daily_counts(_delivery_stream(spark, data_dir), f"{root}/log", f"{root}/_checkpoint"))
     return read_daily_counts(spark, f"{root}/log")
 
 
-def resume_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_raw_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the export file by file into a resumable raw table; return the finished table."""
     from jobmart.sources.resumable import resume_raw_load as load
 
-    return load(_export(spark, data_dir), f"{work_dir(spark, 'resumable')}/jobs_raw", DEFAULT_LOAD_TIME)
+    return load(_export(spark, data_dir), f"{root or work_dir(spark, 'resumable')}/jobs_raw", DEFAULT_LOAD_TIME)
 
 
 # --- learned fill-ins -------------------------------------------------------------------
@@ -552,7 +570,7 @@ def country_from_location_model(spark: SparkSession, data_dir: str) -> DataFrame
     """A proposed country for locations whose corrected country falls back to the scraper."""
     from jobmart.plans.learning import country_model
 
-    return country_model(_models(spark, data_dir).stg_jobs).predictions
+    return country_model(_plans(spark, data_dir).stg_jobs).predictions
 
 
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,7 +581,7 @@ def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit(m.stg_jobs, m.dim_locations).predictions
 
 
-def merge_rescrape_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rescrape_into_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the warehouse, then upsert the rescrape delivery into fact and bridge; return the new fact.
 
     The new versions of staging, dimensions, fact and bridge are written next
@@ -572,13 +590,14 @@ def merge_rescrape_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobmart.plans.incremental import merge_delivery
     from jobmart.sources.sinks import publish_table
 
-    root = work_dir(spark, "incremental")
+    root = root or work_dir(spark, "incremental")
     wh = wh_plans.stored_models(_export(spark, data_dir), root, DEFAULT_LOAD_TIME)
     fact = publish_table(wh.fact_jobs, root, "marts", "fact_jobs")
     bridge = publish_table(wh.bridge_job_skills, root, "marts", "bridge_job_skills")
     dims = {n: publish_table(getattr(wh, n), root, "marts", n)
             for n in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills")}
-    result = merge_delivery(wh.stg_jobs, dims, fact, bridge, read_table(spark, data_dir, "job_rescrape"))
+    last_id = wh.jobs_raw.agg(F.max("id")).first()[0] or 0
+    result = merge_delivery(wh.stg_jobs, dims, fact, bridge, read_table(spark, data_dir, "job_rescrape"), last_id)
     log.info("merged delivery: %d postings updated, %d inserted", result.updated, result.inserted)
     for name in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills", "bridge_job_skills"):
         publish_table(getattr(result, name), root, "merged", name)
@@ -591,14 +610,14 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each canonical company's original spellings and their staged posting counts."""
     from jobmart.plans.audits import company_name_variants as report
 
-    return report(_models(spark, data_dir).stg_jobs)
+    return report(_plans(spark, data_dir).stg_jobs)
 
 
 def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations where the corrected country overrides the scraper's country."""
     from jobmart.plans.audits import location_country_conflicts as report
 
-    return report(_models(spark, data_dir).stg_jobs)
+    return report(_plans(spark, data_dir).stg_jobs)
 
 
 def skill_demand_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.grammar import is_valid_double_text, is_valid_timestamp_text
 from jobmart.functions.text import MISSING_TOKENS, null_if_missing
 
 
@@ -53,13 +54,15 @@ def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def _cast(df: DataFrame, columns: Iterable[str], to: str, empty_to_null: bool = False,
-          guard: Column | None = None) -> DataFrame:
+def _cast(df: DataFrame, columns: Iterable[str], to: str, is_valid: Callable[[Column], Column],
+          empty_to_null: bool = False, guard: Column | None = None) -> DataFrame:
     targets = set(columns)
 
     def expr(c: str):
         src = F.nullif(F.col(c), F.lit("")) if empty_to_null else F.col(c)
-        typed = src.cast(to)
+        # Spark's own cast accepts more, such as a year alone, "12f" or a time zone that it drops.
+        refused = F.raise_error(F.concat(F.lit(f"{c} is not a valid {to}: "), src)).cast(to)
+        typed = F.when(src.isNull() | is_valid(src), src.cast(to)).otherwise(refused)
         # Catalyst may evaluate a pushed-down predicate on the cast before an
         # earlier filter; the guard keeps the cast from ever seeing rows the
         # caller has filtered out.
@@ -69,18 +72,18 @@ def _cast(df: DataFrame, columns: Iterable[str], to: str, empty_to_null: bool =
 
 
 def cast_booleans(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
-    """Text to boolean with Spark's ANSI cast: unknown text fails the job.
+    """``true`` or ``false`` in any case to boolean: other text fails the job.
 
     With ``guard``, only rows where it holds are cast (the others give NULL).
     """
-    return _cast(df, columns, "boolean", guard=guard)
+    return _cast(df, columns, "boolean", lambda c: F.lower(c).isin("true", "false"), guard=guard)
 
 
 def cast_timestamps(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
-    """Text to zoneless timestamp with the ANSI cast: bad text fails the job."""
-    return _cast(df, columns, "timestamp_ntz", guard=guard)
+    """A date with an optional time to zoneless timestamp: other text fails the job."""
+    return _cast(df, columns, "timestamp_ntz", is_valid_timestamp_text, guard=guard)
 
 
 def cast_doubles(df: DataFrame, columns: Iterable[str], guard: Column | None = None) -> DataFrame:
-    """Empty text to NULL, the rest to double with the ANSI cast."""
-    return _cast(df, columns, "double", empty_to_null=True, guard=guard)
+    """Empty text to NULL, decimal text to double: other text fails the job."""
+    return _cast(df, columns, "double", is_valid_double_text, empty_to_null=True, guard=guard)

@@ -102,22 +102,15 @@ def profile_invalid_dates(df: DataFrame, column: str, is_valid=None) -> DataFram
 def profile_invalid_literals(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """Per column: non-NULL cells that are not one valid literal of the expected kind.
 
-    ``kinds`` maps a column to ``"list"`` or ``"dict"``. A cell counts as valid
-    when it repairs to JSON of that kind and its own text opens with the
-    matching bracket (so a tuple is not a list). One aggregate pass.
+    ``kinds`` maps a column to the name of a Python type, such as ``"list"``.
+    One aggregate pass.
     """
-    from jobmart.operators.nested import repair_literal_columns
+    from jobmart.functions.literals import literal_kind
 
-    openers = {"list": "[", "dict": "{"}
     cols = list(kinds)
-    staged = df.select(*cols, *[F.col(c).alias(f"__repaired_{c}") for c in cols])
-    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in cols])
-    aggs = []
-    for c in cols:
-        opener = openers[kinds[c]]
-        repaired = F.col(f"__repaired_{c}")
-        ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
-        aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).cast("bigint").alias(c))
+    staged = df.select(*cols, *[literal_kind(F.col(c)).alias(f"__kind_{c}") for c in cols])
+    aggs = [F.count_if(F.col(c).isNotNull() & ~F.col(f"__kind_{c}").eqNullSafe(kinds[c])).cast("bigint").alias(c)
+            for c in cols]
     totals = staged.agg(*aggs)
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     return totals.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, invalid_cells)")

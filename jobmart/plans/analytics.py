@@ -22,7 +22,7 @@ POSTING_COLUMNS = ("raw_id", "job_title_short", "job_posted_date", "salary_year_
 
 def skill_set(m: Column) -> Column:
     """Distinct, trimmed, non-NULL skill names over all category arrays of a skill map."""
-    flat = F.flatten(F.map_values(m))
+    flat = F.flatten(F.filter(F.map_values(m), lambda skills: skills.isNotNull()))
     trimmed = F.transform(flat, lambda x: F.trim(x))
     return F.array_distinct(F.filter(trimmed, lambda x: x.isNotNull()))
 
@@ -141,20 +141,14 @@ def company_postings_by_month(fact: DataFrame, dim_companies: DataFrame) -> Data
 def skill_pairs(stg: DataFrame) -> DataFrame:
     """One row per posting and unordered pair of distinct skill names it requires.
 
-    Pairs are generated inside each posting's own (sorted, distinct) skill
-    array, so no join or group is needed to form them.
+    Each posting's skill set is sorted once; every skill is then paired with
+    the ones after it, one row at a time, so no join or group is needed and
+    a long set never fills one array with all its pairs.
     """
-    skills = F.array_sort(skill_set(F.col("job_type_skills")))
-    pairs = F.flatten(
-        F.transform(
-            skills,
-            lambda x, i: F.transform(
-                F.slice(skills, i + 2, F.greatest(F.size(skills) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("skill_a"), y.alias("skill_b")),
-            ),
-        )
-    )
-    return stg.select("raw_id", F.explode(pairs).alias("p")).select("raw_id", "p.skill_a", "p.skill_b")
+    sets = stg.select("raw_id", F.array_sort(skill_set(F.col("job_type_skills"))).alias("skills"))
+    firsts = sets.select("raw_id", "skills", F.posexplode("skills").alias("at", "skill_a"))
+    after = F.slice("skills", F.col("at") + 2, F.size("skills"))
+    return firsts.select("raw_id", "skill_a", F.explode(after).alias("skill_b"))
 
 
 def skill_pair_cooccurrence(stg: DataFrame) -> DataFrame:

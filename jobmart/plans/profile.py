@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.grammar import is_valid_timestamp_text
-from jobmart.operators.nested import repair_literal_columns
+from jobmart.functions.literals import literal_kind
 from jobmart.operators.partitioning import spread_for_cpu
 from jobmart.operators.profiling import (
     profile_cardinality,
@@ -22,8 +22,7 @@ from jobmart.schemas import EXPORT_TEXT_COLUMNS, LITERAL_COLUMNS
 
 CATEGORICAL_COLUMNS = ("job_title_short", "company_name", "job_country", "job_schedule_type")
 SALARY_COLUMNS = ("salary_rate", "salary_year_avg", "salary_hour_avg")
-# The JSON type each literal column is meant to hold.
-EXPECTED_SHAPES = {"job_skills": "[", "job_type_skills": "{"}
+# The Python type each literal column is meant to hold.
 LITERAL_KINDS = {"job_skills": "list", "job_type_skills": "dict"}
 
 
@@ -49,12 +48,9 @@ def _column_pass(text: DataFrame) -> DataFrame:
     date = F.col("job_posted_date")
     aggs.append(F.count_if(date.isNull() | ~is_valid_timestamp_text(date)).alias("__bad_dates"))
     for c in LITERAL_COLUMNS:
-        opener = EXPECTED_SHAPES[c]
-        repaired = F.col(f"__repaired_{c}")
-        ok = repaired.isNotNull() & repaired.startswith(opener) & F.ltrim(F.col(c)).startswith(opener)
-        aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).alias(f"__bad_{c}"))
-    staged = spread_for_cpu(text).select("*", *[F.col(c).alias(f"__repaired_{c}") for c in LITERAL_COLUMNS])
-    staged = repair_literal_columns(staged, [f"__repaired_{c}" for c in LITERAL_COLUMNS])
+        valid = F.col(f"__kind_{c}").eqNullSafe(LITERAL_KINDS[c])
+        aggs.append(F.count_if(F.col(c).isNotNull() & ~valid).alias(f"__bad_{c}"))
+    staged = spread_for_cpu(text).select("*", *[literal_kind(F.col(c)).alias(f"__kind_{c}") for c in LITERAL_COLUMNS])
     totals = staged.agg(*aggs)
     entries = ["'shape', 'rows', cast(`__rows` as string)"]
     for i, c in enumerate(EXPORT_TEXT_COLUMNS):

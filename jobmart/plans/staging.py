@@ -42,16 +42,14 @@ STAGED_COLUMNS: tuple[str, ...] = (
 )
 
 
-def type_postings(raw: DataFrame) -> DataFrame:
-    """Titled rows with flags, date and salaries cast and skill JSON typed.
+def type_details(titled: DataFrame) -> DataFrame:
+    """Titled rows with flags and salaries cast and skill JSON typed.
 
-    Casts are ANSI: text that is not a valid value fails the job rather than
-    turning silently into NULL.
+    Text that is not a valid value fails the job rather than turning silently
+    into NULL.
     """
-    titled = drop_missing(raw, ["job_title"])
     kept = F.col("job_title").isNotNull()
     typed = cast_booleans(titled, BOOLEAN_COLUMNS, guard=kept)
-    typed = cast_timestamps(typed, TIMESTAMP_COLUMNS, guard=kept)
     typed = cast_doubles(typed, DOUBLE_COLUMNS, guard=kept)
     typed = default_empty_collections(typed, {"job_skills": SKILLS_ARRAY, "job_type_skills": SKILLS_MAP})
     return typed.withColumn("company_name_normalized", normalize_name("company_name")).withColumn(
@@ -59,13 +57,23 @@ def type_postings(raw: DataFrame) -> DataFrame:
     )
 
 
+def type_dates(raw: DataFrame) -> DataFrame:
+    """Titled rows with the posted date cast; text that is no date fails the job."""
+    return cast_timestamps(drop_missing(raw, ["job_title"]), TIMESTAMP_COLUMNS, guard=F.col("job_title").isNotNull())
+
+
+def type_postings(raw: DataFrame) -> DataFrame:
+    """Titled rows with every column typed."""
+    return type_details(type_dates(raw))
+
+
 def stg_jobs(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One staged posting per (title, company, posted time, location): the lowest id wins.
 
     The key uses the original company spelling and the typed date, with NULLs
-    equal. Deduplication runs after the casts, on the typed key. ``extra``
-    names further raw columns to carry along (e.g. ``line_no``).
+    equal. The other columns are typed after deduplication, so bad text in a
+    dropped duplicate does no harm. ``extra`` names further raw columns to
+    carry along (e.g. ``line_no``).
     """
-    typed = type_postings(raw)
-    survivors = dedup_keep_first(typed, list(POSTING_KEY), "id")
+    survivors = type_details(dedup_keep_first(type_dates(raw), list(POSTING_KEY), "id"))
     return survivors.withColumnRenamed("id", "raw_id").select(*STAGED_COLUMNS, *extra)

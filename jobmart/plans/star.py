@@ -90,6 +90,7 @@ def skills_of_job(bridge: DataFrame, dim_skills: DataFrame, job_id: str) -> Data
 
 def skills_subset_check(stg: DataFrame) -> DataFrame:
     """Flat-list skills that no category array of the same posting lists (exact, untrimmed)."""
-    listed = F.flatten(F.map_values(F.coalesce(F.col("job_type_skills"), F.create_map().cast("map<string,array<string>>"))))
+    categories = F.coalesce(F.map_values("job_type_skills"), F.array().cast("array<array<string>>"))
+    listed = F.flatten(F.filter(categories, lambda skills: skills.isNotNull()))
     missing = F.array_except(F.array_distinct(F.col("job_skills")), listed)
     return stg.select("raw_id", F.explode(missing).alias("skill")).filter(F.col("skill").isNotNull())

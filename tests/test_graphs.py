@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from jobmart.operators.graph import connected_components, pagerank
 
@@ -43,3 +44,15 @@ def test_pagerank_solves_the_linear_system(spark):
     r = r / r.sum()
     for node, i in idx.items():
         assert abs(got[node] - r[i]) < 1e-8
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1500).selectExpr("(id * 7919) % 1501 as src", "((id + 1) * 7919) % 1501 as dst")
+    labels = connected_components(chain.selectExpr("src as id").union(chain.selectExpr("dst as id")), chain)
+    assert [tuple(r) for r in labels.groupBy("component").count().collect()] == [(0, 1501)]
+
+
+def test_pagerank_does_not_return_unfinished_ranks(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 5.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="iterations"):
+        pagerank(edges, damping=0.999, max_iterations=4)
