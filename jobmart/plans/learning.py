@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    CountVectorizer,
     HashingTF,
     IDF,
     IndexToString,
@@ -47,18 +48,23 @@ class Scored:
     predictions: DataFrame
 
 
-def _text_features(input_col: str, prefix: str, n_features: int = 1 << 17) -> list:
-    """Lower-cased word tokens plus word bigrams, hashed to ``n_features`` places, IDF-weighted.
+def _text_features(input_col: str, prefix: str, vocabulary: int | None = None) -> list:
+    """Lower-cased word tokens plus word bigrams, IDF-weighted.
 
-    Every term counts, however rare, and the model's size does not grow with
-    the vocabulary.
+    By default terms are hashed: every one counts, however rare, and the
+    model's size does not grow with the texts. With few training rows, where
+    terms of a single row would only be learnt by heart, give the largest
+    ``vocabulary`` instead: it keeps the terms of at least two rows.
     """
+    terms, counts = f"{prefix}_terms", f"{prefix}_tf"
+    counted = (HashingTF(inputCol=terms, outputCol=counts, numFeatures=1 << 17) if vocabulary is None
+               else CountVectorizer(inputCol=terms, outputCol=counts, vocabSize=vocabulary, minDF=2.0))
     return [
         RegexTokenizer(inputCol=input_col, outputCol=f"{prefix}_words", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol=f"{prefix}_words", outputCol=f"{prefix}_bigrams"),
         SQLTransformer(statement=f"SELECT *, concat({prefix}_words, {prefix}_bigrams) AS {prefix}_terms FROM __THIS__"),
-        HashingTF(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_tf", numFeatures=n_features),
+        counted,
         IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_features", minDocFreq=1),
     ]
 
@@ -77,7 +83,7 @@ class Classifier:
 
 
 def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, prefix: str,
-                        n_features: int = 1 << 17) -> Classifier:
+                        vocabulary: int | None = None) -> Classifier:
     """Multinomial logistic regression on the text features of ``text_col``.
 
     Labels are indexed on the training rows only, outside the scoring
@@ -86,7 +92,7 @@ def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, prefix:
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip").fit(train)
     indexed = indexer.transform(train)
     pipeline = Pipeline(stages=[
-        *_text_features(text_col, prefix, n_features),
+        *_text_features(text_col, prefix, vocabulary),
         LogisticRegression(featuresCol=f"{prefix}_features", labelCol="label", maxIter=50, regParam=0.001,
                            elasticNetParam=0.0, family="multinomial"),
     ])
@@ -144,7 +150,7 @@ def country_model(stg: DataFrame, train: DataFrame | None = None) -> Scored:
     """Fit on labelled locations; propose a country for locations the rules leave to the scraper."""
     examples = location_examples(stg)
     train = examples.filter(F.col("label_country").isNotNull()) if train is None else train
-    clf = fit_text_classifier(train, "job_location", "label_country", "loc", 1 << 15)
+    clf = fit_text_classifier(train, "job_location", "label_country", "loc", 1 << 20)
     todo = examples.filter(F.col("label_country").isNull())
     scored = clf.score(todo, "predicted_country")
     return Scored(clf, scored.select("job_location", "source_country", "predicted_country", "confidence"))
@@ -182,7 +188,7 @@ def salary_model(stg: DataFrame, dim_locations: DataFrame, train: DataFrame | No
     for c in CATEGORICAL:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-    stages.append(HashingTF(inputCol="skills", outputCol="skills_vec", binary=True, numFeatures=1 << 14))
+    stages.append(HashingTF(inputCol="skills", outputCol="skills_vec", binary=True, numFeatures=1 << 11))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(FLAGS) + ["skills_vec"],
                                   outputCol="features"))
     regression = LinearRegression(featuresCol="features", labelCol="log_salary", elasticNetParam=0.0, maxIter=100)
