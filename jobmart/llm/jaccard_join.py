@@ -35,7 +35,7 @@ from jobmart.operators.graph import connected_components
 from jobmart.operators.lookups import broadcast_if_bounded
 
 SHINGLE = 3
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 250_000
 # Segments with at most this many shingles are indexed with their successor.
 POOR = 2
 # Most sets and differing shingles that a block of comparisons holds on either side, about.

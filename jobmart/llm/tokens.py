@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 250_000
 
 # Texts whose words can be told apart here: ASCII and the accented letters of Latin-1.
 _PLAIN = re.compile(r"[\t\n\r\x20-\x7eÀ-ÿ]*")
