@@ -45,9 +45,20 @@ def _plans(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
 
 def load_raw_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace a raw table with the loaded export; log rows written and repair losses."""
+    return _load(_export(spark, data_dir), root)
+
+
+def load_csv_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace a raw table with the records of the CSV files in ``job_csv_files``."""
+    from jobmart.sources.csv_files import csv_lines
+
+    return _load(csv_lines(read_table(spark, data_dir, "job_csv_files")), root)
+
+
+def _load(export: DataFrame, root: str | None) -> DataFrame:
     from pyspark.sql import Observation
 
-    export = _export(spark, data_dir)
+    spark = export.sparkSession
     target = f"{root or work_dir(spark, 'raw')}/jobs_raw"
     losses = Observation("repair_losses")
     raw, written = load_raw(raw_plans.jobs_raw(export, DEFAULT_LOAD_TIME, losses=losses), target)
@@ -166,6 +177,21 @@ def run_data_checks(spark: SparkSession, data_dir: str, root: str | None = None)
         return report
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse and publish its relations by layer and name; returns their row counts."""
+    return wh_plans.publish_warehouse(_export(spark, data_dir), root or work_dir(spark, "published"), DEFAULT_LOAD_TIME)
+
+
+def warehouse_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added to, removed from and changed in each mart when the delivery joins the export."""
+    from jobmart.plans.comparison import compare_marts, with_delivery
+
+    export = _export(spark, data_dir)
+    after = with_delivery(export, read_table(spark, data_dir, "job_rescrape"))
+    marts = [wh_plans.stored_models(lines, work_dir(spark, "compared"), DEFAULT_LOAD_TIME).tables() for lines in (export, after)]
+    return compare_marts(*marts)
+
+
 # --- profiling -------------------------------------------------------------------
 
 def _profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +447,28 @@ def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_postings(_models(spark, data_dir).stg_jobs)
 
 
+def posting_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Postings by quarter, country and title family with all subtotals, from stored marts.
+
+    ``root`` names a warehouse built earlier; without it the two marts needed are built and stored.
+    """
+    from jobmart.plans import analytics
+    from jobmart.sources.sinks import publish_table
+
+    if root is not None:
+        m = wh_plans.stored_warehouse(root, spark)
+        return analytics.posting_cube(m.fact_jobs, m.dim_locations)
+    m, root = _models(spark, data_dir), work_dir(spark, "marts")
+    return analytics.posting_cube(*[publish_table(getattr(m, n), root, "marts", n) for n in ("fact_jobs", "dim_locations")])
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of skills that at least one in a hundred postings require together."""
+    from jobmart.plans import analytics
+
+    return analytics.skill_bundles(_models(spark, data_dir).stg_jobs)
+
+
 # --- individual check families ----------------------------------------------------
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -512,6 +560,15 @@ def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescrape.rescrape_changes(_export(spark, data_dir), read_table(spark, data_dir, "job_rescrape"))
 
 
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each posting's details across export and delivery, with the time it was valid."""
+    from jobmart.plans.history import posting_history as history
+    from jobmart.plans.staging import stg_jobs
+
+    raw = raw_plans.jobs_raw_with_line_no(_export(spark, data_dir), DEFAULT_LOAD_TIME)
+    return history(stg_jobs(raw, extra=("line_no",)), read_table(spark, data_dir, "job_rescrape"))
+
+
 # --- streams over the delivery ---------------------------------------------------------
 
 def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -613,6 +670,13 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(_plans(spark, data_dir).stg_jobs)
 
 
+def unmerged_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical company names one character apart, with their posting counts."""
+    from jobmart.plans.audits import unmerged_company_spellings as report
+
+    return report(_plans(spark, data_dir).dim_companies)
+
+
 def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations where the corrected country overrides the scraper's country."""
     from jobmart.plans.audits import location_country_conflicts as report

@@ -10,6 +10,10 @@ same pairs from stored marts when staging is not at hand.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,3 +252,38 @@ def skill_demand_by_country(stg: DataFrame, dim_locations: DataFrame) -> DataFra
         "country", "skill", F.col("n_postings").cast("bigint").alias("n_postings"),
         (F.col("n_postings") / F.col("__total")).alias("share"),
     )
+
+
+def posting_cube(fact: DataFrame, dim_locations: DataFrame) -> DataFrame:
+    """Postings, companies and salaries by quarter, country and title family, with all subtotals.
+
+    The fact is counted per company first, so the eight groupings see one row
+    per company and combination, not per posting.
+    """
+    countries = dim_locations.select("location_id", F.col("job_country").alias("country"))
+    quarter = F.trunc("job_posted_date", "quarter").cast("date").alias("quarter")
+    measures = [F.count(F.lit(1)).alias("n"), F.count("salary_year_avg").alias("paid"), F.sum("salary_year_avg").alias("salary")]
+    per_location = fact.groupBy(quarter, "location_id", "job_title_short", "company_id").agg(*measures)
+    per_company = per_location.join(countries, "location_id", "left").groupBy(
+        "quarter", "country", "job_title_short", "company_id").agg(*[F.sum(c).alias(c) for c in ("n", "paid", "salary")])
+    flags = {"all_quarters": "quarter", "all_countries": "country", "all_titles": "job_title_short"}
+    cube = per_company.cube("quarter", "country", "job_title_short").agg(
+        *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
+        F.sum("n").alias("n_postings"), F.count_distinct("company_id").alias("n_companies"),
+        F.sum("paid").alias("n_with_salary"), (F.sum("salary") / F.nullif(F.sum("paid"), F.lit(0))).alias("avg_salary_year"))
+    # Without postings there is no grand total either.
+    return cube.filter("n_postings > 0").select(
+        *flags, *flags.values(), "n_postings", "n_companies", "n_with_salary", "avg_salary_year")
+
+
+def skill_bundles(stg: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Every set of two or more skills that at least ``min_share`` of all postings require together."""
+    sets = stg.select(F.coalesce(skill_set(F.col("job_type_skills")), F.array().cast("array<string>")).alias("skills"))
+    total = sets.count()
+    least = max(1, ceil(Fraction(str(min_share)) * total))
+    # Half a posting less than the smallest count keeps rounding from excluding it.
+    support = (least - 0.5) / max(total, 1)
+    found = FPGrowth(itemsCol="skills", minSupport=min(support, 1.0)).fit(sets).freqItemsets
+    return found.filter(F.size("items") > 1).select(
+        F.array_sort("items").alias("skills"), F.size("items").alias("n_skills"), F.col("freq").alias("n_postings"),
+        (F.col("freq") / F.lit(total)).alias("share"))

@@ -31,3 +31,29 @@ def location_country_conflicts(stg: DataFrame) -> DataFrame:
     return corrected.filter(~F.col("job_country_clean").eqNullSafe(F.col("source_country"))).select(
         "job_location", "source_country", "job_country_clean", "n_postings"
     )
+
+
+def unmerged_company_spellings(companies: DataFrame) -> DataFrame:
+    """Pairs of canonical company names that are one inserted, deleted or replaced character apart.
+
+    Every name is indexed by what is left without each of its characters.
+    Names that differ in one character leave the same rest at the same place,
+    and a name with a character more leaves the other name.
+    """
+    name, length = F.col("company_name"), F.length("company_name")
+    rests = F.transform(F.when(length > 0, F.sequence(F.lit(1), length)), lambda i: F.xxhash64(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, length)))
+    whole = F.transform(F.when(length > 0, F.sequence(F.lit(1), length)), lambda i: F.xxhash64(
+        F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, length))))
+    side = lambda end, *keys: companies.select(name.alias(f"name_{end}"), F.col("job_count").alias(f"count_{end}"), *keys)
+    replaced = side("a", F.posexplode(rests).alias("at", "rest")).join(
+        side("b", F.posexplode(rests).alias("at", "rest")), ["at", "rest"]).filter("name_a < name_b")
+    inserted = side("a", F.xxhash64(name).alias("rest")).join(
+        side("b", F.explode(F.array_distinct(whole)).alias("rest")), "rest")
+    columns = ["name_a", "count_a", "name_b", "count_b"]
+    pairs = replaced.select(*columns).union(inserted.select(*columns)).filter(F.levenshtein("name_a", "name_b") == 1)
+    in_order = F.col("name_a") < F.col("name_b")
+    pick = lambda c, d: F.when(in_order, F.col(c)).otherwise(F.col(d))
+    return pairs.select(
+        pick("name_a", "name_b").alias("company_name_a"), pick("name_b", "name_a").alias("company_name_b"),
+        pick("count_a", "count_b").alias("job_count_a"), pick("count_b", "count_a").alias("job_count_b"))

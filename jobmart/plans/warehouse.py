@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.operators.quality import Check, enforce, quality_report
 from jobmart.plans.intermediate import int_companies_deduped, int_job_type_skills, int_locations_deduped
@@ -20,7 +22,7 @@ from jobmart.plans.marts import (
 )
 from jobmart.plans.raw import jobs_raw
 from jobmart.plans.staging import stg_jobs
-from jobmart.sources.sinks import load_raw, publish_table, publish_view
+from jobmart.sources.sinks import load_raw, publish_named_table, publish_table, publish_view
 
 # Load time used when a caller wants reproducible tables and gives none.
 DEFAULT_LOAD_TIME = "2024-01-01 00:00:00"
@@ -246,6 +248,29 @@ def build_warehouse_from_csv(spark, csv_path: str, root: str, at: dt.datetime |
     return build_warehouse(export, accepted, root, at, fail_on_error)
 
 
+def publish_warehouse(export: DataFrame, root: str, at: dt.datetime | str | None = None) -> DataFrame:
+    """Build every relation and make it readable in SQL as ``{layer}_{relation}``; one row per relation.
+
+    The raw table and the marts are stored under ``root`` and registered as
+    tables, replacing earlier ones; the others are views over stored staging.
+    """
+    raw = publish_named_table(jobs_raw(export, at), root, "raw", "jobs_raw")
+    stg = publish_table(stg_jobs(raw), root, "staging", "stg_jobs")
+    models = model_graph_from_staging(raw, stg).tables()
+    published = [("raw", "jobs_raw", "table")]
+    for name in ("stg_jobs", "int_companies_deduped", "int_locations_deduped", "int_job_type_skills"):
+        layer = "staging" if name == "stg_jobs" else "intermediate"
+        publish_view(models[name], layer, name)
+        published.append((layer, name, "view"))
+    for name in MART_NAMES:
+        publish_named_table(models[name], root, "marts", name)
+        published.append(("marts", name, "table"))
+    counts = [export.sparkSession.table(f"{layer}_{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "n_rows")
+        for layer, name, kind in published]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def run_data_checks(wh: Warehouse, accepted: DataFrame) -> DataFrame:
     """The 37-check report over a warehouse's tables (no enforcement)."""
     return quality_report(wh.tables(), WAREHOUSE_CHECKS, accepted)

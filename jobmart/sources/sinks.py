@@ -63,6 +63,13 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str,
     return df.sparkSession.read.parquet(path)
 
 
+def publish_named_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Store a model as :func:`publish_table` does and register it in the catalog as ``{layer}_{name}``."""
+    table = f"{layer}_{name}"
+    df.write.mode("overwrite").format("parquet").saveAsTable(table, path=f"{root.rstrip('/')}/{layer}/{name}")
+    return df.sparkSession.table(table)
+
+
 def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Make a model queryable by SQL as ``{layer}_{name}`` without storing it."""
     df.createOrReplaceTempView(f"{layer}_{name}")
