@@ -230,21 +230,24 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     columns are left out.
     """
     indexed = stored(docs.select(F.col(id_col).alias("id"), _indexed(text_col).alias("x")).select("id", "x.*"))
+    has_entries = F.size("entries") > 0
     copies = stored(indexed.filter("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+        F.min("id").alias("first"), F.min(F.when(has_entries, F.col("id"))).alias("indexed_id"),
+        F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     named = indexed.select("id", "n_shingles", "digest").join(copies, "digest", "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"))
 
+    # Equal sets stand in the index once, under their smallest id.
+    distinct = indexed.filter(has_entries).join(broadcast_if_bounded(copies), "digest", "left").filter(
+        F.coalesce("indexed_id", "id") == F.col("id"))
+    entries = distinct.select(F.explode("entries").alias("entry"), "n_shingles", F.coalesce("first", "id").alias("id"))
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
-    entries = indexed.select(F.explode("entries").alias("entry"), "n_shingles", "id")
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
     starred = compare_with_smallest(docs, members, id_col, text_col)
 
     def components(links: DataFrame) -> DataFrame:
-        ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        equal = ids.join(named, "id").filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
-        edges = links.union(equal)
-        return stored(connected_components(edges.select(F.explode(F.array("a", "b")).alias("id")), edges, "id", "a", "b"))
+        ids = links.select(F.explode(F.array("a", "b")).alias("id"))
+        return stored(connected_components(ids, links, "id", "a", "b"))
 
     links = starred.filter("linked").select("a", "b")
     found = components(links)

@@ -59,6 +59,14 @@ def test_a_group_of_near_copies_that_are_partly_linked(spark):
     check(spark, list(enumerate(texts)))
 
 
+def test_exact_copies_in_many_tasks(spark):
+    rng = np.random.default_rng(9)
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(edited(rng, words, k % 4)) for k in range(12)] + ["quite another text of its own"]
+    rows = [(100 - k, texts[k % len(texts)]) for k in range(60)]
+    check(spark, rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {r.doc_id: tuple(r) for r in near_duplicate_components(odd_docs).collect()}
     assert rows[1] == (1, 10, 1) and rows[5] == (5, 1, 5)
