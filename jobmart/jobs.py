@@ -291,10 +291,12 @@ def star_dim_job_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-schema posting fact: mart keys, attribute and date keys, salaries, job count 1."""
-    from jobmart.plans import star
+    from jobmart.plans import marts, star
 
     m = _models(spark, data_dir)
-    return star.star_fact_job_postings(m.stg_jobs, m.fact_jobs, star.star_dim_job_attributes(m.stg_jobs))
+    fact = marts.fact_jobs(m.stg_jobs, m.dim_companies, m.dim_locations, m.dim_job_types,
+                           carried=[flag for flag, _ in star.ATTRIBUTE_PAIRS])
+    return star.star_fact_job_postings(fact, star.star_dim_job_attributes(m.stg_jobs))
 
 
 def postings_with_all_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,16 +523,15 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact and bridge keys with no parent row, with the number of child rows holding them."""
-    from jobmart.operators.quality import check_relationships as op
+    from jobmart.operators.quality import orphan_keys
 
     tables = _models(spark, data_dir).tables()
     parts = []
     for c in wh_plans.WAREHOUSE_CHECKS:
         if c.test == "relationships":
-            orphans = op(tables[c.relation], c.column, tables[c.parent], c.field)
-            counted = orphans.groupBy(F.col(c.column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-            parts.append(counted.select(F.lit(c.relation).alias("relation"), F.lit(c.column).alias("column_name"),
-                                        F.col("value").cast("string").alias("value"),
+            orphans = orphan_keys(tables[c.relation], c.column, tables[c.parent], c.field)
+            parts.append(orphans.select(F.lit(c.relation).alias("relation"), F.lit(c.column).alias("column_name"),
+                                        F.col(c.column).cast("string").alias("value"),
                                         F.col("n_rows").cast("bigint").alias("n_rows")))
     return _union(parts)
 

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows per non-NULL value: counted before any join, so frequent values reach it as one row."""
+    return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row per non-NULL value found in more than one row, with its row count."""
-    return (
-        df.select(column)
-        .filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .filter(F.col("n_rows") > 1)
-    )
+    return _value_counts(df, column).filter(F.col("n_rows") > 1)
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -36,11 +35,8 @@ def check_accepted_values(df: DataFrame, column: str, accepted: DataFrame, value
     ``accepted`` is a reference table; the anti join is planned by Spark from
     its size (a broadcast for a short list).
     """
-    allowed = accepted.select(F.col(value_col).alias("__accepted")).distinct()
-    outside = df.select(column).filter(F.col(column).isNotNull()).join(
-        allowed, F.col(column) == F.col("__accepted"), "left_anti"
-    )
-    return outside.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    allowed = accepted.select(F.col(value_col).alias("__accepted"))
+    return _value_counts(df, column).join(allowed, F.col(column) == F.col("__accepted"), "left_anti")
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
@@ -51,6 +47,11 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row per non-NULL key of ``child`` without a parent row, with its number of child rows."""
+    return check_relationships(_value_counts(child, column), column, parent, field)
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared check on ``relation.column``.
@@ -86,7 +87,7 @@ def failure_count(check: Check, tables: dict[str, DataFrame], accepted: DataFram
         n = check_accepted_values(df, check.column, lst).agg(F.count(F.lit(1)).alias("failures"))
     elif check.test == "relationships":
         parent = tables[check.parent]
-        n = check_relationships(df, check.column, parent, check.field).agg(F.count(F.lit(1)).alias("failures"))
+        n = orphan_keys(df, check.column, parent, check.field).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("failures"))
     else:
         raise ValueError(f"unknown test {check.test!r}")
     return n.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,8 @@ def dim_job_types(stg: DataFrame) -> DataFrame:
     )
 
 
-def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_types: DataFrame) -> DataFrame:
+def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_types: DataFrame,
+              carried: Sequence[str] = ()) -> DataFrame:
     """One row per staged posting with nullable company, location and job-type keys.
 
     * company: the result of a left join of the normalised name to the
@@ -71,7 +74,8 @@ def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_ty
 
     Every dimension is unique on its join key (each is a group-by or distinct
     on it), so no join can fan out and no post-join deduplication is needed.
-    ``locations`` is accepted for symmetry with the other lookups.
+    ``locations`` is accepted for symmetry with the other lookups. ``carried``
+    names further staging columns to append.
     """
     del locations
     with_company = company_ids_in_place(stg, companies)
@@ -90,6 +94,7 @@ def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_ty
         "salary_hour_avg",
         "job_posted_date",
         "ingestion_date",
+        *carried,
     )
 
 

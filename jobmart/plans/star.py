@@ -52,16 +52,14 @@ def star_dim_job_attributes(stg: DataFrame) -> DataFrame:
     )
 
 
-def star_fact_job_postings(stg: DataFrame, fact: DataFrame, attributes: DataFrame) -> DataFrame:
+def star_fact_job_postings(fact: DataFrame, attributes: DataFrame) -> DataFrame:
     """Star fact: the mart fact's keys plus the attribute key, date key and a job count of 1.
 
-    ``fact`` and ``stg`` hold the same postings (one fact row per staged
-    row), so the three flags come from ``stg`` by ``raw_id``; the attribute
-    key is a ``=`` lookup against the small, checked junk dimension.
+    ``fact`` carries the three benefit flags of each posting besides the
+    mart's own columns; the attribute key is a ``=`` lookup against the small,
+    checked junk dimension.
     """
-    flags = stg.select("raw_id", *[f for f, _ in ATTRIBUTE_PAIRS])
-    joined = fact.join(flags, "raw_id")
-    with_attr = lookup_job_type(joined, attributes, ATTRIBUTE_PAIRS, key="job_attributes_id")
+    with_attr = lookup_job_type(fact, attributes, ATTRIBUTE_PAIRS, key="job_attributes_id")
     return with_attr.select(
         "job_id", "raw_id", "company_id", "location_id", "job_type_id", "job_attributes_id",
         F.to_date("job_posted_date").alias("date_key"),
