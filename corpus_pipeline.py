@@ -23,8 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = jaccard_join.near_duplicate_components(docs)
+    """Keep the document with the smallest id of each group linked by at least 80% common runs of five words."""
+    groups = jaccard_join.near_duplicate_components(docs, words=5, threshold=0.8)
     others = groups.filter("doc_id <> component_id").select("doc_id")
     return docs.join(broadcast_if_bounded(others), "doc_id", "left_anti").select(*docs.columns)
 

@@ -1,6 +1,6 @@
-"""Exact self-join of texts whose word shingles overlap by a Jaccard threshold of 0.9.
+"""Exact self-join of texts whose word shingles overlap by a Jaccard threshold.
 
-Two shingle sets that are this similar differ in few shingles. The universe of
+Two shingle sets that are this similar differ in a bounded part of their shingles. The universe of
 hashed shingles is cut into one segment more than that number, so the sets
 agree on some whole segment, and sharing one is what makes two texts
 candidates. The number of segments follows from the size band of both sets.
@@ -22,11 +22,12 @@ near copies, in blocks of bounded size; only new connections leave a block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -34,15 +35,12 @@ from jobmart.llm.storage import stored
 from jobmart.operators.graph import connected_components
 from jobmart.operators.lookups import broadcast_if_bounded
 
-SHINGLE = 3
 MAX_KNOWN_WORDS = 250_000
-# Segments with at most this many shingles are indexed with their successor.
-POOR = 2
 # Most sets and differing shingles that a block of comparisons holds on either side, about.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
 
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -65,87 +63,101 @@ class _WordHashes(dict):
 _words = _WordHashes()
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's runs of three words; a shorter text is one run."""
-    words = (text or b"").lower().split()
-    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
-    if len(hashes) < SHINGLE:
-        return _mixed((hashes * _FACTORS[:len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes)))[:len(hashes)]
-    runs = sum(hashes[k:len(hashes) - SHINGLE + 1 + k] * _FACTORS[k] for k in range(SHINGLE))
-    return np.unique(_mixed(runs))
+class Likeness:
+    """Two texts are alike when their sets of runs of ``words`` words share at least ``threshold`` of their union.
 
-
-def _bands() -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of set sizes; a similar set lies in the same range or a neighbouring one."""
-    first = 1
-    while True:
-        last = 10 * first // 9
-        yield first, last
-        first = last + 1
-
-
-_ends: list[int] = []
-_all_bands = _bands()
-
-
-def schemes(size: int) -> list[tuple[int, int]]:
-    """The two (scheme, number of segments) a set of this size takes part in: with its lower and upper neighbours.
-
-    Similar sets of sizes x and y differ in at most (x + y) / 19 shingles.
+    That is the case if and only if sets of sizes x and y have at most
+    ``apart * (x + y)`` shingles in one of them alone.
     """
-    while len(_ends) < 2 or _ends[-2] < size:
-        _ends.append(next(_all_bands)[1])
-    band = int(np.searchsorted(_ends, size))
-    return [(upper, 2 * _ends[upper] // 19 + 1) for upper in (band, band + 1)]
-
-
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Index entries of a set: two sets that reach the threshold have at least one in common."""
-    values = _mixed(shingles + _FACTORS[0])
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    entries = []
-    for scheme, count in schemes(len(shingles)):
-        cuts = (np.arange(1, count) * (2.0**64 / count)).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
-        content = sums[at[1:]] - sums[at[:-1]]
-        name = _mixed(np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32))
-        plain = _mixed(content ^ name)
-        poor = np.diff(at) <= POOR if count > 1 else np.zeros(1, bool)
-        entries.append(plain[~poor])
-        for i in np.flatnonzero(poor):
-            after = (i + 1) % count
-            lacking = np.concatenate([[np.uint64(0)], values[at[after]:at[after + 1]]])
-            entries.append(_mixed(_mixed(plain[i] + (content[after] - lacking)) ^ _FACTORS[1]))
-    return np.unique(np.concatenate(entries)).view(np.int64)
+
+    def __init__(self, words: int, threshold: float):
+        share = Fraction(str(threshold))
+        if words < 1 or not 0 < share <= 1:
+            raise ValueError(f"no likeness by runs of {words} words and a threshold of {threshold}")
+        self.words, self.share, self.apart = words, share, (1 - share) / (1 + share)
+        # Segments with at most this many shingles are indexed with their successor; long runs are rarely shared by chance.
+        self.poor = max(0, 5 - words)
+        self._factors = _mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+        self._ends: list[int] = []
+
+    def shingle_set(self, text: bytes | None) -> np.ndarray:
+        """Sorted distinct hashes of a text's runs of words; a shorter text is one run."""
+        words = (text or b"").lower().split()
+        hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+        if len(hashes) < self.words:
+            return _mixed((hashes * self._factors[:len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes)))[:len(hashes)]
+        runs = sum(hashes[k:len(hashes) - self.words + 1 + k] * self._factors[k] for k in range(self.words))
+        return np.unique(_mixed(runs))
+
+    def schemes(self, size: int) -> list[tuple[int, int]]:
+        """The two (scheme, number of segments) a set of this size takes part in: with its lower and upper neighbours.
+
+        Sizes are cut into consecutive bands so that a similar set lies in the
+        same band or a neighbouring one.
+        """
+        ends = self._ends
+        while len(ends) < 2 or ends[-2] < size:
+            ends.append(int((ends[-1] + 1 if ends else 1) / self.share))
+        band = int(np.searchsorted(ends, size))
+        return [(upper, int(2 * ends[upper] * self.apart) + 1) for upper in (band, band + 1)]
+
+    def signatures(self, shingles: np.ndarray) -> np.ndarray:
+        """Index entries of a set: two sets that reach the threshold have at least one in common."""
+        values = _mixed(shingles + _SALTS[0])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+        entries = []
+        for scheme, count in self.schemes(len(shingles)):
+            cuts = (np.arange(1, count) * (2.0**64 / count)).astype(np.uint64)
+            at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
+            content = sums[at[1:]] - sums[at[:-1]]
+            name = _mixed(np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32))
+            plain = _mixed(content ^ name)
+            poor = np.diff(at) <= self.poor if count > 1 else np.zeros(1, bool)
+            entries.append(plain[~poor])
+            for i in np.flatnonzero(poor):
+                after = (i + 1) % count
+                lacking = np.concatenate([[np.uint64(0)], values[at[after]:at[after + 1]]])
+                entries.append(_mixed(_mixed(plain[i] + (content[after] - lacking)) ^ _SALTS[1]))
+        return np.unique(np.concatenate(entries)).view(np.int64)
+
+    def near(self, n_apart, sizes):
+        """Whether sets are alike that differ in ``n_apart`` shingles and have ``sizes`` together; numbers, arrays or columns."""
+        return self.apart.denominator * n_apart <= self.apart.numerator * sizes
 
 
 INDEXED = StructType([StructField("n_shingles", LongType()), StructField("digest", BinaryType()),
                       StructField("entries", ArrayType(LongType()))])
 
 
-@F.arrow_udf(INDEXED)
-def _indexed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _indexed(text: str, likeness: Likeness) -> Column:
     """Size, digest and index entries of each text's set; a task gives the entries of equal sets once."""
-    seen: set[bytes] = set()
-    for batch in texts:
-        sizes, digests, entries = [], [], []
-        for text in batch.cast(pa.binary()).to_pylist():
-            shingles = shingle_set(text)
-            digest = blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
-            new = digest is not None and digest not in seen
-            seen.add(digest)
-            sizes.append(len(shingles))
-            digests.append(digest)
-            entries.append(signatures(shingles) if new else np.zeros(0, np.int64))
-        offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *entries]))
-        yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-                                         names=["n_shingles", "digest", "entries"])
-
-
-@F.arrow_udf(BinaryType())
-def _shingles(text: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(t).tobytes() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+    @F.arrow_udf(INDEXED)
+    def indexed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen: set[bytes] = set()
+        for batch in texts:
+            sizes, digests, entries = [], [], []
+            for text in batch.cast(pa.binary()).to_pylist():
+                shingles = likeness.shingle_set(text)
+                digest = blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+                new = digest is not None and digest not in seen
+                seen.add(digest)
+                sizes.append(len(shingles))
+                digests.append(digest)
+                entries.append(likeness.signatures(shingles) if new else np.zeros(0, np.int64))
+            offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *entries]))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
+                                             names=["n_shingles", "digest", "entries"])
+
+    return indexed(text)
+
+
+def _shingles(text: str, likeness: Likeness) -> Column:
+    @F.arrow_udf(BinaryType())
+    def shingles(text: pa.Array) -> pa.Array:
+        return pa.array([likeness.shingle_set(t).tobytes() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+
+    return shingles(text)
 
 
 COMPARED = StructType([StructField("n_a", LongType()), StructField("n_b", LongType()),
@@ -162,21 +174,19 @@ def _compared(a: pa.Array, b: pa.Array) -> pa.Array:
         names=[f.name for f in COMPARED])
 
 
-def compare_with_smallest(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs (a, b) of ids with their sets' sizes, the shingles of one alone, and whether they are ``linked``.
-
-    Sets of sizes x and y share 90% of their union if and only if at most (x + y) / 19 shingles are in one alone.
-    """
+def compare_with_smallest(docs: DataFrame, pairs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> DataFrame:
+    """The pairs (a, b) of ids with their sets' sizes, the shingles of one alone, and whether they are ``linked``."""
     needed = broadcast_if_bounded(pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct())
     sets = stored(docs.select(F.col(id_col).alias("__id"), text_col).join(needed, "__id").select(
-        "__id", _shingles(text_col).alias("s")))
+        "__id", _shingles(text_col, likeness).alias("s")))
     side = lambda name: sets.select(F.col("__id").alias(name), F.col("s").alias(f"s{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return stored(both.select("a", "b", _compared("sa", "sb").alias("x")).select(
-        "a", "b", "x.*", (19 * F.size("x.apart") <= F.col("x.n_a") + F.col("x.n_b")).alias("linked")))
+        "a", "b", "x.*", likeness.near(F.size("x.apart"), F.col("x.n_a") + F.col("x.n_b")).alias("linked")))
 
 
-def connections(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, apart: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def connections(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, apart: list[np.ndarray],
+                likeness: Likeness) -> Iterator[tuple[int, int]]:
     """Links between sets of different components, enough of them to connect what is linked.
 
     ``apart`` holds each set's differences from one common set, so two sets
@@ -194,13 +204,13 @@ def connections(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, apar
         others = np.flatnonzero(components != components[i])
         if len(others):
             differing = lengths[i] + lengths[others] - 2 * (has[others] @ has[i])
-            for j in others[19 * differing <= sizes[i] + sizes[others]]:
+            for j in others[likeness.near(differing, sizes[i] + sizes[others])]:
                 if components[j] != components[i]:
                     components[components == components[j]] = components[i]
                     yield int(ids[i]), int(ids[j])
 
 
-def links_across(starred: DataFrame, components: DataFrame) -> DataFrame:
+def links_across(starred: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between members of one smallest set that lie in different components."""
     placed = stored(starred.join(components.withColumnRenamed("id", "b"), "b", "left").select(
         "a", "b", "n_b", "apart", F.coalesce("component", "b").alias("component")))
@@ -214,22 +224,24 @@ def links_across(starred: DataFrame, components: DataFrame) -> DataFrame:
     def connect(members: pa.Table) -> pa.Table:
         ids, sizes, components = (members.column(c).to_numpy() for c in ("b", "n_b", "component"))
         apart = [np.asarray(d, np.int64) for d in members.column("apart").to_pylist()]
-        found = list(connections(ids, sizes, components, apart))
+        found = list(connections(ids, sizes, components, apart, likeness))
         return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return cells.groupBy("a", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).applyInArrow(
         connect, "a bigint, b bigint")
 
 
-def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_col: str = "doc_id",
+                              text_col: str = "text") -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with directly or through others.
 
-    Documents are linked when their sets of three-word shingles share at least
-    90% of their union. Letters A-Z count as lower case. Texts without words
+    Documents are linked when their sets of runs of ``words`` words share at
+    least ``threshold`` of their union. Letters A-Z count as lower case. Texts without words
     are linked with nothing. Rows repeating an id are one document. Other
     columns are left out.
     """
-    indexed = stored(docs.select(F.col(id_col).alias("id"), _indexed(text_col).alias("x")).select("id", "x.*"))
+    likeness = Likeness(words, threshold)
+    indexed = stored(docs.select(F.col(id_col).alias("id"), _indexed(text_col, likeness).alias("x")).select("id", "x.*"))
     has_entries = F.size("entries") > 0
     copies = stored(indexed.filter("digest is not null").groupBy("digest").agg(
         F.min("id").alias("first"), F.min(F.when(has_entries, F.col("id"))).alias("indexed_id"),
@@ -243,7 +255,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     entries = distinct.select(F.explode("entries").alias("entry"), "n_shingles", F.coalesce("first", "id").alias("id"))
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
-    starred = compare_with_smallest(docs, members, id_col, text_col)
+    starred = compare_with_smallest(docs, members, likeness, id_col, text_col)
 
     def components(links: DataFrame) -> DataFrame:
         ids = links.select(F.explode(F.array("a", "b")).alias("id"))
@@ -251,7 +263,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     links = starred.filter("linked").select("a", "b")
     found = components(links)
-    more = stored(links_across(starred, found))
+    more = stored(links_across(starred, found, likeness))
     if not more.isEmpty():
         found = components(links.union(more))
     return named.join(found.withColumnRenamed("id", "first"), "first", "left").select(

@@ -84,5 +84,5 @@ def surrogate_key() -> str:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents linked by at least 90% common word shingles."""
-    return jaccard_join.near_duplicate_components(read_table(spark, data_dir, "documents"))
+    """Groups of documents linked by at least 90% common runs of three words."""
+    return jaccard_join.near_duplicate_components(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)

@@ -4,18 +4,19 @@ from itertools import combinations
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from jobmart.llm.jaccard_join import near_duplicate_components
 
 
-def by_hand(rows):
+def by_hand(rows, n=3, percent=90):
     """Every pair compared on its real shingles, and the links followed."""
     sets = {}
     for doc_id, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets[doc_id] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+        sets[doc_id] = {tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
     near = defaultdict(set)
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             near[a].add(b)
             near[b].add(a)
     result = {}
@@ -40,7 +41,9 @@ def edited(rng, words, edits):
 
 def check(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {tuple(r) for r in near_duplicate_components(docs).collect()} == by_hand(rows)
+    for words, percent in ((3, 90), (5, 80)):
+        found = near_duplicate_components(docs, words, percent / 100)
+        assert {tuple(r) for r in found.collect()} == by_hand(rows, words, percent)
 
 
 def test_edited_copies_of_many_sizes(spark):
@@ -67,8 +70,18 @@ def test_exact_copies_in_many_tasks(spark):
     check(spark, rows)
 
 
+def test_the_corpus_loses_copies_that_share_80_percent_of_five_word_runs(spark):
+    words = [f"w{k}" for k in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:50], "other", *words[51:]])),
+            (3, " ".join([*words[:30], "other", *words[31:70], "more", *words[71:]]))]
+    docs = spark.createDataFrame(rows[::2], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicate_components(docs, 3, 0.9).orderBy("doc_id").collect()] == [1, 3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_odd_rows(odd_docs, no_docs):
-    rows = {r.doc_id: tuple(r) for r in near_duplicate_components(odd_docs).collect()}
+    rows = {r.doc_id: tuple(r) for r in near_duplicate_components(odd_docs, 3, 0.9).collect()}
     assert rows[1] == (1, 10, 1) and rows[5] == (5, 1, 5)
     assert [rows[k] for k in (2, 3, 4)] == [(2, 0, 2), (3, 0, 3), (4, 0, 4)]
-    assert near_duplicate_components(no_docs).count() == 0
+    assert near_duplicate_components(no_docs, 3, 0.9).count() == 0
