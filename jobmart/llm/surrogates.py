@@ -36,6 +36,8 @@ PATTERNS = {
     "id": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"\1", r"[ -]")
+# Country calling codes by their first digits; all others have three digits.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # No pattern matches a text with neither one of these characters nor a title.
 MARKS = r"[@=:\d]"
 TITLES = [*FEMALE.split("|"), *MALE.split("|"), "Dr", "Prof"]
@@ -128,6 +130,14 @@ class Surrogates:
 
         return F.concat(title, F.array_join(F.transform(names, name), " "))
 
+    def secret(self, text: Column) -> Column:
+        """Hexadecimal digits, or for a short secret letters and digits; each new draw is longer."""
+        length = F.length(text) + 4 * self.attempt
+        digest = self.digest("secret", text)
+        short = F.translate(F.base64(F.unhex(digest)), "+/=", "xy")
+        return F.when(length < 16, F.substring(short, F.lit(1), length)).otherwise(
+            F.substring(F.repeat(digest, 1 + F.floor(length / 64).cast("int")), F.lit(1), length))
+
     def of(self, value: Column) -> Column:
         """The surrogate of a match of any pattern."""
         is_a = lambda kind: F.regexp_like(value, F.lit(f"^(?:{PATTERNS[kind]})$"))
@@ -142,10 +152,11 @@ class Surrogates:
         side = F.lit(65536)
         ip = let(octets, lambda o: let(self.permuted("ip", o[0] * 256 + o[1], o[2] * 256 + o[3], side, side), lambda p: F.concat_ws(
             ".", *[F.floor(p[h] / 256).cast("string") if high else (p[h] % 256).cast("string") for h in "ab" for high in (True, False)])))
-        country = F.coalesce(F.length(F.regexp_substr(value, F.lit(r"^\+\d+"))) - 1, F.lit(0))
+        country = F.when(F.startswith(value, F.lit("+")), F.length(F.regexp_substr(
+            F.regexp_replace(value, r"\D", ""), F.lit(CALLING_CODE)))).otherwise(0)
         return (F.when(is_a("email"), email)
                 .when(is_a("person"), self.person(value))
-                .when(is_a("secret"), F.concat(prefix, hidden(plain)))
+                .when(is_a("secret"), F.concat(prefix, self.secret(plain)))
                 .when(is_a("hex"), hidden(lower))
                 .when(is_a("ip"), ip)
                 .when(is_a("card"), self.formatted("card", value, F.lit(0), self.card))

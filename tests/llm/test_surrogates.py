@@ -36,6 +36,21 @@ def test_different_numbers_never_meet(spark):
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 10_000
 
 
+def test_a_phone_number_without_separators_keeps_its_country_code_only(spark):
+    # Phone numbers made up for the test.
+    numbers = ["+14155551234", "+493055512345", "+353205551234"]
+    docs = spark.createDataFrame(list(enumerate(numbers)), "doc_id int, text string")
+    texts = [r.text for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    for old, new, kept in zip(numbers, texts, (2, 3, 4)):
+        assert new != old and new[:kept] == old[:kept] and re.fullmatch(r"\+\d+", new) and len(new) == len(old)
+
+
+def test_many_short_secrets_get_different_surrogates(spark):
+    # Secrets made up for the test.
+    docs = spark.range(300_000).selectExpr("id as doc_id", "concat('token=', lpad(id, 8, 'k')) as text")
+    assert replace_personal_data(docs, "k").select("text").distinct().count() == 300_000
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = replace_personal_data(odd_docs, "k")
     assert set(rows.columns) == set(odd_docs.columns)
