@@ -37,7 +37,8 @@ BASE_PHRASES = {
 NAMES = [
     ("mit", "mit", "mit"),
     ("mit", "expat", "expat"),
-    ("mit-0", "0", "mit (?:no attribution|0)"),
+    ("mit-0", "attribution", "mit no attribution"),
+    ("mit-0", "0", "mit 0"),
     ("x11", "x11", "(?:mit )?x11"),
     ("apache-2", "apache", "apache (?:(?:software )?licen[cs]e )?(?:version |v)?2(?: 0)?"),
     ("apache-1.1", "apache", "apache (?:software licen[cs]e )?(?:version |v)?1 1"),
@@ -75,7 +76,8 @@ NAMES = [
     ("artistic-1", "artistic", "artistic licen[cs]e (?:version )?1(?: 0)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("python-2", "python", "(?:python|psf) (?:software foundation )?licen[cs]e"),
+    ("python-2", "python", "python (?:software foundation )?licen[cs]e"),
+    ("python-2", "psf", "psf (?:software foundation )?licen[cs]e"),
     ("postgresql", "postgresql", "postgresql"),
     ("openssl", "openssl", "openssl"),
     ("ofl-1.1", "sil", "sil open font licen[cs]e(?: (?:version )?1 1)?"),

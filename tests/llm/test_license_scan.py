@@ -1,3 +1,6 @@
+import re
+from itertools import product
+
 from jobmart.llm.license_rules import Rule, license_rules
 from jobmart.llm.license_scan import scan_licenses
 
@@ -31,6 +34,41 @@ def test_a_stronger_or_longer_statement_suppresses_what_it_contains(spark):
     assert [(d.label, d.start, d.end) for d in row.detections] == [("long", 1, 4), ("strong", 2, 4), ("short", 4, 6)]
 
 
+def forms(pattern):
+    """Every text that a rule's pattern matches."""
+    done = [""]
+    while pattern:
+        if pattern.startswith("(?:"):
+            depth, cuts = 0, [2]
+            for at, char in enumerate(pattern):
+                depth += (char == "(") - (char == ")")
+                if char == "|" and depth == 1 or depth == 0:
+                    cuts.append(at)
+                if depth == 0:
+                    break
+            choices = [f for a, b in zip(cuts, cuts[1:]) for f in forms(pattern[a + 1:b])]
+            pattern = pattern[at + 1:]
+        else:
+            [part] = re.findall(r"^(?:\[.*?\]|[^\[\]])", pattern)
+            choices, pattern = [part[1]] if len(part) > 1 else [part], pattern[len(part):]
+        if pattern.startswith("?"):
+            choices, pattern = [*choices, ""], pattern[1:]
+        done = [a + b for a, b in product(done, choices)]
+    return done
+
+
+def test_every_form_of_a_rule_contains_its_keyword():
+    for rule in license_rules():
+        for form in forms(rule.pattern):
+            assert re.fullmatch(rule.pattern, form) and rule.keyword in form, (rule, form)
+
+
+def test_names_with_several_forms(spark):
+    rows = scanned(spark, ["licensed under the MIT No Attribution license", "licensed under the MIT-0 license",
+                           "licensed under the PSF license", "licensed under the Python Software Foundation License"])
+    assert [r.labels for r in rows] == ["mit-0", "mit-0", "python-2", "python-2"]
+
+
 def test_there_are_hundreds_of_rules_and_odd_rows_pass(odd_docs, no_docs):
     assert len(license_rules()) > 300
     assert scan_licenses(odd_docs).count() == 7 and scan_licenses(no_docs).count() == 0
