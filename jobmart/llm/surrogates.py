@@ -8,6 +8,11 @@ Numbers are permuted within their length, so two of them never meet. Other
 surrogates are built from a hash; before any text is changed, the values of the
 whole corpus are checked for shared surrogates, and if there are any, all are
 drawn anew and longer.
+
+Detected are e-mail addresses, names after a title, secrets after a word such as
+``token``, long hexadecimal strings, IPv4 and IPv6 addresses, IBANs in one piece or
+in groups of four, card numbers in one piece or grouped 4-4-4-4, 4-6-5 or 4-6-4,
+phone numbers, and identity numbers written 3-2-4.
 """
 
 from __future__ import annotations
@@ -24,13 +29,26 @@ FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Κυρία"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Κύριος"
 SECRET = r"""(?i:token|secret|password|passwd|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 
+# Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK|MN", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{countries})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                for n, countries in IBAN_LENGTHS.items())
+
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,3}}",
     "secret": SECRET + r"[\p{L}\p{N}+/_=.-]{8,}",
     "hex": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<![\p{L}\p{N}])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19})(?!\d)",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?=[0-9a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+            r"|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:]|\.\d)",
+    "iban": rf"(?<![\p{{L}}\p{{N}}])(?:{IBAN})(?![\p{{L}}\p{{N}}])",
+    "card": r"(?<![\p{L}\p{N}])(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})|\d{13,19})(?!\d)",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}(?!\d)",
     "id": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -103,6 +121,27 @@ class Surrogates:
         return let(self.digits("card", body), lambda new: F.concat(
             new, F.pmod(last - check(body) + check(new), F.lit(10)).cast("string")))
 
+    def iban(self, value: Column) -> Column:
+        """An IBAN of the same country and layout whose check digits are right if and only if they were."""
+        def check(iban: Column) -> Column:
+            moved = F.replace(F.concat(F.substring(iban, 5, 99), F.substring(iban, 1, 2), F.lit("00")), F.lit(" "), F.lit(""))
+            rest = F.aggregate(F.split(moved, ""), F.lit(0), lambda r, c: F.when(
+                c <= "9", r * 10 + F.ascii(c) - 48).otherwise(r * 100 + F.ascii(c) - 55) % 97)
+            return F.lpad((98 - rest).cast("string"), 2, F.lit("0"))
+
+        def lettered(new: Column) -> Column:
+            shift = _number(self.digest("iban", F.regexp_replace(F.substring(new, 5, 99), r"\D", "")), 1, F.lit(2)) % 25 + 1
+            turned = lambda c: F.when(c < "A", c).otherwise(F.char((F.ascii(c) - 65 + shift) % 26 + 65))
+            return F.concat(F.substring(new, 1, 4), F.array_join(F.transform(F.split(F.substring(new, 5, 99), ""), turned), ""))
+
+        def checked(new: Column) -> Column:
+            old = F.substring(value, 3, 2)
+            return let(F.struct(check(value).alias("was"), check(new).alias("now")), lambda c: F.concat(
+                F.substring(new, 1, 2), F.when(old == c["was"], c["now"]).when(old == c["now"], c["was"]).otherwise(old),
+                F.substring(new, 5, 99)))
+
+        return let(let(self.formatted("iban", value, F.lit(2), lambda d: self.digits("iban", d)), lettered), checked)
+
     def word(self, kind: str, value: Column, syllables: int, like: Column | None = None) -> Column:
         """A pronounceable word fixed by the value, in the script of ``like``."""
         def spelled(consonants: str, vowels: str) -> Column:
@@ -152,6 +191,8 @@ class Surrogates:
         side = F.lit(65536)
         ip = let(octets, lambda o: let(self.permuted("ip", o[0] * 256 + o[1], o[2] * 256 + o[3], side, side), lambda p: F.concat_ws(
             ".", *[F.floor(p[h] / 256).cast("string") if high else (p[h] % 256).cast("string") for h in "ab" for high in (True, False)])))
+        ipv6 = let(self.digest("ipv6", lower), lambda d: F.concat(
+            F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(d, 4 * k + 1, 4)) for k in range(6)]))
         country = F.when(F.startswith(value, F.lit("+")), F.length(F.regexp_substr(
             F.regexp_replace(value, r"\D", ""), F.lit(CALLING_CODE)))).otherwise(0)
         return (F.when(is_a("email"), email)
@@ -159,6 +200,8 @@ class Surrogates:
                 .when(is_a("secret"), F.concat(prefix, self.secret(plain)))
                 .when(is_a("hex"), hidden(lower))
                 .when(is_a("ip"), ip)
+                .when(is_a("ipv6"), ipv6)
+                .when(is_a("iban"), self.iban(value))
                 .when(is_a("card"), self.formatted("card", value, F.lit(0), self.card))
                 .otherwise(self.formatted("phone", value, country, lambda d: self.digits("phone", d))))
 

@@ -1,4 +1,5 @@
 import re
+from ipaddress import ip_address
 
 from jobmart.llm.surrogates import replace_personal_data
 
@@ -45,6 +46,23 @@ def test_a_phone_number_without_separators_keeps_its_country_code_only(spark):
         assert new != old and new[:kept] == old[:kept] and re.fullmatch(r"\+\d+", new) and len(new) == len(old)
 
 
+def test_grouped_cards_ibans_and_ipv6_addresses(spark):
+    # Personal data made up for the test.
+    values = ["3782 822463 10005", "3056-930902-5904", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00",
+              "GB29NWBK60161331926819", "GB00ABCDEFGHIJKLMNOPQR", "2001:db8:85a3::8a2e:370:7334", "fe80:0:0:0:1:2:3:4"]
+    docs = spark.createDataFrame([(k, f"See {v}, BIC") for k, v in enumerate(values)], "doc_id int, text string")
+    rows = replace_personal_data(docs, "k").orderBy("doc_id").collect()
+    new = [re.fullmatch(r"See (.*), BIC", r.text)[1] for r in rows]
+    assert all(r.n_replaced == 1 for r in rows) and not set(new) & set(values)
+    shape = lambda v: re.sub("[A-Z]", "A", re.sub(r"\d", "0", v))
+    assert [shape(v) for v in new[:6]] == [shape(v) for v in values[:6]]
+    assert all(luhn(re.sub(r"\D", "", v)) for v in new[:2])
+    valid = lambda v: int("".join(str(int(c, 36)) for c in v[4:] + v[:4])) % 97 == 1
+    assert [valid(v.replace(" ", "")) for v in new[2:6]] == [valid(v.replace(" ", "")) for v in values[2:6]]
+    assert new[3].replace(" ", "") == new[2] and new[4][:2] == "GB"
+    assert all(ip_address(v).version == 6 for v in new[6:])
+
+
 def test_many_short_secrets_get_different_surrogates(spark):
     # Secrets made up for the test.
     docs = spark.range(300_000).selectExpr("id as doc_id", "concat('token=', lpad(id, 8, 'k')) as text")
