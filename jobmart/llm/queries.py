@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import host_rules, jaccard_join, license_scan, mixing, packing, quality_model, sharding, surrogates, tokens, vector_search
+from jobmart.llm import host_rules, jaccard_join, license_scan, mixing, packing, quality_model, sharding, source_divergence, surrogates, tokens, vector_search
 from jobmart.sources.files import read_table
 
 N_SHARDS = 16
@@ -86,3 +86,8 @@ def surrogate_key() -> str:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90% common runs of three words."""
     return jaccard_join.near_duplicate_components(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source depart from its language and from the other sources."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
