@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import host_rules, jaccard_join, license_scan, mixing, packing, quality_model, sharding, source_divergence, surrogates, tokens, vector_search
+from jobmart.llm import host_rules, jaccard_join, license_scan, mixing, packing, quality_model, repeated_passages, sharding, source_divergence, surrogates, tokens, vector_search
 from jobmart.sources.files import read_table
 
 N_SHARDS = 16
@@ -91,3 +91,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the words of each source depart from its language and from the other sources."""
     return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand anywhere else too."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
