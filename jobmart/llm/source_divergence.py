@@ -11,7 +11,7 @@ right for the terms that both have.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,45 +28,52 @@ MIN_DOCUMENTS = 3
 SCALE = 1_000_000_000
 TOP_TERMS = 200
 # Counts that a task sums up before it passes them on, which bounds its memory.
-MAX_COUNTS = 200_000
+MAX_COUNTS = 300_000
+DOCUMENT = 1 << 60
 COUNTS = "lang string, source string, term string, n bigint, documents bigint"
 
 
 def distinct_texts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
-    """Identical texts of a language as one row with ``copies``: how many documents of each source hold it."""
+    """Identical texts of a language as one row with ``copies``: how many documents of each source hold it.
+
+    Only texts that have copies are brought together; the others stay where they were read.
+    """
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in (
         (lang_col, "lang"), (source_col, "source"), (text_col, "text"))]).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    copies = rows.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n")).groupBy("lang", "digest").agg(
-        F.collect_list(F.struct("source", "n")).alias("copies"))
-    return rows.groupBy("lang", "digest").agg(F.any_value("text").alias("text")).join(copies, ["lang", "digest"]).select(
-        "lang", "text", "copies")
+    copies = stored(rows.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n")).groupBy("lang", "digest").agg(
+        F.collect_list(F.struct("source", "n")).alias("copies"), F.sum("n").alias("n")).filter("n > 1").drop("n"))
+    known = broadcast_if_bounded(copies)
+    alone = rows.join(known, ["lang", "digest"], "left_anti").select(
+        "lang", "text", F.array(F.struct("source", F.lit(1).cast("bigint").alias("n"))).alias("copies"))
+    copied = rows.join(known.drop("copies"), ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
+        F.any_value("text").alias("text"))
+    return alone.unionByName(copied.join(known, ["lang", "digest"]).select("lang", "text", "copies"))
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
     """Occurrences and documents of each term per language and source, partly summed: equal keys may repeat."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n: Counter = Counter()
-        documents: Counter = Counter()
+        # Each number holds the documents above the unit ``DOCUMENT`` and the occurrences below it.
+        numbers: defaultdict[tuple[str, str], Counter] = defaultdict(Counter)
 
-        def summed() -> pa.RecordBatch:
-            keys = list(zip(*n)) or [(), (), ()]
-            columns = [pa.array(c, pa.string()) for c in keys] + [pa.array(c.values(), pa.int64()) for c in (n, documents)]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "documents"])
+        def summed() -> Iterator[pa.RecordBatch]:
+            for (lang, source), terms in numbers.items():
+                documents, n = zip(*[divmod(both, DOCUMENT) for both in terms.values()]) if terms else ((), ())
+                columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.string()),
+                           pa.array(n, pa.int64()), pa.array(documents, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "documents"])
+            numbers.clear()
 
         for batch in batches:
             for lang, text, copies in zip(*[batch.column(c).to_pylist() for c in ("lang", "text", "copies")]):
                 terms = Counter(TERM.findall(text.translate(_LOWER)))
                 for copy in copies:
-                    source, times = copy["source"], copy["n"]
-                    for term, count in terms.items():
-                        key = lang, source, term
-                        n[key] += count * times
-                        documents[key] += times
-                if len(n) > MAX_COUNTS:
-                    yield summed()
-                    n.clear()
-                    documents.clear()
-        yield summed()
+                    of_source, times = numbers[lang, copy["source"]], copy["n"]
+                    for term, n in terms.items():
+                        of_source[term] += (n + DOCUMENT) * times
+            if sum(map(len, numbers.values())) > MAX_COUNTS:
+                yield from summed()
+        yield from summed()
 
     return texts.mapInArrow(count, COUNTS)
 
