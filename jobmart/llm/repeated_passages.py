@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm import suffix_columns
 from jobmart.llm.storage import stored
-from jobmart.llm.suffix_columns import SortedSuffixes
 from jobmart.operators.lookups import broadcast_if_bounded
 
 LENGTH = 200
 CORE = 50
 # Bytes of distinct segments that one task sorts at a time, about.
-CELL_BYTES = 1 << 20
+CELL_BYTES = 1 << 16
+# Bytes of distinct segments with one core from which on they are split.
+CROWDED_BYTES = 1 << 20
 # Starts that are hashed at a time, which bounds the memory for long texts.
 CHUNK = 1 << 18
 # More than the bytes of any segment: a segment's number and a place in it make one number.
@@ -114,7 +116,7 @@ def _split_crowded(texts: DataFrame, segments: DataFrame, length: int) -> DataFr
     """``segments`` where those of a core too frequent for one cell are replaced by one segment for each start."""
     bytes_of = F.sum(F.col("n") + (length - 1))
     crowded = stored(segments.select("core", "content", "n").distinct().groupBy("core").agg(bytes_of.alias("bytes")).filter(
-        F.col("bytes") > CELL_BYTES).select("core"))
+        F.col("bytes") > CROWDED_BYTES).select("core"))
     if crowded.isEmpty():
         return segments
     wide = _with_bytes(texts, segments.join(crowded, "core").select("text_id", "start", "n").distinct(), length)
@@ -136,7 +138,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         twice = np.minimum(cell.column("copies").to_numpy(), 2)
         owner = np.repeat(np.arange(len(twice)), twice)
         held = cell.column("bytes").to_pylist()
-        text, start = SortedSuffixes([held[i] for i in owner]).repeated(length)
+        text, start = suffix_columns.repeated_starts([held[i] for i in owner], length)
         places = np.unique(owner[text] * (PLACES) + start)
         first = places[np.diff(places, prepend=-2) != 1]
         end = places[np.diff(places, append=-2) != 1] % (PLACES) + length

@@ -1,6 +1,6 @@
 """Sorted suffixes of many short texts, built column by column.
 
-The texts stand side by side, aligned at their ends. Each round puts one more
+A text is a row of numbered symbols. The texts stand side by side, aligned at their ends. Each round puts one more
 symbol in front of every text and inserts the longer suffixes into two arrays
 that are read and rewritten in order: the symbols that come before the sorted suffixes
 (the collection's Burrows-Wheeler transform), and how many leading symbols each
@@ -10,6 +10,8 @@ longer suffix belongs, so no suffixes are compared.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 END = 0
@@ -18,14 +20,12 @@ END = 0
 class SortedSuffixes:
     """The transform ``before``, the common prefixes ``common``, and how to find a text's suffixes in them."""
 
-    def __init__(self, texts: list[bytes]):
-        self.lengths = np.array([len(t) for t in texts], np.int64)
-        # Byte values move up by one to leave 0 for a text's end; UTF-8 never uses the highest ones.
-        self._bytes = np.frombuffer(b"".join(texts), np.uint8) + np.uint8(1)
-        self._ends = np.cumsum(self.lengths)
-        everyone = at = np.arange(len(texts))
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        """``symbols`` holds all texts one after the other, as numbers from 1."""
+        self.lengths, self._all, self._ends = lengths, symbols, np.cumsum(lengths)
+        everyone = at = np.arange(len(lengths))
         self.before = self._symbols(everyone, 0)
-        self.common = np.zeros(len(texts), np.int32)
+        self.common = np.zeros(len(lengths), np.int32)
         for length in range(1, int(self.lengths.max(initial=0)) + 1):
             longer = self.lengths[everyone] >= length
             everyone, at = everyone[longer], at[longer]
@@ -37,8 +37,8 @@ class SortedSuffixes:
     def _symbols(self, texts: np.ndarray, length: int) -> np.ndarray:
         """The symbol before each text's last ``length`` ones."""
         there = self.lengths[texts] > length
-        symbols = np.zeros(len(texts), np.uint8)
-        symbols[there] = self._bytes[self._ends[texts[there]] - length - 1]
+        symbols = np.zeros(len(texts), self._all.dtype)
+        symbols[there] = self._all[self._ends[texts[there]] - length - 1]
         return symbols
 
     def _shared(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ class SortedSuffixes:
         size = len(order) + len(at)
         old = np.ones(size, bool)
         old[places] = False
-        before, common = np.empty(size, np.uint8), np.zeros(size, np.int32)
+        before, common = np.empty(size, symbols.dtype), np.zeros(size, np.int32)
         before[old], before[places] = self.before, symbols
         common[old] = self.common
         for step in (-1, 1):
@@ -74,7 +74,7 @@ class SortedSuffixes:
         return places
 
     def repeated(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Texts and places in them where ``length`` bytes start that also start elsewhere."""
+        """Texts and places in them where ``length`` symbols start that also start elsewhere."""
         enough = self.common >= length
         again = enough | np.append(enough[1:], False)
         moved = np.empty(len(self.before), np.int64)
@@ -87,3 +87,28 @@ class SortedSuffixes:
             hit = texts[again[at]]
             found.append(np.stack([hit, self.lengths[hit] - n]))
         return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and places in them where ``length`` bytes start that also start elsewhere.
+
+    As many bytes as divide ``length``, up to 8, make one symbol. Every text is
+    then a group of texts, one for each place where its first symbol can begin, which
+    takes as many times fewer rounds.
+    """
+    wide = math.gcd(length, 8)
+    values = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = np.flatnonzero(place + wide <= sizes[owner])
+    grams = np.zeros(len(whole), np.uint64)
+    for k in range(wide):
+        grams = grams << np.uint64(8) | values[whole + k]
+    distinct, symbols = np.unique(grams, return_inverse=True)
+    column = owner[whole] * wide + place[whole] % wide
+    together = np.argsort(column, kind="stable")
+    suffixes = SortedSuffixes((symbols[together] + 1).astype(np.min_scalar_type(len(distinct))),
+                              np.bincount(column, minlength=len(texts) * wide))
+    column, at = suffixes.repeated(length // wide)
+    return column // wide, at * wide + column % wide

@@ -6,11 +6,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from jobmart.llm import repeated_passages
 from jobmart.llm.repeated_passages import remove_repeated_passages
-from jobmart.llm.suffix_columns import SortedSuffixes
+from jobmart.llm.suffix_columns import SortedSuffixes, repeated_starts
 
 
 def test_suffixes_are_in_order():
@@ -19,12 +20,13 @@ def test_suffixes_are_in_order():
         texts = ["".join(rng.choices("ab\0é"[:rng.randint(1, 4)], k=rng.randint(0, 12))).encode() for _ in range(rng.randint(1, 9))]
         suffixes = sorted(([b + 1 for b in t[k:]] + [0], i, k) for i, t in enumerate(texts) for k in range(len(t) + 1))
         common = [0] + [len(os.path.commonprefix([a[0][:-1], b[0][:-1]])) for a, b in zip(suffixes, suffixes[1:])]
-        built = SortedSuffixes(texts)
+        built = SortedSuffixes(np.frombuffer(b"".join(texts), np.uint8) + np.uint8(1), np.array([len(t) for t in texts]))
         assert built.common.tolist() == common
-        length = rng.randint(1, 5)
+        length = rng.randint(1, 8)
         count = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
         twice = {(i, k) for i, t in enumerate(texts) for k in range(len(t) - length + 1) if count[t[k:k + length]] > 1}
         assert set(zip(*[a.tolist() for a in built.repeated(length)])) == twice
+        assert set(zip(*[a.tolist() for a in repeated_starts(texts, length)])) == twice
 
 
 def direct(texts, length):
@@ -46,6 +48,7 @@ def direct(texts, length):
 def test_equals_direct_search(spark, monkeypatch, cell_bytes):
     """With small cells, the passage that most documents share is too frequent for one of them."""
     monkeypatch.setattr(repeated_passages, "CELL_BYTES", cell_bytes)
+    monkeypatch.setattr(repeated_passages, "CROWDED_BYTES", cell_bytes)
     rng = random.Random(7)
     some = lambda n: "".join(rng.choices("abcdé fgh", k=n))
     passages = [some(rng.randint(150, 900)) for _ in range(6)]
