@@ -6,7 +6,7 @@ equal strings to meet: every string of ``length`` bytes contains a core,
 the one of its shorter runs of bytes with the smallest hash, and equal strings have equal
 cores. Neighbouring strings mostly share their core and travel together as one
 segment. Only segments whose core occurs twice are read again; equal ones are
-sorted once, standing for two, in cells of bounded size. A core with more
+sorted once, with the number of their copies, in cells of bounded size. A core with more
 segments than a cell holds is replaced by the whole strings around it, so that
 no cell grows with the number of pages made from one template.
 """
@@ -131,15 +131,13 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     segments = _split_crowded(texts, stored(_occurring_twice(marked.select("text_id", _listed("found")))), length)
     alike = stored(segments.groupBy("core", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "start", "n")).alias("one")).select("core", "content", "copies", "one.*"))
-    total = alike.agg(F.sum((F.col("n") + (length - 1)) * F.least("copies", F.lit(2)))).first()[0] or 0
+    total = alike.agg(F.sum(F.col("n") + (length - 1))).first()[0] or 0
     cell = F.pmod(F.xxhash64("core"), F.lit(1 + total // CELL_BYTES))
 
     def sort(cell: pa.Table) -> pa.Table:
-        twice = np.minimum(cell.column("copies").to_numpy(), 2)
-        owner = np.repeat(np.arange(len(twice)), twice)
         held = cell.column("bytes").to_pylist()
-        text, start = suffix_columns.repeated_starts([held[i] for i in owner], length)
-        places = np.unique(owner[text] * (PLACES) + start)
+        text, start = suffix_columns.repeated_starts(held, length, cell.column("copies").to_numpy())
+        places = np.sort(text * PLACES + start)
         first = places[np.diff(places, prepend=-2) != 1]
         end = places[np.diff(places, append=-2) != 1] % (PLACES) + length
         rows = first // (PLACES)

@@ -73,8 +73,8 @@ class SortedSuffixes:
         self.before, self.common = before, common
         return places
 
-    def repeated(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Texts and places in them where ``length`` symbols start that also start elsewhere."""
+    def repeated(self, length: int, copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts and places in them where ``length`` symbols start that also start elsewhere, as in a copy of a ``copied`` text."""
         enough = self.common >= length
         again = enough | np.append(enough[1:], False)
         moved = np.empty(len(self.before), np.int64)
@@ -84,13 +84,13 @@ class SortedSuffixes:
         for n in range(1, int(self.lengths.max(initial=0)) + 1):
             longer = self.lengths[texts] >= n
             texts, at = texts[longer], moved[at[longer]]
-            hit = texts[again[at]]
+            hit = texts[again[at] | copied[texts] & (n >= length)]
             found.append(np.stack([hit, self.lengths[hit] - n]))
         return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and places in them where ``length`` bytes start that also start elsewhere.
+def repeated_starts(texts: list[bytes], length: int, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and places in them where ``length`` bytes start that also start elsewhere; each text stands for its ``copies``.
 
     As many bytes as divide ``length``, up to 8, make one symbol. Every text is
     then a group of texts, one for each place where its first symbol can begin, which
@@ -110,5 +110,5 @@ def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     together = np.argsort(column, kind="stable")
     suffixes = SortedSuffixes((symbols[together] + 1).astype(np.min_scalar_type(len(distinct))),
                               np.bincount(column, minlength=len(texts) * wide))
-    column, at = suffixes.repeated(length // wide)
+    column, at = suffixes.repeated(length // wide, np.repeat(copies > 1, wide))
     return column // wide, at * wide + column % wide

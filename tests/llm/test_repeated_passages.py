@@ -25,8 +25,11 @@ def test_suffixes_are_in_order():
         length = rng.randint(1, 8)
         count = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
         twice = {(i, k) for i, t in enumerate(texts) for k in range(len(t) - length + 1) if count[t[k:k + length]] > 1}
-        assert set(zip(*[a.tolist() for a in built.repeated(length)])) == twice
-        assert set(zip(*[a.tolist() for a in repeated_starts(texts, length)])) == twice
+        assert set(zip(*[a.tolist() for a in built.repeated(length, np.zeros(len(texts), bool))])) == twice
+        different = list(dict.fromkeys(texts))
+        copies = np.array([texts.count(t) for t in different])
+        found = {(different[i], k) for i, k in zip(*[a.tolist() for a in repeated_starts(different, length, copies)])}
+        assert found == {(texts[i], k) for i, k in twice}
 
 
 def direct(texts, length):
