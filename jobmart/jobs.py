@@ -640,26 +640,19 @@ def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rescrape_into_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the warehouse, then upsert the rescrape delivery into fact and bridge; return the new fact.
+    """Upsert the rescrape delivery into a stored warehouse; returns its posting fact.
 
-    The new versions of staging, dimensions, fact and bridge are written next
-    to the build, under ``merged/``.
+    ``root`` names a warehouse built earlier, of which only the touched parts
+    are rewritten; without it one is built first.
     """
-    from jobmart.plans.incremental import merge_delivery
-    from jobmart.sources.sinks import publish_table
+    from jobmart.plans.incremental import merge_into_warehouse
 
-    root = root or work_dir(spark, "incremental")
-    wh = wh_plans.stored_models(_export(spark, data_dir), root, DEFAULT_LOAD_TIME)
-    fact = publish_table(wh.fact_jobs, root, "marts", "fact_jobs")
-    bridge = publish_table(wh.bridge_job_skills, root, "marts", "bridge_job_skills")
-    dims = {n: publish_table(getattr(wh, n), root, "marts", n)
-            for n in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills")}
-    last_id = wh.jobs_raw.agg(F.max("id")).first()[0] or 0
-    result = merge_delivery(wh.stg_jobs, dims, fact, bridge, read_table(spark, data_dir, "job_rescrape"), last_id)
-    log.info("merged delivery: %d postings updated, %d inserted", result.updated, result.inserted)
-    for name in ("dim_companies", "dim_locations", "dim_job_types", "dim_skills", "bridge_job_skills"):
-        publish_table(getattr(result, name), root, "merged", name)
-    return publish_table(result.fact_jobs, root, "merged", "fact_jobs")
+    if root is None:
+        root = work_dir(spark, "incremental")
+        build_warehouse(spark, data_dir, root)
+    updated, inserted = merge_into_warehouse(spark, root, read_table(spark, data_dir, "job_rescrape"))
+    log.info("merged delivery: %d postings updated, %d inserted", updated, inserted)
+    return wh_plans.stored_warehouse(root, spark).fact_jobs
 
 
 # --- review reports ---------------------------------------------------------------------

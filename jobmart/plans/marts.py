@@ -98,7 +98,8 @@ def fact_jobs(stg: DataFrame, companies: DataFrame, locations: DataFrame, job_ty
     )
 
 
-def bridge_job_skills(skills: DataFrame, fact: DataFrame | None = None, dim: DataFrame | None = None) -> DataFrame:
+def bridge_job_skills(skills: DataFrame, fact: DataFrame | None = None, dim: DataFrame | None = None,
+                      carried: Sequence[str] = ()) -> DataFrame:
     """Posting-skill link, one row per listed skill element (not distinct).
 
     Built from the skill rows of the same staging as the fact and the skill
@@ -107,7 +108,7 @@ def bridge_job_skills(skills: DataFrame, fact: DataFrame | None = None, dim: Dat
     the inner joins would be identity lookups costing two shuffles of the
     largest table. Use :func:`jobmart.operators.lookups.attach_job_ids` and
     :func:`~jobmart.operators.lookups.attach_skill_ids` when the parents come
-    from elsewhere.
+    from elsewhere. ``carried`` names further skill columns to append.
     """
     del fact, dim
     listed = drop_missing(skills, ["skill"])
@@ -115,4 +116,5 @@ def bridge_job_skills(skills: DataFrame, fact: DataFrame | None = None, dim: Dat
         surrogate_key("raw_id").alias("job_id"),
         surrogate_key("skill", "skill_category").alias("skill_id"),
         "skill_category",
+        *carried,
     )

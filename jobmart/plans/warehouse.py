@@ -22,6 +22,7 @@ from jobmart.plans.marts import (
 )
 from jobmart.plans.raw import jobs_raw
 from jobmart.plans.staging import stg_jobs
+from jobmart.sources.ranges import read_ranges, write_ranges
 from jobmart.sources.sinks import load_raw, publish_named_table, publish_table, publish_view
 
 # Load time used when a caller wants reproducible tables and gives none.
@@ -71,6 +72,9 @@ MART_NAMES = (
     "bridge_job_skills",
 )
 
+# Marts with a row per posting or more, stored in ranges of posting ids.
+RANGED_MARTS = ("fact_jobs", "bridge_job_skills")
+
 # The warehouse's declared checks: 9 unique, 21 not-null, 2 accepted-values, 5 relationships.
 WAREHOUSE_CHECKS: tuple[Check, ...] = (
     Check("unique", "jobs_raw", "id"),
@@ -194,16 +198,17 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
       staging view is written as a table too (``staging/stg_jobs``) so all
       six marts read one stored copy instead of recomputing it.
     * The six marts replace earlier versions (dimensions and bridge as
-      concurrent jobs, then the fact); the fact is clustered by posting
-      date and the bridge by job id within each file, so date-filtered and
-      per-job reads skip row groups. The checks then read the stored
+      concurrent jobs, then the fact); staging, fact and bridge are stored in
+      ranges of posting ids, which lets a later delivery rewrite few files.
+      The fact is clustered by posting date and the bridge by job id within
+      each file, so date-filtered and per-job reads skip row groups. The checks then read the stored
       tables. A failed check raises :class:`DataQualityError` after the tables
       are written and the report is stored (``checks/report``).
     """
     raw_plan = jobs_raw(export, at)
     raw, rows_loaded = load_raw(raw_plan, f"{root.rstrip('/')}/raw/jobs_raw")
 
-    stg = publish_table(stg_jobs(raw), root, "staging", "stg_jobs")
+    stg = write_ranges(stg_jobs(raw), root, "staging", "stg_jobs")
     publish_view(stg, "staging", "stg_jobs")
     companies = publish_view(int_companies_deduped(stg), "intermediate", "int_companies_deduped")
     locations = publish_view(int_locations_deduped(stg), "intermediate", "int_locations_deduped")
@@ -216,17 +221,17 @@ def build_warehouse(export: DataFrame, accepted: DataFrame, root: str,
         "dim_locations": dim_locations(locations),
         "dim_skills": dim_skills(skills),
         "dim_job_types": dim_job_types(stg),
-        "bridge_job_skills": bridge_job_skills(skills),
     }
-    clustering = {"bridge_job_skills": ("job_id",)}
-    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
-        futures = {n: pool.submit(publish_table, df, root, "marts", n, clustering.get(n, ()))
-                   for n, df in independent.items()}
+    with ThreadPoolExecutor(max_workers=len(independent) + 1) as pool:
+        linked = pool.submit(write_ranges, bridge_job_skills(skills, carried=["raw_id"]), root, "marts", "bridge_job_skills",
+                             ("job_id",), keep_id=False)
+        futures = {n: pool.submit(publish_table, df, root, "marts", n) for n, df in independent.items()}
         stored = {n: f.result() for n, f in futures.items()}
+        bridge = linked.result()
     d_companies, d_locations = stored["dim_companies"], stored["dim_locations"]
-    d_skills, d_job_types, bridge = stored["dim_skills"], stored["dim_job_types"], stored["bridge_job_skills"]
-    fact = publish_table(fact_jobs(stg, d_companies, d_locations, d_job_types), root, "marts", "fact_jobs",
-                         cluster_by=("job_posted_date",))
+    d_skills, d_job_types = stored["dim_skills"], stored["dim_job_types"]
+    fact = write_ranges(fact_jobs(stg, d_companies, d_locations, d_job_types), root, "marts", "fact_jobs",
+                        cluster_by=("job_posted_date",))
 
     wh = Warehouse(raw, stg, companies, locations, skills, d_companies, d_locations, d_skills,
                    d_job_types, fact, bridge)
@@ -280,11 +285,11 @@ def stored_warehouse(root: str, spark) -> Warehouse:
     """Re-open the tables a previous :func:`build_warehouse` wrote under ``root``."""
     def rd(layer, name):
         return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
-    stg = rd("staging", "stg_jobs")
-    return Warehouse(
-        rd("raw", "jobs_raw"), stg, int_companies_deduped(stg), int_locations_deduped(stg),
-        int_job_type_skills(stg), *[rd("marts", n) for n in MART_NAMES],
-    )
+
+    stg = read_ranges(spark, root, "staging", "stg_jobs")
+    marts = [(read_ranges(spark, root, "marts", n) if n in RANGED_MARTS else rd("marts", n)) for n in MART_NAMES]
+    return Warehouse(rd("raw", "jobs_raw"), stg, int_companies_deduped(stg), int_locations_deduped(stg),
+                     int_job_type_skills(stg), *marts)
 
 
 __all__ = [

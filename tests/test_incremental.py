@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import surrogate_key
-from jobmart.plans.incremental import merge_delivery
+from jobmart.plans import incremental
+from jobmart.plans.incremental import merge_delivery, merge_into_warehouse
 from jobmart.plans.raw import jobs_raw_with_line_no
 from jobmart.plans.rescrape import merge_rescrape_into_staging
 from jobmart.plans.staging import stg_jobs
-from jobmart.plans.warehouse import model_graph_from_staging
+from jobmart.plans.warehouse import build_warehouse, model_graph_from_staging, stored_warehouse
+from jobmart.schemas import POSTING_KEY
+from jobmart.sources import ranges
 from jobmart.sources.files import read_table
 
 
@@ -30,3 +35,43 @@ def test_incremental_matches_merged_staging(spark, sf0001):
     ids = {r["job_id"] for r in fact}
     assert {r["job_id"] for r in result.bridge_job_skills.select("job_id").distinct().collect()} <= ids
     assert result.fact_jobs.filter(F.col("job_id") != surrogate_key("raw_id")).count() == 0
+
+
+def test_stored_warehouse_takes_a_delivery_in_place(spark, sf0001, tmp_path, monkeypatch):
+    """Fact and bridge equal a rebuild from the merged staging, and files of untouched ranges stay as they are."""
+    for module in (ranges, incremental):
+        monkeypatch.setattr(module, "POSTINGS_PER_RANGE", 100)
+    root = str(tmp_path)
+    accepted = read_table(spark, sf0001, "accepted_values")
+    build_warehouse(read_table(spark, sf0001, "job_export"), accepted, root, "2024-01-01 00:00:00", fail_on_error=False)
+    before = stored_warehouse(root, spark)
+    known = before.stg_jobs.filter("raw_id between 110 and 190").select(*POSTING_KEY).first()
+    first = read_table(spark, sf0001, "job_rescrape").filter("job_title is not null").orderBy("line_no").limit(2)
+    key = {c: F.lit(known[c]).cast("string") for c in POSTING_KEY}
+    new = first.withColumns({"job_title": F.concat(F.lit("New "), "line_no")})
+    delivery = first.limit(1).withColumns(key | {"job_via": F.lit("via X"), "job_type_skills": F.lit("{'os': ['z']}")}).unionByName(new)
+
+    files = lambda: {p: p.stat().st_mtime_ns for p in tmp_path.glob("*/*/id_range=*/*.parquet")}
+    old, last_id = files(), before.jobs_raw.agg(F.max("id")).first()[0]
+    assert merge_into_warehouse(spark, root, delivery) == (1, 2)
+    touched = {f"id_range={n}" for n in (1, (last_id + 1) // 100, (last_id + 2) // 100)}
+    changed = {p for p in old.keys() | files().keys() if old.get(p) != files().get(p)}
+    assert {p.parent.name for p in changed} == touched and len({p.parent.name for p in old}) > 5
+
+    after = stored_warehouse(root, spark)
+    rebuilt = model_graph_from_staging(after.jobs_raw, after.stg_jobs)
+    assert after.fact_jobs.filter("job_via = 'via X'").count() == 1
+    for name in ("fact_jobs", "bridge_job_skills", "dim_companies"):
+        stored_rows, expected = getattr(after, name), getattr(rebuilt, name)
+        assert Counter(map(tuple, stored_rows.collect())) == Counter(map(tuple, expected.select(*stored_rows.columns).collect())), name
+
+    # Delivered again, the same lines change nothing but still match.
+    assert merge_into_warehouse(spark, root, delivery) == (3, 0)
+
+
+def test_a_range_can_lose_all_its_skills(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 5), ("b", 2_000_005)], "job_id string, raw_id long")
+    ranges.write_ranges(rows, str(tmp_path), "marts", "links", keep_id=False)
+    gone = spark.createDataFrame([(None, 7)], "job_id string, raw_id long")
+    left = ranges.write_ranges(gone, str(tmp_path), "marts", "links", only_touched=True, keep_id=False)
+    assert [tuple(r) for r in left.collect()] == [("b",)]
