@@ -116,6 +116,16 @@ def profile_invalid_literals(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     return totals.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, invalid_cells)")
 
 
+def value_frequencies(df: DataFrame) -> DataFrame:
+    """How often each value occurs in each text column: column_name, value (NULL too), n_rows.
+
+    One pass over the table; whatever depends on single columns alone follows
+    from the result without reading the table again.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])
+    return df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def value_counts(df: DataFrame, column: str, value_alias: str = "value") -> DataFrame:
     """Frequency table of the non-NULL values of ``column``."""
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
+from jobmart import jobs
 from jobmart.functions.grammar import is_valid_timestamp_text
 from jobmart.operators.profiling import (
     profile_cardinality,
@@ -13,6 +14,8 @@ from jobmart.operators.profiling import (
     profile_schema,
     top_values,
 )
+from jobmart.plans.profile import SALARY_COLUMNS, export_text, profile_report
+from jobmart.sources.files import read_table
 
 ROWS = [
     ("a", "2023-01-01 10:00:00", "x", "1"),
@@ -43,3 +46,28 @@ def test_profiles_match_pandas(spark):
               for r in profile_schema(df).collect()}
     assert schema["name"] == (1, "string", 5, 7)
     assert schema["num"][1] == "string" and schema["num"][2] == 5
+
+
+def test_the_report_equals_the_single_profiles(spark, sf0001):
+    export = read_table(spark, sf0001, "job_export")
+    found = {(r.section, r.name): r.value for r in jobs.profile_export(spark, sf0001).collect()}
+    text = export_text(export)
+    schema = profile_schema(text).collect()
+    expected = {("shape", "rows"): str(export.count())}
+    for r in schema:
+        expected |= {("type", r.column_name): r.data_type, ("non_null", r.column_name): str(r.non_null),
+                     ("nulls", r.column_name): str(r.n_rows - r.non_null)}
+    expected |= {("salary_nulls", c): expected["nulls", c] for c in SALARY_COLUMNS}
+    expected |= {("cardinality", r.column_name): str(r.distinct_values) for r in jobs.profile_cardinality(spark, sf0001).collect()}
+    expected |= {("invalid_literals", r.column_name): str(r.invalid_cells) for r in jobs.profile_invalid_literals(spark, sf0001).collect()}
+    expected |= {("remote_flag", r.value): str(r.n_rows) for r in jobs.remote_flag_counts(spark, sf0001).collect()}
+    expected |= {("top_countries", r.job_country): str(r.n_rows) for r in jobs.top_countries(spark, sf0001).collect()}
+    expected["duplicates", "duplicate_rows"] = str(jobs.profile_duplicates(spark, sf0001).first()[0])
+    expected["invalid_dates", "job_posted_date"] = str(jobs.profile_invalid_dates(spark, sf0001).first()[0])
+    sample = {k: v for k, v in found.items() if k[0] == "sample"}
+    assert {k: v for k, v in found.items() if k not in sample} == expected and len(sample) == 5
+
+
+def test_an_export_without_rows_has_a_report(spark, sf0001):
+    found = {(r.section, r.name): r.value for r in profile_report(read_table(spark, sf0001, "job_export").limit(0)).collect()}
+    assert found["shape", "rows"] == "0" and found["type", "job_via"] == "null" and found["invalid_literals", "job_skills"] == "0"

@@ -31,6 +31,12 @@ def test_csv_files_of_every_shape(spark):
         (1, None, "via A", None), (2, "B", None, None), (3, ' a "b", c\nd', "via D", None), (4, "E", None, None)]
 
 
+def test_a_carriage_return_alone_ends_no_record(spark):
+    files = [(1, 'job_title,job_via\r\nx,a\rb\r\n"c\rd\r\ne",f\n')]
+    lines = csv_lines(spark.createDataFrame(files, "file_no long, content string")).orderBy("line_no")
+    assert [tuple(r) for r in lines.select("job_title", "job_via").collect()] == [("x", "a\rb"), ("c\rd\r\ne", "f")]
+
+
 def test_published_relations_are_readable_and_replaced(spark, sf0001, tmp_path):
     export = read_table(spark, sf0001, "job_export")
     first = {r.relation: r.n_rows for r in publish_warehouse(export, str(tmp_path), AT).collect()}
