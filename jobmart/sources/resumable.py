@@ -1,16 +1,18 @@
-"""A raw load that commits one source file at a time and resumes after a stop.
+"""A raw load that commits source files in a few waves and resumes after a stop.
 
 Layout under the target folder:
 
-* ``data/file=<n>/attempt=<uuid>/`` -- the rows of one source file, written by
-  one Spark job;
-* ``_manifest/`` -- one small Parquet file per committed source file naming
-  the data folder that holds it.
+* ``data/attempt=<uuid>/file=<n>/`` -- the rows of one source file; one Spark
+  job writes all files of a wave;
+* ``_manifest/`` -- one entry per committed source file naming the data folder
+  that holds it, one small Parquet file per wave.
 
 A source file counts as loaded only once its manifest entry exists, and the
-entry is written after its data. A stop between the two leaves a data
-folder that no manifest entry names; it is never read, and the restart
-writes the file again into a new attempt folder. Readers open exactly the
+entries of a wave are written together after its data. A stop between the two leaves data
+folders that no manifest entry names; they are never read, and the restart
+writes the files again into a new attempt folder. The number of waves is fixed, so
+the number of Spark jobs does not grow with the number of files, and a stop costs at
+most one wave. Readers open exactly the
 folders listed in the manifest, so the table never shows part of a file.
 Nothing is deleted.
 
@@ -35,6 +37,8 @@ from jobmart.operators.columns import stamp_ingestion
 from jobmart.plans.raw import nulled_export
 from jobmart.schemas import LITERAL_COLUMNS, RAW_COLUMNS
 
+WAVES = 8
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("data_path", T.StringType()),
@@ -72,7 +76,7 @@ def _folder_name(source_file: str) -> str:
 
 def resume_raw_load(export: DataFrame, target: str, at: dt.datetime | str,
                     max_files: int | None = None) -> DataFrame:
-    """Load ``export`` into ``target`` file by file, skipping files already committed.
+    """Load ``export`` into ``target`` in waves of files, skipping files already committed.
 
     ``at`` must be the same on every restart. ``max_files`` bounds how many
     files this call commits (the rest wait for the next call), which is how a
@@ -95,16 +99,15 @@ def resume_raw_load(export: DataFrame, target: str, at: dt.datetime | str,
     assign_row_ids(export.select("line_no", "source_file"), "line_no", "id", in_place_if_ordered=True).write.parquet(ids_path)
     ids = spark.read.parquet(ids_path)
 
-    for source_file in pending:
-        lines = export.filter(F.col("source_file") == F.lit(source_file))
-        numbered = nulled_export(lines).join(
-            ids.filter(F.col("source_file") == F.lit(source_file)).select("line_no", "id"), "line_no"
-        )
-        raw = stamp_ingestion(repair_literal_columns(numbered, LITERAL_COLUMNS), at).select(*RAW_COLUMNS)
-        data_path = f"{target}/data/file={_folder_name(source_file)}/attempt={uuid.uuid4().hex[:12]}"
-        raw.write.parquet(data_path)
-        entry = spark.createDataFrame(
-            [(source_file, data_path, dt.datetime.now().replace(microsecond=0))], MANIFEST_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
+    size = -(-len(pending) // WAVES)
+    for wave in (pending[at:at + size] for at in range(0, len(pending), size)):
+        chosen = spark.createDataFrame([(f, _folder_name(f)) for f in wave], "source_file string, file string")
+        lines = export.join(F.broadcast(chosen.select("source_file")), "source_file", "left_semi")
+        numbered = nulled_export(lines).join(ids.join(F.broadcast(chosen), "source_file").drop("source_file"), "line_no")
+        raw = stamp_ingestion(repair_literal_columns(numbered, LITERAL_COLUMNS), at).select(*RAW_COLUMNS, "file")
+        attempt = f"{target}/data/attempt={uuid.uuid4().hex[:12]}"
+        raw.hint("rebalance", "file").write.partitionBy("file").parquet(attempt)
+        now = dt.datetime.now().replace(microsecond=0)
+        entries = [(f, f"{attempt}/file={_folder_name(f)}", now) for f in wave]
+        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
     return read_loaded(spark, target)
