@@ -3,7 +3,10 @@
 A source whose target exceeds its size is taken whole as often as it fits, and
 the rest of its target is sampled: every document draws an exponential key
 divided by its quality weight, and documents are taken from the lowest key up
-until their words fill what is left.
+until one has more words than are still missing. Documents that long are passed over, and
+the same goes on with the others until none fits. Each such pass is told by two
+numbers, how many words were missing and the key it stopped at, so a few numbers for each
+source say which documents are sampled.
 """
 
 from __future__ import annotations
@@ -28,10 +31,10 @@ def n_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def markup_weight(text: str, size: str) -> Column:
+def markup_weight(text: str, size: Column) -> Column:
     """Quality weight between 0 and 1, falling with the number of markup characters per word."""
     markup = F.coalesce(F.regexp_count(text, F.lit(MARKUP)), F.lit(0))
-    return 1 / (1 + 4 * markup / F.greatest(F.col(size), F.lit(1)))
+    return 1 / (1 + 4 * markup / F.greatest(size, F.lit(1)))
 
 
 def source_targets(rows: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
@@ -65,48 +68,87 @@ def _source_key(source_col: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(">")).alias("__source")
 
 
-def _draw(id_col: str, text_col: str, size: str, seed: int) -> Column:
+def _draw(id_col: str, weight: Column, seed: int) -> Column:
     """A document's exponential key: the lower, the earlier it is sampled."""
-    return -F.log(uniform(F.col(id_col), F.lit(seed))) / markup_weight(text_col, size)
+    return -F.log(uniform(F.col(id_col), F.lit(seed))) / weight
+
+
+def _sampled(size: Column | str, draw: Column | str) -> Column:
+    """Whether any pass over the document's source takes it."""
+    size, draw = (F.col(c) if isinstance(c, str) else c for c in (size, draw))
+    return (size > 0) & F.exists("passes", lambda p: (size <= p["missing"]) & (draw < p["stop"]))
+
+
+def sampling_passes(rows: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
+    """``targets`` with each source's complete ``epochs`` and the ``passes`` that sample the rest of its target."""
+    epochs = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs))).otherwise(0)
+    rest = F.when(F.col("epochs") < max_epochs, F.col("target") - F.col("epochs") * F.col("source_size")).otherwise(0.0)
+    mean = rows.groupBy("__source").agg(F.avg("draw").alias("mean"))
+    sources = stored(targets.join(mean, "__source").withColumn("epochs", epochs.cast("int")).withColumn("missing", rest).withColumn(
+        "passes", F.array().cast("array<struct<missing: double, stop: double>>")))
+    while True:
+        fitting = stored(rows.join(broadcast_if_bounded(sources.select("__source", "missing", "mean", "passes")), "__source").filter(
+            (F.col("size") <= F.col("missing")) & (F.col("size") > 0) & ~_sampled("size", "draw")).drop("passes"))
+        if fitting.isEmpty():
+            return sources.drop("missing", "mean")
+        # Draws are spread evenly over the buckets of a source, whatever its weights.
+        bucket = F.floor((1 - F.exp(-F.col("draw") / F.col("mean"))) * BUCKETS)
+        placed = running_total(fitting, "__source", bucket, ["draw", "size"], "size", "before")
+        too_long = F.col("before") + F.col("size") > F.col("missing")
+        ended = placed.groupBy("__source").agg(
+            F.min(F.when(too_long, F.struct("draw", "before"))).alias("end"), F.sum("size").alias("all"))
+        one = F.struct(F.col("missing"), F.coalesce("end.draw", F.lit(float("inf"))).alias("stop"))
+        sources = stored(sources.join(ended, "__source", "left").withColumn(
+            "passes", F.when(F.col("all").isNull(), F.col("passes")).otherwise(F.concat("passes", F.array(one)))).withColumn(
+            "missing", F.col("missing") - F.coalesce("end.before", "all", F.lit(0))).drop("end", "all"))
+
+
+def _passes(docs: DataFrame, weights: Sequence[float], max_epochs: int, id_col: str, text_col: str, source_col: str,
+            weight: Column | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes and draws, and the decision on their sources."""
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), _source_key(source_col), n_words(text_col).alias("size"),
+                        (_weight(weight, text_col)).alias("weight"))
+    rows = stored(sized.select("id", "source", "__source", "size", _draw("id", F.col("weight"), seed).alias("draw")))
+    return rows, sampling_passes(rows.select("__source", "size", "draw"), source_targets(rows, weights, max_epochs), max_epochs)
+
+
+def _weight(weight: Column | None, text_col: str) -> Column:
+    return markup_weight(text_col, n_words(text_col)) if weight is None else weight
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                  seed: int = 0) -> DataFrame:
+                  weight: Column | None = None, seed: int = 0) -> DataFrame:
     """Per document: id, source, ``size`` in words, source totals, and how often the mix takes it.
 
     It is taken once in each of the source's complete ``epochs`` and once more
     if ``sampled``; ``taken`` is the words of all these copies. Only whole
-    documents are taken, the last one of a source if that brings the source
-    nearer to its target. The draw is fixed by the id and ``seed``, so reruns
+    documents are taken, and sampling ends when every document left out is longer
+    than what its source still lacks. ``weight`` (above 0) says how readily a
+    document is sampled; by default it falls with the share of markup. The draw
+    is fixed by the id and ``seed``, so reruns
     agree. A null text has no words, and a text without words is never
     sampled; documents with a null source form one source, sorted last.
-    Repeated rows are taken each by themselves. Other columns are left out.
+    Repeated rows are taken or left together. Other columns are left out.
     """
-    sized = docs.select(id_col, source_col, text_col, _source_key(source_col), n_words(text_col).alias("size"))
-    rows = stored(sized.select(id_col, source_col, "__source", "size", _draw(id_col, text_col, "size", seed).alias("draw")))
-    bucket = F.floor((1 - F.exp(-F.col("draw"))) * BUCKETS)
-    placed = running_total(rows, "__source", bucket, ["draw", id_col, "size"], "size", "__before")
-    mixed = placed.join(source_targets(rows, weights, max_epochs), "__source")
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    return mixed.withColumn("epochs", F.least(epochs, F.lit(max_epochs)).cast("int")).withColumn(
-        "sampled", (F.col("epochs") < max_epochs) & (F.col("size") > 0) & (F.col("__before") + F.col("size") / 2 <= rest)
-    ).select(id_col, source_col, "size", "source_size", "target", "epochs", "sampled", "draw",
-             (F.col("size") * (F.col("epochs") + F.col("sampled").cast("int"))).alias("taken"))
-
-
-def mixed_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                 seed: int = 0, **options: object) -> DataFrame:
+    rows, sources = _passes(docs, weights, max_epochs, id_col, text_col, source_col, weight, seed)
+    return rows.join(broadcast_if_bounded(sources), "__source").withColumn("sampled", _sampled("size", "draw")).select(
+        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "epochs", "sampled",
+        (F.col("size") * (F.col("epochs") + F.col("sampled").cast("int"))).alias("taken"))
+
+
+def mixed_corpus(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS,
+                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                 weight: Column | None = None, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix_documents` takes it.
 
-    Sampling takes the lowest draws of a source, so one row per source tells
-    where it stops, and the texts are not shuffled. Columns stay as they are.
+    The passes of a source say which documents it samples, so the texts are
+    not shuffled. Columns stay as they are.
     """
-    mixed = mix_documents(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options)
-    stops = stored(mixed.groupBy(_source_key(source_col)).agg(
-        F.max("epochs").alias("__epochs"), F.max(F.when(F.col("sampled"), F.col("draw"))).alias("__stop")))
-    sized = docs.select("*", _source_key(source_col), F.struct(n_words(text_col).alias("size")).alias("__n"))
-    copies = F.col("__epochs") + F.coalesce((F.col("__n.size") > 0) & (_draw(id_col, text_col, "__n.size", seed) <= F.col("__stop")), F.lit(False)).cast("int")
-    return sized.join(broadcast_if_bounded(stops), "__source").withColumn(
-        "__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)
+    _, sources = _passes(docs, weights, max_epochs, id_col, text_col, source_col, weight, seed)
+    decided = sources.select("__source", F.col("epochs").alias("__epochs"), "passes")
+    sized = docs.select(F.struct(*docs.columns).alias("__row"), _source_key(source_col), n_words(text_col).alias("__size"),
+                        _draw(id_col, _weight(weight, text_col), seed).alias("__draw"))
+    copies = F.col("__epochs") + _sampled("__size", "__draw").cast("int")
+    return sized.join(broadcast_if_bounded(decided), "__source").withColumn(
+        "__copy", F.explode(F.array_repeat(F.lit(0), copies))).select("__row.*")

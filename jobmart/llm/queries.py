@@ -7,6 +7,7 @@ source, n_chars), ``labels`` (doc_id, quality, toxic) and ``embeddings``
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from jobmart.llm import host_rules, jaccard_join, license_scan, mixing, packing, quality_model, repeated_passages, sharding, source_divergence, surrogates, tokens, vector_search
 from jobmart.sources.files import read_table
 
+log = logging.getLogger("jobmart")
+
 N_SHARDS = 16
 SEQUENCE_LENGTH = 2048
 
@@ -80,7 +83,10 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key() -> str:
     """The secret that fixes surrogates, from ``SURROGATE_KEY``; without it they can be guessed."""
-    return os.environ.get("SURROGATE_KEY", "")
+    key = os.environ.get("SURROGATE_KEY", "")
+    if not key:
+        log.warning("SURROGATE_KEY is not set: anyone can recompute the surrogates")
+    return key
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

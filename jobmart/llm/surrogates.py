@@ -9,7 +9,8 @@ surrogates are built from a hash; before any text is changed, the values of the
 whole corpus are checked for shared surrogates, and if there are any, all are
 drawn anew and longer.
 
-Detected are e-mail addresses, names after a title, secrets after a word such as
+Detected are e-mail addresses, names after a title and every other mention of
+their parts in the same text, secrets after a word such as
 ``token``, long hexadecimal strings, IPv4 and IPv6 addresses, IBANs in one piece or
 in groups of four, card numbers in one piece or grouped 4-4-4-4, 4-6-5 or 4-6-4,
 phone numbers, and identity numbers written 3-2-4.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.expressions import let
+from jobmart.llm.storage import stored
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Κυρία"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Κύριος"
@@ -40,7 +42,7 @@ IBAN = "|".join(rf"(?:{countries})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" +
                 for n, countries in IBAN_LENGTHS.items())
 
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,3}}",
     "secret": SECRET + r"[\p{L}\p{N}+/_=.-]{8,}",
     "hex": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
@@ -56,6 +58,8 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"\1", r"[ -]")
 # Country calling codes by their first digits; all others have three digits.
 CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Where a word begins or ends; names may hold hyphens.
+NAME_EDGE = r"(?<=[\p{L}-])(?![\p{L}-])|(?<![\p{L}-])(?=[\p{L}-])"
 # No pattern matches a text with neither one of these characters nor a title.
 MARKS = r"[@=:\d]"
 TITLES = [*FEMALE.split("|"), *MALE.split("|"), "Dr", "Prof"]
@@ -216,7 +220,7 @@ def _found(text: Column) -> Column:
 
 def collision_free(docs: DataFrame, key: str, text_col: str = "text") -> Surrogates:
     """The first draw in which no two values of the corpus share a surrogate and none keeps its own."""
-    values = docs.select(F.explode(_found(F.col(text_col))).alias("value")).distinct()
+    values = stored(docs.select(F.explode(_found(F.col(text_col))).alias("value")).distinct())
     for attempt in count():
         drawn = Surrogates(key, attempt)
         pairs = values.select(F.lower("value").alias("value"), F.lower(drawn.of(F.col("value"))).alias("surrogate")).distinct()
@@ -225,6 +229,13 @@ def collision_free(docs: DataFrame, key: str, text_col: str = "text") -> Surroga
             return drawn
 
 
+def mentions(text: Column, known: Column) -> Column:
+    """``text`` with the words that are one of the ``known`` names replaced as they were there."""
+    replaced = F.transform(F.split(text, NAME_EDGE, -1), lambda word: F.coalesce(
+        F.get(known["new"], (F.array_position(known["old"], word) - 1).cast("int")), word))
+    return F.when(F.size(known["old"]) > 0, F.array_join(replaced, "")).otherwise(text)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text and the number of values replaced in ``n_replaced``.
 
@@ -235,9 +246,14 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     text = F.col(text_col)
 
     def rewritten(found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, ANY, -1), F.transform(found, drawn.of),
-                            lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
-        return F.struct(F.size(found).alias("n"), F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"))
+        def joined(new: Column) -> Column:
+            persons = F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda p: F.regexp_like(p["old"], F.lit(f"^(?:{PATTERNS['person']})$")))
+            names = lambda side: F.flatten(F.transform(persons, lambda p: F.slice(F.split(p[side], " "), 2, 9)))
+            return let(F.struct(names("old").alias("old"), names("new").alias("new")), lambda known: F.array_join(F.zip_with(
+                F.split(text, ANY, -1), new, lambda between, v: F.concat(mentions(between, known), F.coalesce(v, F.lit("")))), ""))
+
+        return F.struct(F.size(found).alias("n"), F.when(
+            F.size(found) > 0, let(F.transform(found, drawn.of), joined)).otherwise(text).alias("text"))
 
     changed = docs.withColumn("__changed", let(_found(text), rewritten))
     return changed.withColumns({text_col: F.col("__changed.text"), "n_replaced": F.col("__changed.n")}).drop("__changed")

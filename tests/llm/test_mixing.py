@@ -49,3 +49,17 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted(map(str, mix_documents(odd_docs).collect())) == sorted(map(str, result))
     assert mixed_corpus(odd_docs).columns == odd_docs.columns
     assert mix_documents(no_docs).count() == mixed_corpus(no_docs).count() == 0
+
+
+def test_documents_too_long_for_the_rest_are_passed_over(spark):
+    """One source has three documents longer than its whole target and many short ones."""
+    made = [(k, "w " * 20_000, "a") for k in range(3)] + [(k, "w " * (50 + k % 50), "a") for k in range(10, 150)]
+    made += [(k, "w " * 100, "b") for k in range(1000, 1100)]
+    for seed in range(3):
+        docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+        mixed = mix_documents(docs, weights=(1, 3), seed=seed).collect()
+        of_a = [r for r in mixed if r.source == "a"]
+        rest = of_a[0].target - of_a[0].epochs * of_a[0].source_size - sum(r["size"] for r in of_a if r.sampled)
+        assert 0 <= rest <= min([r["size"] for r in of_a if not r.sampled])
+        copies = {r.doc_id: r["count"] for r in mixed_corpus(docs, weights=(1, 3), seed=seed).groupBy("doc_id").count().collect()}
+        assert copies == {r.doc_id: r.epochs + r.sampled for r in mixed if r.epochs + r.sampled}

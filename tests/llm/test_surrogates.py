@@ -74,3 +74,18 @@ def test_odd_rows(odd_docs, no_docs):
     assert set(rows.columns) == set(odd_docs.columns)
     assert sorted(str(r.text) for r in rows.collect()) == sorted(str(r.text) for r in odd_docs.collect())
     assert replace_personal_data(no_docs, "k").count() == 0
+
+
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # Made-up names.
+    texts = [(1, "Mr. John Smith came. Smith said hello. John left, Smithers stayed."), (2, "Smith alone is a trade.")]
+    rows = replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    given, surname = re.match(r"Mr\. (\w+) (\w+) came", rows[0].text).groups()
+    assert rows[0].text == f"Mr. {given} {surname} came. {surname} said hello. {given} left, Smithers stayed."
+    assert given != "John" and surname != "Smith" and rows[1].text == texts[1][1]
+
+
+def test_a_very_long_address_is_replaced(spark):
+    long = "x@" + ".".join(["a"] * 20_000)
+    row = replace_personal_data(spark.createDataFrame([(1, f"to {long} now")], "doc_id long, text string"), "k").first()
+    assert row.n_replaced == 1 and "a.a" not in row.text and row.text.startswith("to ") and row.text.endswith(" now")
