@@ -12,6 +12,9 @@ indexed together with its successor and with every successor that lacks one
 shingle: more entries where a plain one would cost many false candidates, and
 no pair is lost.
 
+Sets that only share a passage meet in an entry too. Short sketches rule most of
+them out before any set is sent.
+
 Candidates are not compared in pairs at first. Every member of an index entry is
 compared with the entry's smallest set, which connects most of what belongs
 together. Where an entry's members still lie in several components, they are
@@ -39,6 +42,7 @@ MAX_KNOWN_WORDS = 250_000
 # Most sets and differing shingles that a block of comparisons holds on either side, about.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
+SKETCH_BITS = 1024
 
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -120,13 +124,21 @@ class Likeness:
                 entries.append(_mixed(_mixed(plain[i] + (content[after] - lacking)) ^ _SALTS[1]))
         return np.unique(np.concatenate(entries)).view(np.int64)
 
+    def sketch(self, shingles: np.ndarray) -> np.ndarray:
+        """For each part of the universe, whether the set holds an odd number of its shingles, as bits.
+
+        Two sketches differ in no more bits than their sets differ in shingles.
+        """
+        odd = np.bincount((shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+        return np.packbits(odd.astype(bool)).view(np.int64)
+
     def near(self, n_apart, sizes):
         """Whether sets are alike that differ in ``n_apart`` shingles and have ``sizes`` together; numbers, arrays or columns."""
         return self.apart.denominator * n_apart <= self.apart.numerator * sizes
 
 
 INDEXED = StructType([StructField("n_shingles", LongType()), StructField("digest", BinaryType()),
-                      StructField("entries", ArrayType(LongType()))])
+                      StructField("entries", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))])
 
 
 def _indexed(text: str, likeness: Likeness) -> Column:
@@ -135,7 +147,7 @@ def _indexed(text: str, likeness: Likeness) -> Column:
     def indexed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[bytes] = set()
         for batch in texts:
-            sizes, digests, entries = [], [], []
+            sizes, digests, entries, sketches = [], [], [], []
             for text in batch.cast(pa.binary()).to_pylist():
                 shingles = likeness.shingle_set(text)
                 digest = blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
@@ -144,10 +156,11 @@ def _indexed(text: str, likeness: Likeness) -> Column:
                 sizes.append(len(shingles))
                 digests.append(digest)
                 entries.append(likeness.signatures(shingles) if new else np.zeros(0, np.int64))
+                sketches.append(likeness.sketch(shingles) if new else None)
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *entries]))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-                                             names=["n_shingles", "digest", "entries"])
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists,
+                                              pa.array(sketches, pa.list_(pa.int64()))], names=[f.name for f in INDEXED])
 
     return indexed(text)
 
@@ -210,6 +223,42 @@ def connections(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, apar
                     yield int(ids[i]), int(ids[j])
 
 
+def _cells(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """``rows`` of each ``a`` in ``split``, dealt to cells so that every two of them meet in one."""
+    own = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
+    return rows.join(split, "a").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+
+
+def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs (a, b) of an entry's smallest set and another one, without sets that are like none of the entry.
+
+    Sketches rule out a likeness for certain, and cost little to send. Most
+    sets that merely share a passage are ruled out here.
+    """
+    side = lambda name: sketches.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
+    bits = F.aggregate(F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    judged = stored(members.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", "n_b", "s_b", likeness.near(bits, F.col("n_a") + F.col("n_b")).alias("near")))
+    split = judged.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("near")).alias("far")).filter("n > 1 and far > 0").select(
+        "a", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+
+    def alike(cell: pa.Table) -> pa.Table:
+        ids, sizes, near = (cell.column(c).to_numpy() for c in ("b", "n_b", "near"))
+        sketch = np.array(cell.column("s_b").to_pylist(), np.int64).view(np.uint64)
+        found = np.zeros(len(ids), bool)
+        for i in np.flatnonzero(~near):
+            partners = likeness.near(np.bitwise_count(sketch ^ sketch[i]).sum(axis=1, dtype=np.int64), sizes + sizes[i])
+            partners[i] = False
+            found |= partners
+            found[i] |= partners.any()
+        return pa.table([cell.column("a").filter(pa.array(found)), pa.array(ids[found])], names=["a", "b"])
+
+    others = _cells(judged, split).groupBy("a", "x", "y").applyInArrow(alike, "a bigint, b bigint")
+    return stored(judged.filter("near").select("a", "b").union(others).distinct())
+
+
 def links_across(starred: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between members of one smallest set that lie in different components."""
     placed = stored(starred.join(components.withColumnRenamed("id", "b"), "b", "left").select(
@@ -217,18 +266,13 @@ def links_across(starred: DataFrame, components: DataFrame, likeness: Likeness)
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.size("apart")) / BLOCK_SHINGLES)).cast("int")
     split = placed.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                     blocks.alias("blocks")).filter("least < most").select("a", "blocks")
-    own = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
-    cells = placed.join(split, "a").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
     def connect(members: pa.Table) -> pa.Table:
         ids, sizes, components = (members.column(c).to_numpy() for c in ("b", "n_b", "component"))
         apart = [np.asarray(d, np.int64) for d in members.column("apart").to_pylist()]
         found = list(connections(ids, sizes, components, apart, likeness))
         return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    return cells.groupBy("a", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).applyInArrow(
-        connect, "a bigint, b bigint")
+    return _cells(placed, split).groupBy("a", "x", "y").applyInArrow(connect, "a bigint, b bigint")
 
 
 def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_col: str = "doc_id",
@@ -255,7 +299,8 @@ def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_
     entries = distinct.select(F.explode("entries").alias("entry"), "n_shingles", F.coalesce("first", "id").alias("id"))
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
-    starred = compare_with_smallest(docs, members, likeness, id_col, text_col)
+    sketches = distinct.select(F.coalesce("first", "id").alias("id"), "n_shingles", "sketch")
+    starred = compare_with_smallest(docs, possible_members(members, sketches, likeness), likeness, id_col, text_col)
 
     def components(links: DataFrame) -> DataFrame:
         ids = links.select(F.explode(F.array("a", "b")).alias("id"))
