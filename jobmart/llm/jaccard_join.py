@@ -15,10 +15,10 @@ no pair is lost.
 Sets that only share a passage meet in an entry too. Short sketches rule most of
 them out before any set is sent.
 
-Candidates are not compared in pairs at first. Every member of an index entry is
-compared with the entry's smallest set, which connects most of what belongs
-together. Where an entry's members still lie in several components, they are
-compared by what they do not share with that smallest set, which is little for
+Candidates are not compared in pairs at first. Every set is compared with the smallest
+one of an entry, which connects most of what belongs together. Where an
+entry's members still lie in several components, all are compared with its smallest set, and then
+with each other by what they do not share with that smallest set, which is little for
 near copies, in blocks of bounded size; only new connections leave a block.
 """
 
@@ -190,8 +190,7 @@ def _compared(a: pa.Array, b: pa.Array) -> pa.Array:
 def compare_with_smallest(docs: DataFrame, pairs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> DataFrame:
     """The pairs (a, b) of ids with their sets' sizes, the shingles of one alone, and whether they are ``linked``."""
     needed = broadcast_if_bounded(pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct())
-    sets = stored(docs.select(F.col(id_col).alias("__id"), text_col).join(needed, "__id").select(
-        "__id", _shingles(text_col, likeness).alias("s")))
+    sets = docs.select(F.col(id_col).alias("__id"), text_col).join(needed, "__id").select("__id", _shingles(text_col, likeness).alias("s"))
     side = lambda name: sets.select(F.col("__id").alias(name), F.col("s").alias(f"s{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return stored(both.select("a", "b", _compared("sa", "sb").alias("x")).select(
@@ -300,16 +299,28 @@ def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
     sketches = distinct.select(F.coalesce("first", "id").alias("id"), "n_shingles", "sketch")
-    starred = compare_with_smallest(docs, possible_members(members, sketches, likeness), likeness, id_col, text_col)
+    members = possible_members(members, sketches, likeness)
 
     def components(links: DataFrame) -> DataFrame:
         ids = links.select(F.explode(F.array("a", "b")).alias("id"))
         return stored(connected_components(ids, links, "id", "a", "b"))
 
-    links = starred.filter("linked").select("a", "b")
+    # One comparison for each set connects most of what belongs together.
+    first = members.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = compare_with_smallest(docs, first, likeness, id_col, text_col).filter("linked").select("a", "b")
     found = components(links)
-    more = stored(links_across(starred, found, likeness))
-    if not more.isEmpty():
-        found = components(links.union(more))
+    # Only entries whose sets lie in several components need more.
+    component = lambda side: found.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
+    placed = members.join(component("a"), "a", "left").join(component("b"), "b", "left").select(
+        "a", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
+    open_entries = placed.groupBy("a").agg(F.min(F.least("of_a", "of_b")).alias("least"), F.max(F.greatest("of_a", "of_b")).alias("most"))
+    rest = stored(members.join(open_entries.filter("least < most").select("a"), "a"))
+    if not rest.isEmpty():
+        starred = compare_with_smallest(docs, rest, likeness, id_col, text_col)
+        links = links.union(starred.filter("linked").select("a", "b"))
+        found = components(links)
+        more = stored(links_across(starred, found, likeness))
+        if not more.isEmpty():
+            found = components(links.union(more))
     return named.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"))
