@@ -128,8 +128,11 @@ class Likeness:
         """For each part of the universe, whether the set holds an odd number of its shingles, as bits.
 
         Two sketches differ in no more bits than their sets differ in shingles.
+        There are about as many parts as shingles; a sketch whose halves are
+        combined is the one with half as many parts.
         """
-        odd = np.bincount((shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+        parts = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+        odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
         return np.packbits(odd.astype(bool)).view(np.int64)
 
     def near(self, n_apart, sizes):
@@ -237,21 +240,37 @@ def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness
     sets that merely share a passage are ruled out here.
     """
     side = lambda name: sketches.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
-    bits = F.aggregate(F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    parts = F.least(F.size("s_a"), F.size("s_b"))
+    differ = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda s: F.when(F.size(s) > parts, F.zip_with(F.slice(s, 1, parts), F.slice(s, parts + 1, parts), differ)).otherwise(F.col(s))
+    bits = F.aggregate(F.zip_with(folded("s_a"), folded("s_b"), differ), F.lit(0), lambda total, n: total + F.bit_count(n))
+    both = F.col("n_a") + F.col("n_b")
+    # Sets of similar size have sketches of the same length or twice that.
+    near = F.when(likeness.near(F.abs(F.col("n_a") - F.col("n_b")), both), likeness.near(bits, both)).otherwise(False)
     judged = stored(members.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "n_b", "s_b", likeness.near(bits, F.col("n_a") + F.col("n_b")).alias("near")))
+        "a", "b", "n_b", "s_b", near.alias("near")))
     split = judged.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("near")).alias("far")).filter("n > 1 and far > 0").select(
         "a", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
 
     def alike(cell: pa.Table) -> pa.Table:
         ids, sizes, near = (cell.column(c).to_numpy() for c in ("b", "n_b", "near"))
-        sketch = np.array(cell.column("s_b").to_pylist(), np.int64).view(np.uint64)
+        sketches = [np.asarray(s, np.int64).view(np.uint64) for s in cell.column("s_b").to_pylist()]
+        lengths = np.array([len(s) for s in sketches])
         found = np.zeros(len(ids), bool)
-        for i in np.flatnonzero(~near):
-            partners = likeness.near(np.bitwise_count(sketch ^ sketch[i]).sum(axis=1, dtype=np.int64), sizes + sizes[i])
-            partners[i] = False
-            found |= partners
-            found[i] |= partners.any()
+        for parts in np.unique(lengths):
+            # Pairs whose shorter sketch has this length.
+            rows = np.flatnonzero((lengths == parts) | (lengths == 2 * parts))
+            folded = np.stack([sketches[i] if lengths[i] == parts else sketches[i][:parts] ^ sketches[i][parts:] for i in rows])
+            for k in np.flatnonzero(~near[rows]):
+                i = rows[k]
+                others = (lengths[rows] == parts) if lengths[i] > parts else np.ones(len(rows), bool)
+                others[k] = False
+                others &= likeness.near(np.abs(sizes[rows] - sizes[i]), sizes[rows] + sizes[i])
+                at = np.flatnonzero(others)
+                differing = np.bitwise_count(folded[at] ^ folded[k]).sum(axis=1, dtype=np.int64)
+                partners = rows[at[likeness.near(differing, sizes[rows[at]] + sizes[i])]]
+                found[partners] = True
+                found[i] |= len(partners) > 0
         return pa.table([cell.column("a").filter(pa.array(found)), pa.array(ids[found])], names=["a", "b"])
 
     others = _cells(judged, split).groupBy("a", "x", "y").applyInArrow(alike, "a bigint, b bigint")

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import defaultdict
 from itertools import combinations
@@ -85,3 +86,15 @@ def test_odd_rows(odd_docs, no_docs):
     assert rows[1] == (1, 10, 1) and rows[5] == (5, 1, 5)
     assert [rows[k] for k in (2, 3, 4)] == [(2, 0, 2), (3, 0, 3), (4, 0, 4)]
     assert near_duplicate_components(no_docs, 3, 0.9).count() == 0
+
+
+def test_long_texts_of_every_length_are_linked(spark):
+    """Sets around the sizes at which sketches get longer."""
+    rng = random.Random(11)
+    texts = []
+    for size in (900, 1020, 1100, 2040, 2100, 4500):
+        words = [str(rng.randrange(10**6)) for _ in range(size)]
+        texts += [" ".join(words), " ".join(words[:-size // 12]), " ".join(words[size // 3:]), " ".join(words + ["x"] * 1 + words[:40])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_components(docs, 5, 0.8).collect()}
+    assert found == {k: k if k % 4 == 2 else k - k % 4 for k in range(len(texts))}
