@@ -17,7 +17,8 @@ them out before any set is sent.
 
 Candidates are not compared in pairs at first. Every set is compared with the smallest
 one of an entry, which connects most of what belongs together. Where an
-entry's members still lie in several components, all are compared with its smallest set, and then
+entry's members still lie in several components, those whose sketches allow a link to another
+component are compared with its smallest set, and then
 with each other by what they do not share with that smallest set, which is little for
 near copies, in blocks of bounded size; only new connections leave a block.
 """
@@ -43,6 +44,8 @@ MAX_KNOWN_WORDS = 250_000
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
 SKETCH_BITS = 1024
+# Other meeting places of a set that are sent along with it; more of them only save work.
+KNOWN_PLACES = 16
 
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -237,7 +240,9 @@ def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness
     """The pairs (a, b) of an entry's smallest set and another one, without sets that are like none of the entry.
 
     Sketches rule out a likeness for certain, and cost little to send. Most
-    sets that merely share a passage are ruled out here.
+    sets that merely share a passage are ruled out here. Sets known to be of one
+    component (``of_a``, ``of_b``) need no link between them, so only likenesses to other components count.
+    Two sets often meet in several entries; what is known to meet under a smaller ``a`` too is left to that one.
     """
     side = lambda name: sketches.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
     parts = F.least(F.size("s_a"), F.size("s_b"))
@@ -247,15 +252,22 @@ def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness
     both = F.col("n_a") + F.col("n_b")
     # Sets of similar size have sketches of the same length or twice that.
     near = F.when(likeness.near(F.abs(F.col("n_a") - F.col("n_b")), both), likeness.near(bits, both)).otherwise(False)
-    judged = stored(members.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "n_b", "s_b", near.alias("near")))
+    apart = F.col("of_a") != F.col("of_b")
+    places = members.groupBy("b").agg(F.slice(F.sort_array(F.collect_set("a")), 1, KNOWN_PLACES).alias("places"))
+    judged = stored(members.join(side("a"), "a").join(side("b").join(places, "b"), "b").select(
+        "a", "b", "of_b", "n_b", "s_b", F.filter("places", lambda p: p < F.col("a")).alias("places"), (apart & near).alias("near")))
     split = judged.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("near")).alias("far")).filter("n > 1 and far > 0").select(
         "a", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
 
     def alike(cell: pa.Table) -> pa.Table:
-        ids, sizes, near = (cell.column(c).to_numpy() for c in ("b", "n_b", "near"))
+        ids, sizes, near, components = (cell.column(c).to_numpy() for c in ("b", "n_b", "near", "of_b"))
         sketches = [np.asarray(s, np.int64).view(np.uint64) for s in cell.column("s_b").to_pylist()]
         lengths = np.array([len(s) for s in sketches])
+        # Short lists are filled up with this entry's smallest set, which no list of smaller ones holds.
+        places = np.full((len(ids), KNOWN_PLACES), cell.column("a")[0].as_py())
+        smaller = cell.column("places").to_pylist()
+        for i, known in enumerate(smaller):
+            places[i, :len(known)] = known
         found = np.zeros(len(ids), bool)
         for parts in np.unique(lengths):
             # Pairs whose shorter sketch has this length.
@@ -264,11 +276,12 @@ def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness
             for k in np.flatnonzero(~near[rows]):
                 i = rows[k]
                 others = (lengths[rows] == parts) if lengths[i] > parts else np.ones(len(rows), bool)
-                others[k] = False
+                others &= components[rows] != components[i]
                 others &= likeness.near(np.abs(sizes[rows] - sizes[i]), sizes[rows] + sizes[i])
                 at = np.flatnonzero(others)
                 differing = np.bitwise_count(folded[at] ^ folded[k]).sum(axis=1, dtype=np.int64)
                 partners = rows[at[likeness.near(differing, sizes[rows[at]] + sizes[i])]]
+                partners = partners[~np.isin(places[partners], smaller[i]).any(axis=1)]
                 found[partners] = True
                 found[i] |= len(partners) > 0
         return pa.table([cell.column("a").filter(pa.array(found)), pa.array(ids[found])], names=["a", "b"])
@@ -279,8 +292,8 @@ def possible_members(members: DataFrame, sketches: DataFrame, likeness: Likeness
 
 def links_across(starred: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between members of one smallest set that lie in different components."""
-    placed = stored(starred.join(components.withColumnRenamed("id", "b"), "b", "left").select(
-        "a", "b", "n_b", "apart", F.coalesce("component", "b").alias("component")))
+    placed = starred.join(broadcast_if_bounded(components.withColumnRenamed("id", "b")), "b", "left").select(
+        "a", "b", "n_b", "apart", F.coalesce("component", "b").alias("component"))
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.size("apart")) / BLOCK_SHINGLES)).cast("int")
     split = placed.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                     blocks.alias("blocks")).filter("least < most").select("a", "blocks")
@@ -318,7 +331,8 @@ def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
     sketches = distinct.select(F.coalesce("first", "id").alias("id"), "n_shingles", "sketch")
-    members = possible_members(members, sketches, likeness)
+    alone = members.select("a", "b", F.col("a").alias("of_a"), F.col("b").alias("of_b"))
+    members = possible_members(alone, sketches, likeness)
 
     def components(links: DataFrame) -> DataFrame:
         ids = links.select(F.explode(F.array("a", "b")).alias("id"))
@@ -331,9 +345,9 @@ def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_
     # Only entries whose sets lie in several components need more.
     component = lambda side: found.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
     placed = members.join(component("a"), "a", "left").join(component("b"), "b", "left").select(
-        "a", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
+        "a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
     open_entries = placed.groupBy("a").agg(F.min(F.least("of_a", "of_b")).alias("least"), F.max(F.greatest("of_a", "of_b")).alias("most"))
-    rest = stored(members.join(open_entries.filter("least < most").select("a"), "a"))
+    rest = possible_members(placed.join(open_entries.filter("least < most").select("a"), "a"), sketches, likeness)
     if not rest.isEmpty():
         starred = compare_with_smallest(docs, rest, likeness, id_col, text_col)
         links = links.union(starred.filter("linked").select("a", "b"))
