@@ -5,6 +5,10 @@ and ``accepted_values`` (``{folder}/{name}.parquet``). Every job returns a
 DataFrame; jobs that write tables return what they read back. They write under
 ``root`` where it is given, replacing or resuming what an earlier run left
 there, and else in a fresh folder under the session's shared checkpoint folder.
+
+Jobs that only ask questions of the models take ``root`` too: there it names a
+warehouse that ``build_warehouse`` stored earlier. They then read its tables and leave the
+export alone. Without it they derive the models from the export.
 """
 
 from __future__ import annotations
@@ -28,16 +32,20 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_export")
 
 
-def _models(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
-    """The warehouse models over raw and staging tables stored once in a fresh folder."""
+def _models(spark: SparkSession, data_dir: str, root: str | None = None) -> wh_plans.Warehouse:
+    """The models stored under ``root``, or those over a staging table stored once in a fresh folder."""
+    if root is not None:
+        return wh_plans.stored_warehouse(root, spark)
     return wh_plans.stored_models(_export(spark, data_dir), work_dir(spark, "models"), DEFAULT_LOAD_TIME)
 
 
-def _plans(spark: SparkSession, data_dir: str) -> wh_plans.Warehouse:
-    """The warehouse models as plans over the export, for jobs that read staging once.
+def _plans(spark: SparkSession, data_dir: str, root: str | None = None) -> wh_plans.Warehouse:
+    """The models stored under ``root``, or plans over the export, for jobs that read staging once.
 
     Nothing is stored, so only the columns a job needs are read and typed.
     """
+    if root is not None:
+        return wh_plans.stored_warehouse(root, spark)
     return wh_plans.models_from_export(_export(spark, data_dir), DEFAULT_LOAD_TIME)
 
 
@@ -92,54 +100,54 @@ def cast_failures(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 # --- staging, intermediate, marts --------------------------------------------
 
-def stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Typed, titled postings, one per title, company, posted date and location (lowest id wins)."""
-    return _plans(spark, data_dir).stg_jobs
+    return _plans(spark, data_dir, root).stg_jobs
 
 
-def companies_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_deduped(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Canonical company names with their smallest spelling and posting count; placeholders share one bucket."""
-    return _plans(spark, data_dir).int_companies_deduped
+    return _plans(spark, data_dir, root).int_companies_deduped
 
 
-def locations_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def locations_deduped(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One corrected country per exact location text: ordered text rules first, then the scraper's country."""
-    return _plans(spark, data_dir).int_locations_deduped
+    return _plans(spark, data_dir, root).int_locations_deduped
 
 
-def job_type_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_type_skills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row per posting, skill category and listed skill (trimmed; repeats kept)."""
-    return _plans(spark, data_dir).int_job_type_skills
+    return _plans(spark, data_dir, root).int_job_type_skills
 
 
-def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_companies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Company dimension: canonical name, hashed key, display name and posting count."""
-    return _plans(spark, data_dir).dim_companies
+    return _plans(spark, data_dir, root).dim_companies
 
 
-def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_locations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Location dimension: exact location text, hashed key and corrected country."""
-    return _plans(spark, data_dir).dim_locations
+    return _plans(spark, data_dir, root).dim_locations
 
 
-def dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_skills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Skill dimension: one row per (skill, category) pair seen, with a hashed key."""
-    return _plans(spark, data_dir).dim_skills
+    return _plans(spark, data_dir, root).dim_skills
 
 
-def dim_job_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_job_types(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Junk dimension of observed schedule type and benefit-flag combinations."""
-    return _plans(spark, data_dir).dim_job_types
+    return _plans(spark, data_dir, root).dim_job_types
 
 
-def fact_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_jobs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Posting fact with salaries and nullable company, location and job-type keys."""
-    return _models(spark, data_dir).fact_jobs
+    return _models(spark, data_dir, root).fact_jobs
 
 
-def bridge_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_job_skills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Posting-skill link, one row per listed skill element."""
-    return _models(spark, data_dir).bridge_job_skills
+    return _models(spark, data_dir, root).bridge_job_skills
 
 
 # --- full refresh and checks --------------------------------------------------
@@ -268,185 +276,185 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- star schema and lookups -----------------------------------------------------
 
-def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Calendar attributes of every observed posting date."""
     from jobmart.plans import star
 
-    return star.star_dim_date(_plans(spark, data_dir).stg_jobs)
+    return star.star_dim_date(_plans(spark, data_dir, root).stg_jobs)
 
 
-def star_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_dim_location(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Star-schema location dimension: city, corrected country and remote flag."""
     from jobmart.plans import star
 
-    return star.star_dim_location(_plans(spark, data_dir).int_locations_deduped)
+    return star.star_dim_location(_plans(spark, data_dir, root).int_locations_deduped)
 
 
-def star_dim_job_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_dim_job_attributes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Star-schema junk dimension of the three benefit flags."""
     from jobmart.plans import star
 
-    return star.star_dim_job_attributes(_plans(spark, data_dir).stg_jobs)
+    return star.star_dim_job_attributes(_plans(spark, data_dir, root).stg_jobs)
 
 
-def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_fact_job_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Star-schema posting fact: mart keys, attribute and date keys, salaries, job count 1."""
     from jobmart.plans import marts, star
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     fact = marts.fact_jobs(m.stg_jobs, m.dim_companies, m.dim_locations, m.dim_job_types,
                            carried=[flag for flag, _ in star.ATTRIBUTE_PAIRS])
     return star.star_fact_job_postings(fact, star.star_dim_job_attributes(m.stg_jobs))
 
 
-def postings_with_all_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_with_all_skills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Staged postings whose flat skill list holds both python and sql."""
     from jobmart.plans import star
 
-    return star.postings_with_all_skills(_plans(spark, data_dir).stg_jobs, ("python", "sql"))
+    return star.postings_with_all_skills(_plans(spark, data_dir, root).stg_jobs, ("python", "sql"))
 
 
-def jobs_requiring_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def jobs_requiring_skill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each posting requiring python (any category), once."""
     from jobmart.plans import star
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return star.jobs_requiring_skill(m.fact_jobs, m.bridge_job_skills, m.dim_skills, "python")
 
 
-def skills_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def skills_of_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Skills of the first posting (smallest raw id) that lists at least one skill."""
     from jobmart.functions.keys import surrogate_key
     from jobmart.plans import star
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     first = m.int_job_type_skills.filter(F.col("skill").isNotNull()).agg(F.min("raw_id").alias("raw_id"))
     job_id = first.select(surrogate_key("raw_id")).first()[0]
     return star.skills_of_job(m.bridge_job_skills, m.dim_skills, job_id)
 
 
-def skills_subset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def skills_subset_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flat-list skills that a posting's categorised skill map does not list."""
     from jobmart.plans import star
 
-    return star.skills_subset_check(_plans(spark, data_dir).stg_jobs)
+    return star.skills_subset_check(_plans(spark, data_dir, root).stg_jobs)
 
 
 # --- analytics --------------------------------------------------------------------
 
-def skill_demand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_demand_by_title(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per title family and skill: postings requiring it and their share of the family."""
     from jobmart.plans import analytics
 
-    return analytics.skill_demand_by_title(_models(spark, data_dir).stg_jobs)
+    return analytics.skill_demand_by_title(_models(spark, data_dir, root).stg_jobs)
 
 
-def top_skills_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_skills_per_title(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten most required skills of each title family."""
     from jobmart.plans import analytics
 
-    return analytics.top_skills_per_title(_plans(spark, data_dir).stg_jobs, 10)
+    return analytics.top_skills_per_title(_plans(spark, data_dir, root).stg_jobs, 10)
 
 
-def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_title(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Yearly salary count, average, minimum and maximum per title family."""
     from jobmart.plans import analytics
 
-    return analytics.salary_by_title(_plans(spark, data_dir).stg_jobs)
+    return analytics.salary_by_title(_plans(spark, data_dir, root).stg_jobs)
 
 
-def median_salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_salary_by_skill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Exact median yearly salary of the postings requiring each skill."""
     from jobmart.plans import analytics
 
-    return analytics.median_salary_by_skill(_plans(spark, data_dir).stg_jobs)
+    return analytics.median_salary_by_skill(_plans(spark, data_dir, root).stg_jobs)
 
 
-def remote_share_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def remote_share_by_title(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Share of staged postings per title family that allow work from home."""
     from jobmart.plans import analytics
 
-    return analytics.remote_share_by_title(_plans(spark, data_dir).stg_jobs)
+    return analytics.remote_share_by_title(_plans(spark, data_dir, root).stg_jobs)
 
 
-def postings_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_per_country_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Postings and average yearly salary per corrected country and posting month."""
     from jobmart.plans import analytics
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return analytics.postings_per_country_month(m.fact_jobs, m.dim_locations)
 
 
-def company_postings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_postings_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly posting counts per company."""
     from jobmart.plans import analytics
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return analytics.company_postings_by_month(m.fact_jobs, m.dim_companies)
 
 
-def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_pair_cooccurrence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Postings requiring both skills of each unordered skill pair."""
     from jobmart.plans import analytics
 
-    return analytics.skill_pair_cooccurrence(_plans(spark, data_dir).stg_jobs)
+    return analytics.skill_pair_cooccurrence(_plans(spark, data_dir, root).stg_jobs)
 
 
-def skill_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_share_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly share of postings requiring each skill."""
     from jobmart.plans import analytics
 
-    return analytics.skill_share_by_month(_models(spark, data_dir).stg_jobs)
+    return analytics.skill_share_by_month(_models(spark, data_dir, root).stg_jobs)
 
 
-def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_board_share(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Share and rank of staged postings per job board."""
     from jobmart.plans import analytics
 
-    return analytics.job_board_share(_plans(spark, data_dir).stg_jobs)
+    return analytics.job_board_share(_plans(spark, data_dir, root).stg_jobs)
 
 
-def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimated distinct hiring companies per corrected country (HLL sketches)."""
     from jobmart.plans import analytics
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return analytics.approx_distinct_companies_by_country(m.fact_jobs, m.dim_locations)
 
 
-def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Approximate 25th, 50th and 90th percentile yearly salary per title family."""
     from jobmart.plans import analytics
 
-    return analytics.approx_salary_quantiles_by_title(_plans(spark, data_dir).stg_jobs)
+    return analytics.approx_salary_quantiles_by_title(_plans(spark, data_dir, root).stg_jobs)
 
 
-def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_skills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The twenty most required skills with their posting counts."""
     from jobmart.plans import analytics
 
-    return analytics.approx_top_skills(_plans(spark, data_dir).stg_jobs, 20)
+    return analytics.approx_top_skills(_plans(spark, data_dir, root).stg_jobs, 20)
 
 
-def skill_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_cooccurrence_components(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clusters of skills linked by at least 25 shared postings."""
     from jobmart.plans import skill_graph
 
-    return skill_graph.skill_cooccurrence_components(_models(spark, data_dir).stg_jobs, 25)
+    return skill_graph.skill_cooccurrence_components(_models(spark, data_dir, root).stg_jobs, 25)
 
 
-def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_rank(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """PageRank of skills in the co-occurrence graph weighted by shared postings."""
     from jobmart.plans import skill_graph
 
-    return skill_graph.skill_rank(_models(spark, data_dir).stg_jobs)
+    return skill_graph.skill_rank(_models(spark, data_dir, root).stg_jobs)
 
 
-def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pairs of staged postings that are the same job posted twice within a day."""
     from jobmart.plans import near_duplicates
 
-    return near_duplicates.near_duplicate_postings(_models(spark, data_dir).stg_jobs)
+    return near_duplicates.near_duplicate_postings(_models(spark, data_dir, root).stg_jobs)
 
 
 def posting_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -464,11 +472,11 @@ def posting_cube(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return analytics.posting_cube(*[publish_table(getattr(m, n), root, "marts", n) for n in ("fact_jobs", "dim_locations")])
 
 
-def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_bundles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sets of skills that at least one in a hundred postings require together."""
     from jobmart.plans import analytics
 
-    return analytics.skill_bundles(_models(spark, data_dir).stg_jobs)
+    return analytics.skill_bundles(_models(spark, data_dir, root).stg_jobs)
 
 
 # --- individual check families ----------------------------------------------------
@@ -480,11 +488,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repeated non-NULL values in every column the warehouse declares unique."""
     from jobmart.operators.quality import check_unique as op
 
-    tables = _models(spark, data_dir).tables()
+    tables = _models(spark, data_dir, root).tables()
     parts = []
     for c in wh_plans.WAREHOUSE_CHECKS:
         if c.test == "unique":
@@ -495,22 +503,22 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """NULL counts of every required column, plus the raw title before staging."""
     from jobmart.operators.quality import Check, quality_report
 
     checks = [c for c in wh_plans.WAREHOUSE_CHECKS if c.test == "not_null"]
     checks.append(Check("not_null", "jobs_raw", "job_title"))
-    report = quality_report(_models(spark, data_dir).tables(), checks)
+    report = quality_report(_models(spark, data_dir, root).tables(), checks)
     return report.select("relation", "column_name", F.col("failures").alias("null_rows"))
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Title families and skill categories outside the accepted lists, with counts."""
     from jobmart.operators.quality import check_accepted_values as op
 
     accepted = read_table(spark, data_dir, "accepted_values")
-    tables = _models(spark, data_dir).tables()
+    tables = _models(spark, data_dir, root).tables()
     parts = []
     for c in wh_plans.WAREHOUSE_CHECKS:
         if c.test == "accepted_values":
@@ -521,11 +529,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fact and bridge keys with no parent row, with the number of child rows holding them."""
     from jobmart.operators.quality import orphan_keys
 
-    tables = _models(spark, data_dir).tables()
+    tables = _models(spark, data_dir, root).tables()
     parts = []
     for c in wh_plans.WAREHOUSE_CHECKS:
         if c.test == "relationships":
@@ -624,18 +632,18 @@ def title_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_family_model(lines, accepted).predictions
 
 
-def country_from_location_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_from_location_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A proposed country for locations whose corrected country falls back to the scraper."""
     from jobmart.plans.learning import country_model
 
-    return country_model(_plans(spark, data_dir).stg_jobs).predictions
+    return country_model(_plans(spark, data_dir, root).stg_jobs).predictions
 
 
-def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predicted yearly salary for staged postings that have none."""
     from jobmart.plans.learning import salary_model as fit
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return fit(m.stg_jobs, m.dim_locations).predictions
 
 
@@ -657,30 +665,30 @@ def merge_rescrape_into_fact(spark: SparkSession, data_dir: str, root: str | Non
 
 # --- review reports ---------------------------------------------------------------------
 
-def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_name_variants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each canonical company's original spellings and their staged posting counts."""
     from jobmart.plans.audits import company_name_variants as report
 
-    return report(_plans(spark, data_dir).stg_jobs)
+    return report(_plans(spark, data_dir, root).stg_jobs)
 
 
-def unmerged_company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmerged_company_spellings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Canonical company names one character apart, with their posting counts."""
     from jobmart.plans.audits import unmerged_company_spellings as report
 
-    return report(_plans(spark, data_dir).dim_companies)
+    return report(_plans(spark, data_dir, root).dim_companies)
 
 
-def location_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_country_conflicts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Locations where the corrected country overrides the scraper's country."""
     from jobmart.plans.audits import location_country_conflicts as report
 
-    return report(_plans(spark, data_dir).stg_jobs)
+    return report(_plans(spark, data_dir, root).stg_jobs)
 
 
-def skill_demand_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_demand_by_country(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per corrected country and skill: postings requiring it and their share of the country."""
     from jobmart.plans import analytics
 
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, root)
     return analytics.skill_demand_by_country(m.stg_jobs, m.dim_locations)
