@@ -49,3 +49,18 @@ def test_remote_share_by_title(postings):
 
 def test_job_board_share(postings):
     assert rows(analytics.job_board_share(postings)) == {("via A", 2, 0.5, 1), ("via B", 1, 0.25, 2), (None, 1, 0.25, 3)}
+
+
+def test_postings_per_country_month(spark, postings):
+    places = spark.createDataFrame([("l1", "x", "Chile"), ("l2", "y", "Chile")], "location_id string, job_location string, job_country string")
+    found = {(r.country, str(r.month)[:10], r.n_postings, r.avg_salary_year) for r in
+             analytics.postings_per_country_month(postings, places).collect()}
+    assert found == {("Chile", "2023-01-01", 2, 100.0), ("Chile", "2023-02-01", 1, 200.0), (None, "2023-01-01", 1, None)}
+
+
+def test_company_postings_by_month(spark, postings):
+    companies = spark.createDataFrame([("l1", "acme"), ("l2", "bolt")], "company_id string, company_name string")
+    fact = postings.withColumnRenamed("location_id", "company_id").filter("company_id is not null")
+    found = {(r.company_id, r.company_name, str(r.month)[:10], r.n_postings) for r in
+             analytics.company_postings_by_month(fact, companies).collect()}
+    assert found == {("l1", "acme", "2023-01-01", 1), ("l1", "acme", "2023-02-01", 1), ("l2", "bolt", "2023-01-01", 1)}
