@@ -5,7 +5,7 @@ places where such strings can start are found by suffix sorting, which needs
 equal strings to meet: every string of ``length`` bytes contains a core,
 the one of its shorter runs of bytes with the smallest hash, and equal strings have equal
 cores. Neighbouring strings mostly share their core and travel together as one
-segment. Only segments whose core occurs twice are read again; equal ones are
+segment. Only segments whose core occurs twice, in two segments or in one that repeats itself, are read again; equal ones are
 sorted once, with the number of their copies, in cells of bounded size. A core with more
 segments than a cell holds is replaced by the whole strings around it, so that
 no cell grows with the number of pages made from one template.
@@ -35,7 +35,7 @@ CHUNK = 1 << 18
 # More than the bytes of any segment: a segment's number and a place in it make one number.
 PLACES = 1 << 12
 _BASE = 0x9E3779B97F4A7C15
-SEGMENTS = "struct<core: array<bigint>, content: array<bigint>, start: array<int>, n: array<int>>"
+SEGMENTS = "struct<core: array<bigint>, content: array<bigint>, start: array<int>, n: array<int>, looped: array<int>>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,15 +53,15 @@ class Segmenter:
         self.powers, self.inverse = powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
     def of_text(self, text: bytes) -> np.ndarray:
-        """Per segment: hash of its core, hash of its content, first start and number of starts."""
+        """Per segment: hash of its core, hash of its content, first start, number of starts, and 1 if it can repeat itself."""
         last = len(text) - self.length + 1
         parts = [self._of_chunk(text[at:at + CHUNK + self.length - 1], at) for at in range(0, last, CHUNK)]
-        return np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), np.int64)
+        return np.concatenate(parts, axis=1) if parts else np.zeros((5, 0), np.int64)
 
     def _of_chunk(self, text: bytes, offset: int) -> np.ndarray:
         values = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self.powers[:len(values)], dtype=np.uint64)])
-        least = _mixed((sums[self.core:] - sums[:-self.core]) * self.inverse[:len(sums) - self.core])
+        runs = least = _mixed((sums[self.core:] - sums[:-self.core]) * self.inverse[:len(sums) - self.core])
         span = 1
         while span * 2 <= self.width:
             least, span = np.minimum(least[:-span], least[span:]), span * 2
@@ -72,7 +72,21 @@ class Segmenter:
         start = np.concatenate(steps)
         n = np.diff(start, append=len(least))
         content = _mixed((sums[start + n + self.length - 1] - sums[start]) * self.inverse[start] + n.astype(np.uint64))
-        return np.stack([least[start].view(np.int64), content.view(np.int64), start + offset, n])
+        return np.stack([least[start].view(np.int64), content.view(np.int64), start + offset, n, self._looped(runs, least, start)])
+
+    def _looped(self, runs: np.ndarray, least: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which segments may hold one string twice.
+
+        Such a segment repeats itself, so its core begins a string in it and, further on, ends one.
+        """
+        segment = lambda at: np.searchsorted(start, at, side="right") - 1
+        begins = np.flatnonzero(runs[:len(least)] == least)
+        ends = np.flatnonzero(runs[self.width - 1:self.width - 1 + len(least)] == least)
+        first, last = np.full(len(start), len(runs)), np.full(len(start), -1)
+        # Of several places in one segment, the one assigned last stays.
+        first[segment(begins[::-1])] = begins[::-1]
+        last[segment(ends)] = ends + self.width - 1
+        return (first < last).astype(np.int64)
 
 
 def _segments(text: Column | str, length: int, core: int) -> Column:
@@ -84,22 +98,22 @@ def _segments(text: Column | str, length: int, core: int) -> Column:
             segmenter.append(Segmenter(length, core))
         found = [segmenter[0].of_text(t or b"") for t in text.cast(pa.binary()).to_pylist()]
         offsets = pa.array(np.cumsum([0, *[f.shape[1] for f in found]]), pa.int32())
-        columns = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+        columns = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
         return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(c, t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-            names=["core", "content", "start", "n"])
+            [pa.ListArray.from_arrays(offsets, pa.array(c, t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
+            names=["core", "content", "start", "n", "looped"])
 
     return segments(text)
 
 
 def _listed(found: str) -> Column:
     """The segments of one text as rows."""
-    return F.inline(F.arrays_zip(*[F.col(f"{found}.{c}").alias(c) for c in ("core", "content", "start", "n")]))
+    return F.inline(F.arrays_zip(*[F.col(f"{found}.{c}").alias(c) for c in ("core", "content", "start", "n", "looped")]))
 
 
 def _occurring_twice(segments: DataFrame) -> DataFrame:
-    """The segments whose core stands in several places."""
-    cores = segments.groupBy("core").agg(F.count(F.lit(1)).alias("places")).filter("places > 1").select("core")
+    """The segments whose core stands in several places, counting every copy."""
+    cores = segments.groupBy("core").agg(F.sum(F.col("copies") + F.col("looped")).alias("places")).filter("places > 1").select("core")
     return segments.join(cores, "core")
 
 
@@ -119,18 +133,20 @@ def _split_crowded(texts: DataFrame, segments: DataFrame, length: int) -> DataFr
         F.col("bytes") > CROWDED_BYTES).select("core"))
     if crowded.isEmpty():
         return segments
-    wide = _with_bytes(texts, segments.join(crowded, "core").select("text_id", "start", "n").distinct(), length)
-    single = wide.select("text_id", F.col("start").alias("at"), _segments("bytes", length, length).alias("found")).select(
-        "text_id", "at", _listed("found")).select("core", "text_id", "content", (F.col("at") + F.col("start")).alias("start"), "n")
+    wide = _with_bytes(texts, segments.join(crowded, "core").groupBy("text_id", "start", "n").agg(
+        F.sum("copies").alias("copies")), length)
+    single = wide.select("text_id", "copies", F.col("start").alias("at"), _segments("bytes", length, length).alias("found")).select(
+        "text_id", "copies", "at", _listed("found")).select(
+        "core", "text_id", "copies", "content", (F.col("at") + F.col("start")).alias("start"), "n", "looped")
     return stored(segments.join(crowded, "core", "left_anti").unionByName(_occurring_twice(single)))
 
 
 def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per different text (``text_id``): ``spans`` of bytes whose strings of ``length`` bytes stand elsewhere too."""
     marked = stored(texts.select("text_id", _segments("text", length, min(CORE, length)).alias("found")))
-    segments = _split_crowded(texts, stored(_occurring_twice(marked.select("text_id", _listed("found")))), length)
+    segments = _split_crowded(texts, stored(_occurring_twice(marked.select("text_id", F.lit(1).cast("bigint").alias("copies"), _listed("found")))), length)
     alike = stored(segments.groupBy("core", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "start", "n")).alias("one")).select("core", "content", "copies", "one.*"))
+        F.sum("copies").alias("copies"), F.min(F.struct("text_id", "start", "n")).alias("one")).select("core", "content", "copies", "one.*"))
     total = alike.agg(F.sum(F.col("n") + (length - 1))).first()[0] or 0
     cell = F.pmod(F.xxhash64("core"), F.lit(1 + total // CELL_BYTES))
 

@@ -63,6 +63,30 @@ def test_equals_direct_search(spark, monkeypatch, cell_bytes):
     assert [(r.n_bytes, bytes(r.kept), [tuple(s) for s in r.removed]) for r in rows] == direct(texts, 200)
 
 
+def test_finds_strings_that_overlap_their_own_copy(spark):
+    """A text that repeats itself for little more than one string is found without any other text."""
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    texts = [some(rng.randint(0, 300)) + (some(period) * 20)[:200 + period + rng.randint(-2, 60)] + some(rng.randint(0, 300))
+             for period in range(1, 200, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r.n_bytes, bytes(r.kept), [tuple(s) for s in r.removed]) for r in rows] == direct(texts, 200)
+
+
+def test_copies_around_a_frequent_passage_are_removed(spark, monkeypatch):
+    """Strings that only copies of one text share count as repeated, however many other texts share their core."""
+    monkeypatch.setattr(repeated_passages, "CROWDED_BYTES", 2000)
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(60)
+    texts = [some(150) + passage + some(150) for _ in range(80)]
+    texts += texts[:20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r.n_bytes, bytes(r.kept), [tuple(s) for s in r.removed]) for r in rows] == direct(texts, 200)
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     rows = {r.doc_id: r for r in remove_repeated_passages(odd_docs, length=20).collect()}
     assert len(rows) == 6 and remove_repeated_passages(odd_docs, length=20).count() == 7
