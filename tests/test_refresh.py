@@ -6,6 +6,8 @@ import datetime as dt
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from jobmart.plans.analytics import posting_cube, skill_bundles
 from jobmart.plans.audits import unmerged_company_spellings
 from jobmart.plans.comparison import MART_KEYS, compare_marts
@@ -21,6 +23,13 @@ from jobmart.sources.files import read_table
 AT = "2024-01-01 00:00:00"
 
 
+def test_csv_files_of_one_part_are_parsed_by_several_tasks(spark):
+    files = [(n, f"job_title\ntitle {n}\n") for n in range(40)]
+    lines = csv_lines(spark.createDataFrame(files, "file_no long, content string").coalesce(1))
+    held = lines.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1 and sum(r["count"] for r in held) == 40
+
+
 def test_csv_files_of_every_shape(spark):
     # Made-up files: byte-order mark, CRLF, other column order, unknown column, short record, header only, empty.
     files = [(2, 'job_title,extra,job_via\n" a ""b"", c\nd",x,via D\n\nE\n\n'),
