@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from jobmart.operators.dedup import dedup_keep_first
 from jobmart.operators.rowids import _ids_by_ranges, assign_row_ids
 
 
@@ -45,3 +46,20 @@ def test_single_row_and_empty(spark):
     assert [r["id"] for r in assign_row_ids(one, "line_no", in_place_if_ordered=True).collect()] == [1]
     empty = spark.createDataFrame([], "line_no long")
     assert assign_row_ids(empty, "line_no").count() == 0
+
+
+def test_ids_in_place_need_no_sort(spark, tmp_path):
+    """A task's memory must not depend on how many rows one file holds."""
+    spark.range(1, 1000, 3, 1).withColumnRenamed("id", "line_no").write.parquet(str(tmp_path / "lines"))
+    out = assign_row_ids(spark.read.parquet(str(tmp_path / "lines")), "line_no", "id", in_place_if_ordered=True)
+    assert {r["line_no"]: r["id"] for r in out.collect()} == _want(range(1, 1000, 3))
+    scanned = out._jdf.queryExecution().sparkPlan().toString().split("BroadcastExchange")[0].split("MapInArrow")[0]
+    assert "Sort" not in scanned
+
+
+def test_duplicates_are_sorted_after_the_shuffle_only(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "id long, k string")
+    first = dedup_keep_first(rows, ["k"], "id")
+    assert sorted(r["id"] for r in first.collect()) == [1, 3, 5]
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
