@@ -38,13 +38,18 @@ DELIVERY_SCHEMA = T.StructType(
 
 
 def read_delivery_stream(spark: SparkSession, path: str, base_path: str | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivery lines from Parquet files at ``path`` (a folder or a glob)."""
+                         files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
+    """A stream of delivery lines from Parquet files at ``path`` (a folder or a glob).
+
+    A micro-batch takes at most ``files_per_trigger`` files or about ``bytes_per_trigger`` bytes.
+    """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if base_path is not None:
         reader = reader.option("basePath", base_path)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(path)
 
 

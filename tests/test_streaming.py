@@ -76,3 +76,19 @@ def test_compacted_log_reads_the_same(spark, sf001, delivery_files, tmp_path):
     with_snapshot = canon(tuple(r) for r in rs.read_latest_versions(spark, out, snap).collect())
     assert with_snapshot == canon(tuple(r) for r in rs.read_latest_versions(spark, out).collect())
     assert with_snapshot == canon(duckdb_rows(STREAM_RESCRAPE_LATEST_SQL, sf001))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    """Batches follow the size of the delivery, not its number of files."""
+    from jobmart import jobs
+
+    line = spark.createDataFrame([(1,)], "line_no long").select(
+        *[F.lit("2023-01-05 00:00:00" if f.name == "job_posted_date" else "x").cast(f.dataType).alias(f.name)
+          if f.name not in ("line_no", "delivered_at") else
+          (F.col("line_no") if f.name == "line_no" else F.lit("2023-03-01 00:00:00").cast("timestamp_ntz").alias("delivered_at"))
+          for f in rs.DELIVERY_SCHEMA])
+    for n in range(4):
+        line.withColumn("line_no", F.lit(n).cast("bigint")).coalesce(1).write.parquet(str(tmp_path / "in" / f"job_rescrape{n}.parquet"))
+    out = jobs.stream_rescrape_latest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [(r["line_no"], r["n_versions"]) for r in out.collect()] == [(3, 4)]
+    assert len(list((tmp_path / "out" / "log").glob("batch_id=*"))) == 1
