@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from jobmart.operators.dedup import dedup_keep_first
+from jobmart.operators.dedup import dedup_keep_first, drop_repeats
 from jobmart.operators.rowids import _ids_by_ranges, assign_row_ids
 
 
@@ -63,3 +63,30 @@ def test_duplicates_are_sorted_after_the_shuffle_only(spark):
     assert sorted(r["id"] for r in first.collect()) == [1, 3, 5]
     before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("Exchange")[-1]
     assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_files_read_out_of_order_are_numbered_without_a_shuffle(spark, tmp_path):
+    """Small files share a task by size, not by line, and must not cause a sort of all lines."""
+    for low, high in ((501, 1001), (1, 101), (101, 501)):
+        spark.range(low, high, 1, 1).withColumnRenamed("id", "line_no").write.mode("append").parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines")).coalesce(1)
+    out = assign_row_ids(lines.filter("line_no > 50"), "line_no", "id", in_place_if_ordered=True)
+    assert {r["line_no"]: r["id"] for r in out.collect()} == _want(range(51, 1001))
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
+def test_repeated_or_missing_values_are_not_taken_for_consecutive(spark):
+    rows = spark.createDataFrame([(v,) for v in (1, 2, 2, 4)], "line_no long").coalesce(1)
+    out = assign_row_ids(rows, "line_no", "id", in_place_if_ordered=True)
+    assert sorted(r["id"] for r in out.collect()) == [1, 2, 3, 4]
+
+
+def test_repeats_are_dropped_without_moving_whole_rows(spark):
+    rows = spark.createDataFrame(
+        [(5, "a", None, "v"), (2, "a", None, "w"), (3, None, "a", "x"), (4, None, None, "y"), (9, None, None, "z")],
+        "id long, k string, l string, v string")
+    kept = drop_repeats(rows, ["k", "l"], "id")
+    assert sorted((r["id"], r["v"]) for r in kept.collect()) == [(2, "w"), (3, "x"), (4, "y")]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
