@@ -13,11 +13,11 @@ from __future__ import annotations
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import surrogate_key
+from jobmart.operators.itemsets import frequent_sets
 from jobmart.operators.lookups import broadcast_if_bounded
 
 POSTING_COLUMNS = ("raw_id", "job_title_short", "job_posted_date", "salary_year_avg", "job_location",
@@ -278,12 +278,9 @@ def posting_cube(fact: DataFrame, dim_locations: DataFrame) -> DataFrame:
 
 def skill_bundles(stg: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every set of two or more skills that at least ``min_share`` of all postings require together."""
-    sets = stg.select(F.coalesce(skill_set(F.col("job_type_skills")), F.array().cast("array<string>")).alias("skills"))
-    total = sets.count()
+    total = stg.count()
     least = max(1, ceil(Fraction(str(min_share)) * total))
-    # Half a posting less than the smallest count keeps rounding from excluding it.
-    support = (least - 0.5) / max(total, 1)
-    found = FPGrowth(itemsCol="skills", minSupport=min(support, 1.0)).fit(sets).freqItemsets
-    return found.filter(F.size("items") > 1).select(
-        F.array_sort("items").alias("skills"), F.size("items").alias("n_skills"), F.col("freq").alias("n_postings"),
-        (F.col("freq") / F.lit(total)).alias("share"))
+    found = frequent_sets(stg.select(skill_set(F.col("job_type_skills")).alias("skills")), "skills", least)
+    return stg.sparkSession.createDataFrame(
+        [(skills, len(skills), n, n / total) for skills, n in found],
+        "skills array<string>, n_skills int, n_postings bigint, share double")
