@@ -29,7 +29,9 @@ def export(spark, sf001):
 
 def test_staging_dedup_limits_before_the_shuffle(export):
     plan = plan_of(model_graph(jobs_raw(export, "2024-01-01 00:00:00")).stg_jobs)
-    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+    # Whole postings are neither sorted nor moved by key: repeats are left out by id.
+    assert "Window" not in plan and "Sort" not in plan and "hashpartitioning" not in plan
+    assert "LeftAnti" in plan
 
 
 def test_raw_load_numbers_rows_without_a_range_window(export):
