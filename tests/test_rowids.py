@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from jobmart.operators.dedup import dedup_keep_first, drop_repeats
+from jobmart.operators.dedup import dedup_keep_first, drop_repeats, leave_out
 from jobmart.operators.rowids import _ids_by_ranges, assign_row_ids
 
 
@@ -90,3 +90,13 @@ def test_repeats_are_dropped_without_moving_whole_rows(spark):
     assert sorted((r["id"], r["v"]) for r in kept.collect()) == [(2, "w"), (3, "x"), (4, "y")]
     plan = kept._jdf.queryExecution().sparkPlan().toString()
     assert "Window" not in plan and "Sort" not in plan
+
+
+def test_numbers_are_left_out_without_moving_rows(spark):
+    ids = [None, -40_000, -1, 0, 7, 8, 32_767, 32_768, 5_000_000_000]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, v string")
+    gone = spark.createDataFrame([(i,) for i in (-40_000, 7, 7, 32_767, 5_000_000_000, 6)], "n long")
+    kept = leave_out(rows, "id", gone)
+    assert {r["v"] for r in kept.collect()} == {"None", "-1", "0", "8", "32768"}
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan
