@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from jobmart.llm.batches import each_value
 from jobmart.llm.storage import stored
 from jobmart.operators.graph import connected_components
 from jobmart.operators.lookups import broadcast_if_bounded
@@ -154,7 +155,7 @@ def _indexed(text: str, likeness: Likeness) -> Column:
         seen: set[bytes] = set()
         for batch in texts:
             sizes, digests, entries, sketches = [], [], [], []
-            for text in batch.cast(pa.binary()).to_pylist():
+            for text in each_value(batch.cast(pa.binary())):
                 shingles = likeness.shingle_set(text)
                 digest = blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
                 new = digest is not None and digest not in seen
@@ -174,7 +175,7 @@ def _indexed(text: str, likeness: Likeness) -> Column:
 def _shingles(text: str, likeness: Likeness) -> Column:
     @F.arrow_udf(BinaryType())
     def shingles(text: pa.Array) -> pa.Array:
-        return pa.array([likeness.shingle_set(t).tobytes() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array((likeness.shingle_set(t).tobytes() for t in each_value(text.cast(pa.binary()))), pa.binary(), size=len(text))
 
     return shingles(text)
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
+from jobmart.llm.batches import each_value
+
 REPEAT_WINDOW = 8
 
 _SPACES = [9, 10, 11, 12, 13, 32]
@@ -71,5 +73,5 @@ def measure(text: bytes | None) -> tuple[int, ...]:
 @arrow_udf(MEASURES_TYPE)
 def text_measures(text: pa.Array) -> pa.Array:
     """Column function: the counts of each text as one struct."""
-    rows = np.array([measure(t) for t in text.cast(pa.binary()).to_pylist()], np.int64).reshape(-1, len(_FIELDS))
+    rows = np.array([measure(t) for t in each_value(text.cast(pa.binary()))], np.int64).reshape(-1, len(_FIELDS))
     return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], names=list(_FIELDS))

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from jobmart.llm.batches import each_value
+
 MAX_KNOWN_WORDS = 250_000
 
 # Texts whose words can be told apart here: ASCII and the accented letters of Latin-1.
@@ -76,6 +78,6 @@ def token_ids(vocabulary_path: str, end_id: int = 0) -> Callable[[Column | str],
     @F.arrow_udf("binary")
     def ids(text: pa.Array) -> pa.Array:
         known = word_ids(vocabulary)
-        return pa.array([known.of_text(t or "") + end for t in text.to_pylist()], pa.binary())
+        return pa.array((known.of_text(t or "") + end for t in each_value(text)), pa.binary(), size=len(text))
 
     return ids
