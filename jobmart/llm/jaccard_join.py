@@ -35,12 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from jobmart.llm.batches import each_value
+from jobmart.llm.batches import each_piece, each_value
 from jobmart.llm.storage import stored
 from jobmart.operators.graph import connected_components
 from jobmart.operators.lookups import broadcast_if_bounded
 
-MAX_KNOWN_WORDS = 250_000
+MAX_KNOWN_WORDS = 100_000
 # Most sets and differing shingles that a block of comparisons holds on either side, about.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
@@ -153,7 +153,7 @@ def _indexed(text: str, likeness: Likeness) -> Column:
     @F.arrow_udf(INDEXED)
     def indexed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[bytes] = set()
-        for batch in texts:
+        for batch in each_piece(texts):
             sizes, digests, entries, sketches = [], [], [], []
             for text in each_value(batch.cast(pa.binary())):
                 shingles = likeness.shingle_set(text)
@@ -174,8 +174,9 @@ def _indexed(text: str, likeness: Likeness) -> Column:
 
 def _shingles(text: str, likeness: Likeness) -> Column:
     @F.arrow_udf(BinaryType())
-    def shingles(text: pa.Array) -> pa.Array:
-        return pa.array((likeness.shingle_set(t).tobytes() for t in each_value(text.cast(pa.binary()))), pa.binary(), size=len(text))
+    def shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in each_piece(texts):
+            yield pa.array([likeness.shingle_set(t).tobytes() for t in each_value(text.cast(pa.binary()))], pa.binary())
 
     return shingles(text)
 
@@ -185,13 +186,14 @@ COMPARED = StructType([StructField("n_a", LongType()), StructField("n_b", LongTy
 
 
 @F.arrow_udf(COMPARED)
-def _compared(a: pa.Array, b: pa.Array) -> pa.Array:
+def _compared(sets: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Sizes of two sets and the shingles that only one of them has."""
-    pairs = [(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)) for x, y in zip(a.to_pylist(), b.to_pylist())]
-    return pa.StructArray.from_arrays(
-        [pa.array([len(x) for x, _ in pairs], pa.int64()), pa.array([len(y) for _, y in pairs], pa.int64()),
-         pa.array([np.setxor1d(x, y, assume_unique=True) for x, y in pairs], pa.list_(pa.int64()))],
-        names=[f.name for f in COMPARED])
+    for piece in each_piece(pa.StructArray.from_arrays(both, names=["a", "b"]) for both in sets):
+        pairs = [[np.frombuffer(s, np.int64) for s in both] for both in zip(*(side.to_pylist() for side in piece.flatten()))]
+        yield pa.StructArray.from_arrays(
+            [pa.array([len(x) for x, _ in pairs], pa.int64()), pa.array([len(y) for _, y in pairs], pa.int64()),
+             pa.array([np.setxor1d(x, y, assume_unique=True) for x, y in pairs], pa.list_(pa.int64()))],
+            names=[f.name for f in COMPARED])
 
 
 def compare_with_smallest(docs: DataFrame, pairs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> DataFrame:
@@ -331,7 +333,8 @@ def near_duplicate_components(docs: DataFrame, words: int, threshold: float, id_
     entries = distinct.select(F.explode("entries").alias("entry"), "n_shingles", F.coalesce("first", "id").alias("id"))
     smallest = F.first("id").over(Window.partitionBy("entry").orderBy("n_shingles", "id"))
     members = stored(entries.select(smallest.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
-    sketches = distinct.select(F.coalesce("first", "id").alias("id"), "n_shingles", "sketch")
+    # Every step below reads the sketches; their rows are narrow, those of the index are not.
+    sketches = stored(distinct.select(F.coalesce("first", "id").alias("id"), "n_shingles", "sketch"))
     alone = members.select("a", "b", F.col("a").alias("of_a"), F.col("b").alias("of_b"))
     members = possible_members(alone, sketches, likeness)
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobmart.llm.batches import each_value
+from jobmart.llm.batches import each_piece, each_value
 
-MAX_KNOWN_WORDS = 250_000
+MAX_KNOWN_WORDS = 100_000
 
 # Texts whose words can be told apart here: ASCII and the accented letters of Latin-1.
 _PLAIN = re.compile(r"[\t\n\r\x20-\x7eÀ-ÿ]*")
@@ -76,8 +76,9 @@ def token_ids(vocabulary_path: str, end_id: int = 0) -> Callable[[Column | str],
     end = array("I", [end_id]).tobytes()
 
     @F.arrow_udf("binary")
-    def ids(text: pa.Array) -> pa.Array:
+    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(vocabulary)
-        return pa.array((known.of_text(t or "") + end for t in each_value(text)), pa.binary(), size=len(text))
+        for text in each_piece(texts):
+            yield pa.array([known.of_text(t or "") + end for t in each_value(text)], pa.binary())
 
     return ids

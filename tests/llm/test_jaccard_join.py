@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
+from jobmart.llm import jaccard_join
 from jobmart.llm.jaccard_join import near_duplicate_components
 
 
@@ -98,3 +99,13 @@ def test_long_texts_of_every_length_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicate_components(docs, 5, 0.8).collect()}
     assert found == {k: k if k % 4 == 2 else k - k % 4 for k in range(len(texts))}
+
+
+def test_sketches_are_joined_with_their_copies_once(spark, monkeypatch):
+    read, compare = [], jaccard_join.possible_members
+    monkeypatch.setattr(jaccard_join, "possible_members", lambda members, sketches, likeness: read.append(sketches) or compare(
+        members, sketches, likeness))
+    words = [f"w{k}" for k in range(40)]
+    docs = spark.createDataFrame([(k, " ".join(words[k // 2:])) for k in range(6)], "doc_id long, text string")
+    near_duplicate_components(docs, 3, 0.9).collect()
+    assert read and not any("Join" in s._jdf.queryExecution().optimizedPlan().toString() for s in read)
