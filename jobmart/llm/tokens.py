@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from jobmart.llm.batches import each_piece, each_value
@@ -75,7 +76,7 @@ def token_ids(vocabulary_path: str, end_id: int = 0) -> Callable[[Column | str],
         vocabulary = file.read()
     end = array("I", [end_id]).tobytes()
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(BinaryType())
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(vocabulary)
         for text in each_piece(texts):
