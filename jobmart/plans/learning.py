@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import COUNTRY_RULES, classify_by_rules
 from jobmart.plans.analytics import skill_set
+from jobmart.sources.sinks import shared_root
 
 
 @dataclass
@@ -198,8 +199,10 @@ def salary_model(stg: DataFrame, dim_locations: DataFrame, train: DataFrame | No
         estimator=Pipeline(stages=stages), estimatorParamMaps=grid, trainRatio=0.8, seed=17,
         evaluator=RegressionEvaluator(labelCol="log_salary", predictionCol="prediction", metricName="rmse"),
     )
-    model = search.fit(train.filter(F.col("salary_year_avg") > 0).withColumn(
-        "log_salary", F.log("salary_year_avg"))).bestModel
+    shared_root(stg.sparkSession)
+    # Stored once: rows computed anew could fall on both sides of the search's random split.
+    examples = train.filter(F.col("salary_year_avg") > 0).withColumn("log_salary", F.log("salary_year_avg")).checkpoint()
+    model = search.fit(examples).bestModel
     todo = rows.filter(F.col("salary_year_avg").isNull())
     scored = model.transform(todo).withColumn("predicted_salary_year", F.exp("prediction"))
     return Scored(model, scored.select("raw_id", "job_title_short", "country", "job_schedule_type",
